@@ -245,7 +245,7 @@ def detect_new_candles(
     )
 
 
-def latest_versions(polls: DataFrame) -> DataFrame:
+def latest_versions(polls: DataFrame, with_ties: bool = False) -> DataFrame:
     """The newest version of every candle across all polls.
 
     Per (symbol, size, id): the element with the largest numeric ``at``
@@ -260,7 +260,6 @@ def latest_versions(polls: DataFrame) -> DataFrame:
     newest = F.max(
         F.struct(
             F.col("_rank_at"),
-            F.col("at_num").isNotNull().alias("_numeric"),
             "polled_at",
             "poll_id",
             "pos",
@@ -270,6 +269,11 @@ def latest_versions(polls: DataFrame) -> DataFrame:
     agg = elements.groupBy("symbol", "size", "id").agg(
         newest.alias("v"), F.count(F.lit(1)).alias("n_versions")
     )
+    ties = (
+        [F.col("v._rank_at").alias("_rank_at"), F.col("v.poll_id").alias("_poll_id"), F.col("v.pos").cast("int").alias("_pos")]
+        if with_ties
+        else []
+    )
     return agg.select(
         "symbol",
         "size",
@@ -277,6 +281,7 @@ def latest_versions(polls: DataFrame) -> DataFrame:
         F.col("v.polled_at").alias("polled_at"),
         *[F.col("v")[f].alias(f) for f in CANDLE_VALUE_FIELDS],
         "n_versions",
+        *ties,
     )
 
 

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candleflow.functions.payload import encode_processed_json
 from candleflow.operators import ledger as ledger_ops
 from candleflow.operators import polls as poll_ops
 from candleflow.session import run_folder, use_utc
 from candleflow.sources import tables
-from candleflow.sources.transport import FileTransport, to_envelope
+from candleflow.sources.transport import FileTransport, publish_candles
 
 DEFAULT_LOOKUP_SYMBOL = "NVAUSD"
 DEFAULT_LOOKUP_SIZE = 60
@@ -74,18 +73,6 @@ def daily_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return read_ledger(spark, path)
 
 
-def publish_new_candles(candles: DataFrame, transport: FileTransport) -> None:
-    """Send detected candles as keyless UTF-8 JSON of the raw fields to their topics."""
-    raw = candles.select(
-        "topic",
-        encode_processed_json(
-            "active_id", "size", "at", "from", "to", "id", "open", "close", "min", "max",
-            "ask", "bid", "volume", "phase",
-        ).alias("value"),
-    )
-    transport.write_batch(to_envelope(raw))
-
-
 def poll_new_candles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The poller's job: detect new candles, publish them, keep the seen ledger.
 
@@ -98,7 +85,7 @@ def poll_new_candles(spark: SparkSession, data_dir: str, out_dir: str | None = N
     subs = tables.subscriptions(spark, data_dir)
     poll_ops.detect_new_candles(polls, subs).write.mode("overwrite").parquet(f"{out}/new_candles")
     detected = spark.read.parquet(f"{out}/new_candles")
-    publish_new_candles(detected, FileTransport(f"{out}/topics"))
+    publish_candles(detected, FileTransport(f"{out}/topics"))
     write_ledger(poll_ops.daily_ledger(poll_ops.subscribed_only(polls, subs)), f"{out}/ledger")
     return detected
 
