@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
+
+
+def ddl_fields(ddl: str) -> list[str]:
+    """Field names of a flat DDL schema string, in order."""
+    return [part.strip().split(" ")[0] for part in ddl.split(",")]
 
 # The raw candle as the vendor sends it, in field order: the fixed read schema
 # of every raw payload.
@@ -11,8 +15,7 @@ RAW_CANDLE_DDL = (
     "open FLOAT, close FLOAT, min FLOAT, max FLOAT, ask FLOAT, bid FLOAT, "
     "volume FLOAT, phase STRING"
 )
-RAW_CANDLE = T._parse_datatype_string(RAW_CANDLE_DDL)
-RAW_FIELDS = [f.name for f in RAW_CANDLE.fields]
+RAW_FIELDS = ddl_fields(RAW_CANDLE_DDL)
 
 PRICE_FIELDS = ["open", "close", "min", "max", "ask", "bid"]
 
@@ -46,8 +49,7 @@ ENVELOPE_DDL = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
     "timestamp TIMESTAMP, timestampType INT"
 )
-ENVELOPE = T._parse_datatype_string(ENVELOPE_DDL)
-ENVELOPE_FIELDS = [f.name for f in ENVELOPE.fields]
+ENVELOPE_FIELDS = ddl_fields(ENVELOPE_DDL)
 
 # Serving table layout: processed candle with timestamp bounds plus series and day.
 SERVING_FIELDS = [

@@ -100,7 +100,8 @@ def partition_scan(table: DataFrame, timeframe: int, day_from: str, day_to: str)
         & (F.col("day") >= F.to_date(F.lit(day_from)))
         & (F.col("day") <= F.to_date(F.lit(day_to)))
     )
-    last = F.max_by(F.col("close"), F.struct("executed_at", "period"))
+    # rows without executed_at never count as the latest
+    last = F.max_by(F.col("close"), F.when(F.col("executed_at").isNotNull(), F.struct("executed_at", "period")))
     agg = rows.groupBy("symbol", "day").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("period").alias("n_periods"),
