@@ -351,3 +351,8 @@ DELIVERY_DELAYS_SQL = f"""
 WITH {_PARSED}
 SELECT topic, {_GAP} AS delay_s FROM parsed WHERE {_NANOS} IS NOT NULL
 """
+
+PREVIEW_ROWS_SQL = """
+SELECT topic, "partition", "offset", "timestamp", decode(value) AS value
+FROM feed_messages ORDER BY topic, "partition", "offset" LIMIT 20
+"""
