@@ -83,14 +83,18 @@ def preview_fields(messages: DataFrame, pattern: str = RAW_TOPIC_PATTERN) -> Dat
     )
 
 
-def split_rejects(messages: DataFrame, pattern: str = RAW_TOPIC_PATTERN) -> tuple[DataFrame, DataFrame]:
-    """Split matching raw messages into accepted processed rows and rejects.
+ACCEPTED = "accepted"
+REJECTED = "rejected"
+
+
+def classify_rejects(messages: DataFrame, pattern: str = RAW_TOPIC_PATTERN) -> DataFrame:
+    """Every matching raw message as an accepted processed candle or a reject.
 
     A message is rejected with the first reason that applies: 'empty' (null
     or empty value), 'unparseable' (not a JSON object) or 'missing_field'
-    (any of the 13 processed fields null). Accepted rows keep the envelope
-    position and carry the processed topic, fields and JSON value; rejects
-    carry topic, partition, offset, reason and the raw text.
+    (any of the 13 processed fields null). ``kind`` says which; accepted rows
+    carry the processed topic, fields and JSON ``value``, rejects the raw
+    text. One pass over the input serves both outcomes.
     """
     staged = with_parsed_payload(
         messages.where(matches_whole(F.col("topic"), pattern)), "topic", "partition", "offset"
@@ -108,15 +112,27 @@ def split_rejects(messages: DataFrame, pattern: str = RAW_TOPIC_PATTERN) -> tupl
         .when(F.col("_state") == "unparseable", F.lit("unparseable"))
         .when(any_null, F.lit("missing_field"))
     )
-    classified = classified.withColumn("reason", reason)
-    rejects = classified.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", "raw")
-    accepted = classified.where(F.col("reason").isNull()).select(
+    accepted_value = encode_processed_json(*PROCESSED_FIELDS)
+    return classified.select(
+        F.when(reason.isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("kind"),
+        "topic",
         "partition",
         "offset",
-        rename_topic(F.col("topic")).alias("topic"),
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("raw")).alias("raw"),
+        rename_topic(F.col("topic")).alias("processed_topic"),
         *PROCESSED_FIELDS,
-        encode_processed_json(*PROCESSED_FIELDS).alias("value"),
+        F.when(reason.isNull(), accepted_value).alias("value"),
+    )
+
+
+def split_rejects(messages: DataFrame, pattern: str = RAW_TOPIC_PATTERN) -> tuple[DataFrame, DataFrame]:
+    """Accepted processed rows and rejects as two frames (see ``classify_rejects``)."""
+    classified = classify_rejects(messages, pattern)
+    accepted = classified.where(F.col("kind") == ACCEPTED).select(
+        "partition", "offset", F.col("processed_topic").alias("topic"), *PROCESSED_FIELDS, "value"
     )
+    rejects = classified.where(F.col("kind") == REJECTED).select("topic", "partition", "offset", "reason", "raw")
     return accepted, rejects
 
 
@@ -143,6 +159,7 @@ __all__ = [
     "parse_candle_messages",
     "preview_fields",
     "read_processed",
+    "classify_rejects",
     "split_rejects",
     "with_parsed_payload",
 ]

@@ -9,7 +9,7 @@ rather than one file per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candleflow.functions.epochs import epoch_seconds_to_timestamp
@@ -35,8 +35,6 @@ def _serving_from_stage(messages: DataFrame) -> DataFrame:
         "topic",
         "partition",
         "offset",
-        topic_symbol(F.col("topic")).alias("symbol"),
-        topic_size(F.col("topic")).alias("timeframe"),
         field("active_id").alias("active_id"),
         epoch_nanos_to_timestamp(field("at")).alias("executed_at"),
         epoch_seconds_to_timestamp(field("from")).alias("candle_from"),
@@ -47,12 +45,23 @@ def _serving_from_stage(messages: DataFrame) -> DataFrame:
 
 
 def serving_candles(messages: DataFrame, keep_position: bool = False) -> DataFrame:
-    """Serving rows (see module doc); optionally keep the message position."""
-    rows = _serving_from_stage(messages).where(
+    """Serving rows (see module doc); optionally keep the message position.
+
+    Only fixed-width parsed columns cross the dedup shuffle (a hash
+    aggregation with map-side combine); the series comes from the topic
+    afterwards, and rows without bounds or id are dropped after the dedup
+    so the filter cannot be pushed under the parse.
+    """
+    once = _serving_from_stage(messages).dropDuplicates(["topic", "partition", "offset"])
+    rows = once.where(
         F.col("candle_from").isNotNull() & F.col("candle_to").isNotNull() & F.col("period").isNotNull()
     )
-    once = rows.dropDuplicates(["topic", "partition", "offset"])
-    out = once.withColumn("day", F.to_date("candle_from"))
+    out = rows.select(
+        "*",
+        topic_symbol(F.col("topic")).alias("symbol"),
+        topic_size(F.col("topic")).alias("timeframe"),
+        F.to_date("candle_from").alias("day"),
+    )
     cols = SERVING_FIELDS + (["topic", "partition", "offset"] if keep_position else [])
     return out.select(*cols)
 
@@ -115,52 +124,49 @@ UPSERT_VALUES = ["day", "executed_at", "candle_from", "candle_to", "open", "clos
 UPSERT_COLUMNS = UPSERT_KEY + UPSERT_VALUES + ["n_versions"]
 
 
-def _version_struct() -> Column:
-    # ordering fields first (executed_at, partition, offset), then the values
-    return F.struct(
-        F.col("executed_at").alias("_at"), "partition", "offset", *UPSERT_VALUES
+def _newest_per_key(rows: DataFrame, counts: str | None) -> DataFrame:
+    """Per key, the row with the latest ``executed_at``, then larger (partition, offset).
+
+    ``n_versions`` is the row count per key, or the sum of ``counts``. Both
+    windows share one partitioning: one shuffle on the key and one sort,
+    with no struct-valued aggregation buffer.
+    """
+    by_key = Window.partitionBy(*UPSERT_KEY)
+    newest_first = by_key.orderBy(
+        F.col("executed_at").desc(), F.col("_partition").desc(), F.col("_offset").desc()
+    )
+    n = F.count(F.lit(1)) if counts is None else F.sum(counts)
+    ranked = rows.withColumn("_rank", F.row_number().over(newest_first)).withColumn(
+        "_n", n.over(by_key).cast("bigint")
+    )
+    return ranked.where(F.col("_rank") == 1).select(
+        *UPSERT_KEY, *UPSERT_VALUES, F.col("_n").alias("n_versions"), "_partition", "_offset"
     )
 
 
 def batch_versions(rows: DataFrame) -> DataFrame:
     """Fold a batch of serving rows (with positions) to one winner per key.
 
-    The winner has the latest ``executed_at``, then the larger
-    (partition, offset). Rows without ``executed_at`` or period are skipped.
+    ``rows`` come from :func:`serving_candles` with positions, so each
+    message appears once. The winner has the latest ``executed_at``, then
+    the larger (partition, offset). Rows without ``executed_at`` or period
+    are skipped.
     """
     usable = rows.where(F.col("executed_at").isNotNull() & F.col("period").isNotNull())
-    once = usable.dropDuplicates(["topic", "partition", "offset"])
-    agg = once.groupBy(*UPSERT_KEY).agg(F.max(_version_struct()).alias("v"), F.count(F.lit(1)).alias("n"))
-    return agg
+    return _newest_per_key(
+        usable.withColumnRenamed("partition", "_partition").withColumnRenamed("offset", "_offset"), None
+    )
 
 
 def merge_versions(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge folded batch versions into the current table, one row per key.
 
-    ``current`` rows carry their winner's position as ``_partition`` and
-    ``_offset`` so later merges apply the same tie rule.
+    Rows carry their winner's position as ``_partition`` and ``_offset`` so
+    later merges apply the same tie rule; ``n_versions`` adds up.
     """
-    incoming = batch.select(*UPSERT_KEY, "v", F.col("n").alias("n_versions"))
-    if current is not None:
-        existing = current.select(
-            *UPSERT_KEY,
-            F.struct(
-                F.col("executed_at").alias("_at"),
-                F.col("_partition").alias("partition"),
-                F.col("_offset").alias("offset"),
-                *UPSERT_VALUES,
-            ).alias("v"),
-            "n_versions",
-        )
-        incoming = existing.unionByName(incoming)
-    merged = incoming.groupBy(*UPSERT_KEY).agg(F.max("v").alias("v"), F.sum("n_versions").cast("bigint").alias("n_versions"))
-    return merged.select(
-        *UPSERT_KEY,
-        *[F.col("v")[c].alias(c) for c in UPSERT_VALUES],
-        "n_versions",
-        F.col("v.partition").alias("_partition"),
-        F.col("v.offset").alias("_offset"),
-    )
+    if current is None:
+        return batch
+    return _newest_per_key(current.unionByName(batch), "n_versions")
 
 
 def daily_ohlc(current: DataFrame, timeframe: int = 3600) -> DataFrame:

@@ -1,0 +1,19 @@
+"""Keeping one row per key when copies of a row landed more than once."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key, for rows whose copies are equal.
+
+    Plans as one shuffle on the keys and a rank within each key, with no
+    map-side sort: rows carrying text or binary columns would otherwise
+    deduplicate through a sort-based aggregation on both sides of the
+    shuffle. Rows with only fixed-width columns are better served by
+    ``dropDuplicates``, which combines map-side in a hash aggregation.
+    """
+    w = Window.partitionBy(*keys).orderBy(*keys)
+    return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")

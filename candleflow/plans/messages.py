@@ -11,7 +11,8 @@ from candleflow.functions.topics import RAW_TOPIC_PATTERN
 from candleflow.operators import normalize
 from candleflow.session import run_folder, use_utc
 from candleflow.sources import tables, topics
-from candleflow.sources.transport import FileTransport, to_envelope
+from candleflow.operators.unique import one_per_key
+from candleflow.sources.transport import FileTransport
 
 DEFAULT_TOPIC = "ingestion_src_api_iq_NVAUSD_1_json"
 
@@ -80,17 +81,42 @@ def console_preview(spark: SparkSession, data_dir: str, show: bool = False) -> D
 def quarantine_bad_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish clean processed candles and set rejects aside with a reason.
 
-    Each raw position is handled once. Accepted rows go to the processed
-    topics of a file transport; rejects to a quarantine table. Returns the
-    rejects as written.
+    Each raw position is handled once. One pass parses the messages and
+    writes both outcomes, partitioned by ``kind``: the accepted folder is a
+    file transport of processed topics, the rejected folder the quarantine.
+    Returns the quarantine.
     """
     use_utc(spark)
     out = out_dir or run_folder(spark, "quarantine")
-    messages = tables.feed_messages(spark, data_dir).dropDuplicates(["topic", "partition", "offset"])
-    accepted, rejects = normalize.split_rejects(messages)
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    FileTransport(f"{out}/processed").write_batch(to_envelope(accepted), mode="overwrite")
-    return spark.read.parquet(f"{out}/rejects")
+    messages = one_per_key(tables.feed_messages(spark, data_dir), ["topic", "partition", "offset"])
+    classified = normalize.classify_rejects(messages)
+    (
+        classified.select(
+            "kind",
+            F.when(F.col("kind") == normalize.ACCEPTED, F.col("processed_topic")).otherwise(F.col("topic")).alias("topic"),
+            F.lit(None).cast("binary").alias("key"),
+            F.col("value").cast("binary").alias("value"),
+            "partition",
+            "offset",
+            "reason",
+            "raw",
+        )
+        .write.mode("overwrite")
+        .partitionBy("kind", "topic")
+        .parquet(out)
+    )
+    return quarantined(spark, out)
+
+
+def quarantined(spark: SparkSession, out: str) -> DataFrame:
+    """The rejects written by :func:`quarantine_bad_messages` under ``out``."""
+    rejects = spark.read.parquet(out).where(F.col("kind") == normalize.REJECTED)
+    return rejects.select("topic", "partition", "offset", "reason", "raw")
+
+
+def accepted_transport(out: str) -> FileTransport:
+    """The processed topics written by :func:`quarantine_bad_messages` under ``out``."""
+    return FileTransport(f"{out}/kind={normalize.ACCEPTED}")
 
 
 def read_processed_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,8 +114,9 @@ def upsert_latest_candles(spark: SparkSession, data_dir: str, n_batches: int = 3
     merged twice to show the merge is idempotent.
     """
     use_utc(spark)
-    table = CurrentCandles(spark, path or f"{run_folder(spark, 'current')}/candles")
-    rows = serving.serving_candles(tables.feed_messages(spark, data_dir), keep_position=True)
+    folder = run_folder(spark, "current")
+    table = CurrentCandles(spark, path or f"{folder}/candles")
+    rows = staged_serving_rows(spark, data_dir, f"{folder}/staged")
     for b in range(n_batches):
         table.merge(f"batch-{b}", rows.where(F.pmod(F.col("offset"), F.lit(n_batches)) == b))
     table.merge(f"batch-{n_batches - 1}", rows.where(F.pmod(F.col("offset"), F.lit(n_batches)) == n_batches - 1))
@@ -125,11 +126,19 @@ def upsert_latest_candles(spark: SparkSession, data_dir: str, n_batches: int = 3
 def serving_daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily OHLCV per symbol from the current hourly candles."""
     use_utc(spark)
-    table = CurrentCandles(spark, f"{run_folder(spark, 'current')}/candles")
-    table.merge("all", serving.serving_candles(tables.feed_messages(spark, data_dir), keep_position=True))
+    folder = run_folder(spark, "current")
+    table = CurrentCandles(spark, f"{folder}/candles")
+    table.merge("all", staged_serving_rows(spark, data_dir, f"{folder}/staged"))
     return serving.daily_ohlc(table.table())
 
 
+def staged_serving_rows(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Parse the feed into serving rows with positions once, as a table the merges read."""
+    rows = serving.serving_candles(tables.feed_messages(spark, data_dir), keep_position=True)
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def backfill_serving_from_replay(
     spark: SparkSession, data_dir: str, group: str = SERVING_GROUP, path: str | None = None
 ) -> DataFrame:
