@@ -250,38 +250,30 @@ def latest_versions(polls: DataFrame, with_ties: bool = False) -> DataFrame:
 
     Per (symbol, size, id): the element with the largest numeric ``at``
     (non-numeric ranks lowest), then the later poll, then the later position.
-    ``n_versions`` counts elements, re-landed polls once. The rows are
-    clustered once by the candle key: deduplicating elements and picking the
-    newest both run on that one partitioning.
+    ``n_versions`` counts elements, re-landed polls once.
+
+    The rows are clustered once by the candle key. Elements of a re-landed
+    poll are equal rows, so ``distinct`` drops them within that clustering
+    (a hash aggregation with text kept as keys), and a ranking window over
+    the same partitioning picks the newest and counts the versions. With
+    ``with_ties`` the winner's ordering fields are kept for later merges.
     """
     obs = observations(polls).withColumn("_rank_at", F.coalesce(F.col("at_num"), F.lit(-1)))
-    clustered = obs.repartition("symbol", "size", "id")
-    elements = clustered.dropDuplicates(["symbol", "size", "id", "poll_id", "pos"])
-    newest = F.max(
-        F.struct(
-            F.col("_rank_at"),
-            "polled_at",
-            "poll_id",
-            "pos",
-            *CANDLE_VALUE_FIELDS,
-        )
+    elements = obs.repartition("symbol", "size", "id").distinct()
+    by_candle = Window.partitionBy("symbol", "size", "id")
+    newest_first = by_candle.orderBy(
+        F.col("_rank_at").desc(), F.col("polled_at").desc(), F.col("poll_id").desc(), F.col("pos").desc()
     )
-    agg = elements.groupBy("symbol", "size", "id").agg(
-        newest.alias("v"), F.count(F.lit(1)).alias("n_versions")
+    ranked = elements.withColumn("_rn", F.row_number().over(newest_first)).withColumn(
+        "n_versions", F.count(F.lit(1)).over(by_candle)
     )
     ties = (
-        [F.col("v._rank_at").alias("_rank_at"), F.col("v.poll_id").alias("_poll_id"), F.col("v.pos").cast("int").alias("_pos")]
+        [F.col("_rank_at"), F.col("poll_id").alias("_poll_id"), F.col("pos").cast("int").alias("_pos")]
         if with_ties
         else []
     )
-    return agg.select(
-        "symbol",
-        "size",
-        "id",
-        F.col("v.polled_at").alias("polled_at"),
-        *[F.col("v")[f].alias(f) for f in CANDLE_VALUE_FIELDS],
-        "n_versions",
-        *ties,
+    return ranked.where(F.col("_rn") == 1).select(
+        "symbol", "size", "id", "polled_at", *CANDLE_VALUE_FIELDS, "n_versions", *ties
     )
 
 

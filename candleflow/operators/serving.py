@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candleflow.functions.epochs import epoch_seconds_to_timestamp
+from candleflow.functions.epochs import epoch_nanos_to_timestamp, epoch_seconds_to_timestamp
+from candleflow.functions.ordering import time_then_int
 from candleflow.functions.schemas import SERVING_FIELDS
 from candleflow.functions.topics import is_series_topic, topic_size, topic_symbol
-from candleflow.functions.epochs import epoch_nanos_to_timestamp
 from candleflow.operators.normalize import with_parsed_payload
 
 PARTITION_COLUMNS = ["timeframe", "day"]
@@ -109,8 +109,8 @@ def partition_scan(table: DataFrame, timeframe: int, day_from: str, day_to: str)
         & (F.col("day") >= F.to_date(F.lit(day_from)))
         & (F.col("day") <= F.to_date(F.lit(day_to)))
     )
-    # rows without executed_at never count as the latest
-    last = F.max_by(F.col("close"), F.when(F.col("executed_at").isNotNull(), F.struct("executed_at", "period")))
+    # rows without executed_at never count as the latest (a null order is skipped)
+    last = F.max_by(F.col("close"), time_then_int(F.col("executed_at"), F.col("period")))
     agg = rows.groupBy("symbol", "day").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("period").alias("n_periods"),
@@ -178,10 +178,10 @@ def daily_ohlc(current: DataFrame, timeframe: int = 3600) -> DataFrame:
         "period",
         *[F.col(c).cast("double").alias(c) for c in ("open", "close", "min", "max", "volume")],
     )
-    order = F.struct("candle_from", "period")
+    rows = rows.withColumn("_order", time_then_int(F.col("candle_from"), F.col("period")))
     return rows.groupBy("symbol", "day").agg(
-        F.min_by("open", order).alias("open"),
-        F.max_by("close", order).alias("close"),
+        F.min_by("open", "_order").alias("open"),
+        F.max_by("close", "_order").alias("close"),
         F.min("min").alias("min"),
         F.max("max").alias("max"),
         F.sum("volume").alias("volume"),

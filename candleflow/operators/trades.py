@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candleflow.functions.ordering import long_then_int, time_then_long
 from candleflow.operators.polls import subscribed_series
 
 TICK_COLUMNS = ["seq", "symbol", "active_id", "ts", "received_at", "price", "ask", "bid", "qty"]
@@ -36,7 +37,9 @@ def clean_ticks(ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
     normalized, ``crossed`` = ask < bid. Ticks with a null price go to the
     second frame.
     """
-    unique = ticks.select(*TICK_COLUMNS).dropDuplicates(["seq"])
+    # re-sent ticks are whole copies, so grouping on every column drops them
+    # in a hash aggregation that combines map-side
+    unique = ticks.select(*TICK_COLUMNS).distinct()
     normalized = unique.select(
         "seq",
         clean_symbol(F.col("symbol")).alias("symbol"),
@@ -53,7 +56,7 @@ def clean_ticks(ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _tick_order() -> Column:
-    return F.struct(F.col("ts"), F.col("seq"))
+    return time_then_long(F.col("ts"), F.col("seq"))
 
 
 def build_candles(clean: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -76,32 +79,41 @@ def build_candles(clean: DataFrame, subscriptions: DataFrame) -> DataFrame:
         "bid",
         "qty",
     )
-    order = _tick_order()
-    agg = keyed.groupBy("symbol", "size", "from_s").agg(
-        F.min_by("price", order).alias("open"),
-        F.max_by(F.struct("price", "ask", "bid", "ts"), order).alias("_last"),
-        F.min("price").alias("min"),
-        F.max("price").alias("max"),
-        F.sum("qty").alias("volume"),
-        F.count(F.lit(1)).alias("n_ticks"),
-    )
+    keyed = keyed.withColumn("_order", _tick_order())
+    agg = keyed.groupBy("symbol", "size", "from_s").agg(*candle_aggregates("_order"))
     return agg.select(
         "symbol",
         F.col("size").cast("int").alias("size"),
         F.timestamp_seconds("from_s").alias("candle_from"),
         F.timestamp_seconds(F.col("from_s") + F.col("size")).alias("candle_to"),
-        "open",
-        F.col("_last.price").alias("close"),
-        "min",
-        "max",
-        F.col("_last.ask").alias("ask"),
-        F.col("_last.bid").alias("bid"),
-        F.col("volume").cast("bigint").alias("volume"),
-        "n_ticks",
-        F.col("_last.ts").alias("last_at"),
+        *CANDLE_VALUE_COLUMNS,
     )
 
 
+CANDLE_VALUE_COLUMNS = ["open", "close", "min", "max", "ask", "bid", "volume", "n_ticks", "last_at"]
+
+
+def candle_aggregates(order: str) -> list[Column]:
+    """OHLCV, last quote, tick count and last time of ticks ordered by ``order``.
+
+    Each "first"/"last" is its own ``min_by``/``max_by`` over a decimal
+    order key, so every buffer is fixed-width and the aggregation is
+    hash-based. The last time is the largest ``ts``, as ticks order by time
+    first.
+    """
+    return [
+        F.min_by("price", order).alias("open"),
+        F.max_by("price", order).alias("close"),
+        F.min("price").alias("min"),
+        F.max("price").alias("max"),
+        F.max_by("ask", order).alias("ask"),
+        F.max_by("bid", order).alias("bid"),
+        F.sum("qty").cast("bigint").alias("volume"),
+        F.count(F.lit(1)).alias("n_ticks"),
+        F.max("ts").alias("last_at"),
+    ]
+
+
 def running_candle(clean: DataFrame, size: int = 60) -> DataFrame:
     """State of the open candle after each tick.
 
@@ -148,10 +160,10 @@ def resample_candles(latest: DataFrame, sizes: list[int] | None = None) -> DataF
     keyed = minutes.select("*", F.explode(targets).alias("size")).withColumn(
         "bucket", bucket_start(F.col("from_s"), F.col("size"))
     )
-    order = F.struct("from_s", "id")
+    keyed = keyed.withColumn("_order", long_then_int(F.col("from_s"), F.col("id")))
     agg = keyed.groupBy("symbol", "size", "bucket").agg(
-        F.min_by("open", order).alias("open"),
-        F.max_by("close", order).alias("close"),
+        F.min_by("open", "_order").alias("open"),
+        F.max_by("close", "_order").alias("close"),
         F.min("min").alias("min"),
         F.max("max").alias("max"),
         F.sum("volume").alias("volume"),
@@ -195,19 +207,11 @@ def vendor_vs_tick_candles(latest: DataFrame, built: DataFrame) -> DataFrame:
 def tick_quote_quality(ticks: DataFrame, late_after_s: int = 60) -> DataFrame:
     """Re-sends, missing prices, crossed quotes and late arrivals per symbol and day.
 
-    Copies are folded per ``seq`` first (counting them), then the per-day
-    counts are taken over distinct ticks.
+    Copies are folded first (counting them), then the per-day counts are
+    taken over distinct ticks.
     """
-    per_seq = ticks.groupBy("seq").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("symbol").alias("symbol"),
-        F.first("ts").alias("ts"),
-        F.first("received_at").alias("received_at"),
-        F.first("price").alias("price"),
-        F.first("ask").alias("ask"),
-        F.first("bid").alias("bid"),
-        F.first("qty").alias("qty"),
-    )
+    # copies of a tick are equal rows: group on all columns, counting them
+    per_seq = ticks.groupBy(*TICK_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     late = (F.unix_micros("received_at") - F.unix_micros("ts")) > F.lit(late_after_s * 1_000_000)
     return (
         per_seq.select(

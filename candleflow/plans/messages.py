@@ -11,7 +11,6 @@ from candleflow.functions.topics import RAW_TOPIC_PATTERN
 from candleflow.operators import normalize
 from candleflow.session import run_folder, use_utc
 from candleflow.sources import tables, topics
-from candleflow.operators.unique import one_per_key
 from candleflow.sources.transport import FileTransport
 
 DEFAULT_TOPIC = "ingestion_src_api_iq_NVAUSD_1_json"
@@ -88,7 +87,8 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     use_utc(spark)
     out = out_dir or run_folder(spark, "quarantine")
-    messages = one_per_key(tables.feed_messages(spark, data_dir), ["topic", "partition", "offset"])
+    # copies of a message are equal rows: drop them with a hash aggregation
+    messages = tables.feed_messages(spark, data_dir).select("topic", "partition", "offset", "value").distinct()
     classified = normalize.classify_rejects(messages)
     (
         classified.select(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleflow.operators.polls import subscribed_series
-from candleflow.operators.trades import clean_symbol
+from candleflow.functions.ordering import time_then_long
+from candleflow.operators.trades import CANDLE_VALUE_COLUMNS, candle_aggregates, clean_symbol
 from candleflow.session import run_folder, use_utc
 from candleflow.sources import tables
 from candleflow.streaming.sources import stream_table
@@ -21,29 +22,14 @@ def window_candles(ticks: DataFrame, series: DataFrame, size: int) -> DataFrame:
     """Tumbling ``size``-second candles of the symbols subscribed at that size."""
     symbols = series.where(F.col("size") == F.lit(size)).select("symbol")
     keyed = ticks.join(symbols, ["symbol"], "left_semi")
-    order = F.struct("ts", "seq")
-    agg = keyed.groupBy("symbol", F.window("ts", f"{size} seconds").alias("w")).agg(
-        F.min_by("price", order).alias("open"),
-        F.max_by(F.struct("price", "ask", "bid", "ts"), order).alias("_last"),
-        F.min("price").alias("min"),
-        F.max("price").alias("max"),
-        F.sum("qty").alias("volume"),
-        F.count(F.lit(1)).alias("n_ticks"),
-    )
+    keyed = keyed.withColumn("_order", time_then_long(F.col("ts"), F.col("seq")))
+    agg = keyed.groupBy("symbol", F.window("ts", f"{size} seconds").alias("w")).agg(*candle_aggregates("_order"))
     return agg.select(
         "symbol",
         F.lit(size).cast("int").alias("size"),
         F.col("w.start").alias("candle_from"),
         F.col("w.end").alias("candle_to"),
-        "open",
-        F.col("_last.price").alias("close"),
-        "min",
-        "max",
-        F.col("_last.ask").alias("ask"),
-        F.col("_last.bid").alias("bid"),
-        F.col("volume").cast("bigint").alias("volume"),
-        "n_ticks",
-        F.col("_last.ts").alias("last_at"),
+        *CANDLE_VALUE_COLUMNS,
     )
 
 
