@@ -16,6 +16,8 @@ from candleflow.functions.schemas import RAW_FIELDS
 from candleflow.functions.topics import topic_name
 
 POLL_COLUMNS = ["poll_id", "symbol", "size", "polled_at"]
+# Largest BIGINT: ranks a non-numeric ``at`` after every numeric one.
+_LAST = 2**63 - 1
 CANDLE_FIELDS = [f for f in RAW_FIELDS]
 CANDLE_VALUE_FIELDS = ["active_id", "at", "from", "to", "open", "close", "min", "max", "ask", "bid", "volume", "phase"]
 
@@ -131,19 +133,6 @@ def observations(polls: DataFrame) -> DataFrame:
     )
 
 
-def _sighting_window() -> Window:
-    # Sightings of one candle in poll order; within a poll (and its re-landed
-    # copies) the kept element comes first: smallest numeric at, then position.
-    return Window.partitionBy("symbol", "size", "id").orderBy(
-        F.col("day").asc(),
-        F.col("_src").asc(),
-        F.col("polled_at").asc_nulls_first(),
-        F.col("poll_id").asc_nulls_first(),
-        F.col("at_num").asc_nulls_last(),
-        F.col("pos").asc(),
-    )
-
-
 def first_sightings(obs: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """Observations whose id the series did not see earlier that day or the day before.
 
@@ -151,24 +140,41 @@ def first_sightings(obs: DataFrame, prior: DataFrame | None = None) -> DataFrame
     earlier sightings as ``(symbol, size, day, id)`` rows that count as seen
     before every poll of their day; they are never emitted themselves.
 
-    Polls are ordered by ``polled_at`` then ``poll_id``. Within a poll an id
-    repeated keeps its element with the smallest numeric ``at``. The most
-    recent earlier sighting is the only one that matters, so one ``lag`` over
-    the id's sightings decides each row.
+    Within a day only the first poll holding an id can emit it, so sightings
+    are first folded to one row per (symbol, size, id, day): the minimum of
+    (source, polled_at, poll_id, numeric at, position), which is the kept
+    element of the day's first poll, or a prior sighting. The fold combines
+    map-side, so copies and frequent re-sightings of a hot candle never
+    reach one task. A lag over each id's days (at most the span in days)
+    then applies the same-or-previous-day rule.
     """
-    rows = obs.withColumn("_src", F.lit(1))
+    first = F.struct(
+        F.lit(1).alias("_src"),
+        "polled_at",
+        "poll_id",
+        F.coalesce(F.col("at_num"), F.lit(_LAST)).alias("_at"),
+        "pos",
+        *CANDLE_VALUE_FIELDS,
+    )
+    rows = obs.select("symbol", "size", "id", "day", first.alias("s"))
     if prior is not None:
-        ledger = prior.select(
-            "symbol", "size", "day", "id", F.lit(0).alias("_src")
-        ).distinct()
-        rows = rows.unionByName(ledger, allowMissingColumns=True)
-    w = _sighting_window()
-    prev_poll = F.lag("poll_id").over(w)
-    prev_day = F.lag("day").over(w)
-    first_in_poll = prev_poll.isNull() | (prev_poll != F.col("poll_id"))
+        fields = rows.schema["s"].dataType.fields[1:]
+        seen = F.struct(F.lit(0).alias("_src"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+        rows = rows.unionByName(prior.select("symbol", "size", "id", "day", seen.alias("s")))
+    daily = rows.groupBy("symbol", "size", "id", "day").agg(F.min("s").alias("s"))
+    prev_day = F.lag("day").over(Window.partitionBy("symbol", "size", "id").orderBy("day"))
     fresh = prev_day.isNull() | (prev_day < F.date_sub(F.col("day"), 1))
-    flagged = rows.withColumn("_emit", (F.col("_src") == 1) & first_in_poll & fresh)
-    return flagged.where("_emit").drop("_emit", "_src")
+    emitted = daily.withColumn("_fresh", fresh).where((F.col("s._src") == 1) & F.col("_fresh"))
+    return emitted.select(
+        "symbol",
+        "size",
+        F.col("s.poll_id").alias("poll_id"),
+        F.col("s.polled_at").alias("polled_at"),
+        "day",
+        F.col("s.pos").alias("pos"),
+        "id",
+        *[F.col("s")[f].alias(f) for f in CANDLE_VALUE_FIELDS],
+    )
 
 
 def _non_empty_polls(polls: DataFrame) -> DataFrame:
@@ -252,28 +258,31 @@ def latest_versions(polls: DataFrame, with_ties: bool = False) -> DataFrame:
     (non-numeric ranks lowest), then the later poll, then the later position.
     ``n_versions`` counts elements, re-landed polls once.
 
-    The rows are clustered once by the candle key. Elements of a re-landed
-    poll are equal rows, so ``distinct`` drops them within that clustering
-    (a hash aggregation with text kept as keys), and a ranking window over
-    the same partitioning picks the newest and counts the versions. With
+    Both steps combine map-side: elements of a re-landed poll are equal rows
+    and ``distinct`` drops them before they cross the shuffle, then the
+    newest element and the count are partial aggregates per task. A hot
+    candle therefore sends one row per task, never all its sightings. With
     ``with_ties`` the winner's ordering fields are kept for later merges.
     """
     obs = observations(polls).withColumn("_rank_at", F.coalesce(F.col("at_num"), F.lit(-1)))
-    elements = obs.repartition("symbol", "size", "id").distinct()
-    by_candle = Window.partitionBy("symbol", "size", "id")
-    newest_first = by_candle.orderBy(
-        F.col("_rank_at").desc(), F.col("polled_at").desc(), F.col("poll_id").desc(), F.col("pos").desc()
-    )
-    ranked = elements.withColumn("_rn", F.row_number().over(newest_first)).withColumn(
-        "n_versions", F.count(F.lit(1)).over(by_candle)
-    )
+    elements = obs.select(
+        "symbol", "size", "id", "_rank_at", "polled_at", "poll_id", "pos", *CANDLE_VALUE_FIELDS
+    ).distinct()
+    newest = F.max(F.struct("_rank_at", "polled_at", "poll_id", "pos", *CANDLE_VALUE_FIELDS))
+    agg = elements.groupBy("symbol", "size", "id").agg(newest.alias("v"), F.count(F.lit(1)).alias("n_versions"))
     ties = (
-        [F.col("_rank_at"), F.col("poll_id").alias("_poll_id"), F.col("pos").cast("int").alias("_pos")]
+        [F.col("v._rank_at").alias("_rank_at"), F.col("v.poll_id").alias("_poll_id"), F.col("v.pos").cast("int").alias("_pos")]
         if with_ties
         else []
     )
-    return ranked.where(F.col("_rn") == 1).select(
-        "symbol", "size", "id", "polled_at", *CANDLE_VALUE_FIELDS, "n_versions", *ties
+    return agg.select(
+        "symbol",
+        "size",
+        "id",
+        F.col("v.polled_at").alias("polled_at"),
+        *[F.col("v")[f].alias(f) for f in CANDLE_VALUE_FIELDS],
+        "n_versions",
+        *ties,
     )
 
 

@@ -9,7 +9,7 @@ rather than one file per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleflow.functions.epochs import epoch_nanos_to_timestamp, epoch_seconds_to_timestamp
@@ -128,19 +128,18 @@ def _newest_per_key(rows: DataFrame, counts: str | None) -> DataFrame:
     """Per key, the row with the latest ``executed_at``, then larger (partition, offset).
 
     ``n_versions`` is the row count per key, or the sum of ``counts``. Both
-    windows share one partitioning: one shuffle on the key and one sort,
-    with no struct-valued aggregation buffer.
+    are partial aggregates combined map-side, so a candle with very many
+    versions sends one row per task across the shuffle.
     """
-    by_key = Window.partitionBy(*UPSERT_KEY)
-    newest_first = by_key.orderBy(
-        F.col("executed_at").desc(), F.col("_partition").desc(), F.col("_offset").desc()
-    )
+    newest = F.max(F.struct(F.col("executed_at").alias("_at"), "_partition", "_offset", *UPSERT_VALUES))
     n = F.count(F.lit(1)) if counts is None else F.sum(counts)
-    ranked = rows.withColumn("_rank", F.row_number().over(newest_first)).withColumn(
-        "_n", n.over(by_key).cast("bigint")
-    )
-    return ranked.where(F.col("_rank") == 1).select(
-        *UPSERT_KEY, *UPSERT_VALUES, F.col("_n").alias("n_versions"), "_partition", "_offset"
+    agg = rows.groupBy(*UPSERT_KEY).agg(newest.alias("v"), n.cast("bigint").alias("n_versions"))
+    return agg.select(
+        *UPSERT_KEY,
+        *[F.col("v")[c].alias(c) for c in UPSERT_VALUES],
+        "n_versions",
+        F.col("v._partition").alias("_partition"),
+        F.col("v._offset").alias("_offset"),
     )
 
 

@@ -12,7 +12,7 @@ never read again.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,17 +49,21 @@ def latest_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
         incoming = poll_ops.latest_versions(polls, with_ties=True)
         previous = latest_result(spark, f"{state_dir}/result", _LATEST_DDL, before=batch_id)
         both = incoming if previous is None else previous.unionByName(incoming)
-        by_candle = Window.partitionBy("symbol", "size", "id")
-        newest_first = by_candle.orderBy(
-            F.col("_rank_at").desc(), F.col("polled_at").desc(), F.col("_poll_id").desc(), F.col("_pos").desc()
+        value_cols = [c for c in LATEST_COLUMNS if c not in ("symbol", "size", "id", "n_versions")]
+        newest = F.max(
+            F.struct("_rank_at", F.col("polled_at").alias("_polled_at"), "_poll_id", "_pos", *value_cols)
         )
-        result = (
-            both.withColumn("_rn", F.row_number().over(newest_first))
-            .withColumn("_n", F.sum("n_versions").over(by_candle).cast("bigint"))
-            .where(F.col("_rn") == 1)
-            .withColumn("n_versions", F.col("_n"))
-            .select(*[f.split()[0] for f in _LATEST_DDL.split(", ")])
+        merged = both.groupBy("symbol", "size", "id").agg(
+            newest.alias("v"), F.sum("n_versions").cast("bigint").alias("n_versions")
         )
+        result = merged.select(
+            "symbol", "size", "id",
+            *[F.col("v")[c].alias(c) for c in value_cols],
+            "n_versions",
+            F.col("v._rank_at").alias("_rank_at"),
+            F.col("v._poll_id").alias("_poll_id"),
+            F.col("v._pos").alias("_pos"),
+        ).select(*[f.split()[0] for f in _LATEST_DDL.split(", ")])
         write_result(result, f"{state_dir}/result", batch_id)
         append_state(polls.select("poll_id"), f"{state_dir}/poll_ids", batch_id)
     finally:
