@@ -114,32 +114,86 @@ def candle_aggregates(order: str) -> list[Column]:
     ]
 
 
-def running_candle(clean: DataFrame, size: int = 60) -> DataFrame:
+# Sub-buckets per candle interval for the running candle's two-level scan.
+RUNNING_SPLITS = 64
+
+
+def running_candle(clean: DataFrame, size: int = 60, splits: int = RUNNING_SPLITS) -> DataFrame:
     """State of the open candle after each tick.
 
-    A running window over the ticks of one symbol and interval, ordered by
-    ``(ts, seq)``; every interval is its own window partition.
+    A two-level prefix scan, so a hot interval never sits in one window
+    partition: each interval is cut into ``splits`` time slices; every slice
+    is folded to a summary (first price, min, max, volume, count) by a
+    combining aggregation; a window over the at most ``splits`` summaries of
+    an interval gives what precedes each slice; a running window inside each
+    slice gives the rest, and the two are combined per tick.
     """
-    epoch = F.unix_seconds(F.col("ts"))
-    keyed = clean.withColumn("from_s", bucket_start(epoch, F.lit(size).cast("bigint")))
-    w = (
-        Window.partitionBy("symbol", "from_s")
+    width = max(1, -(-size * 1_000_000 // splits))
+    micros = F.unix_micros(F.col("ts"))
+    keyed = clean.select(
+        "seq",
+        "symbol",
+        "ts",
+        "price",
+        "ask",
+        "bid",
+        "qty",
+        bucket_start(F.unix_seconds(F.col("ts")), F.lit(size).cast("bigint")).alias("from_s"),
+    ).withColumn("slice", F.floor((micros - F.col("from_s") * 1_000_000) / width))
+    keyed = keyed.withColumn("_order", _tick_order())
+    slices = keyed.groupBy("symbol", "from_s", "slice").agg(
+        F.min_by("price", "_order").alias("s_first"),
+        F.min("price").alias("s_min"),
+        F.max("price").alias("s_max"),
+        F.sum("qty").alias("s_volume"),
+        F.count(F.lit(1)).alias("s_count"),
+    )
+    before = Window.partitionBy("symbol", "from_s").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("symbol", "from_s").orderBy("slice")
+    prefix = slices.select(
+        "symbol",
+        "from_s",
+        "slice",
+        F.first("s_first").over(whole).alias("p_open"),
+        F.min("s_min").over(before).alias("p_min"),
+        F.max("s_max").over(before).alias("p_max"),
+        F.coalesce(F.sum("s_volume").over(before), F.lit(0)).alias("p_volume"),
+        F.coalesce(F.sum("s_count").over(before), F.lit(0)).alias("p_count"),
+    )
+    running = (
+        Window.partitionBy("symbol", "from_s", "slice")
         .orderBy("ts", "seq")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return keyed.select(
+    local = keyed.select(
+        "seq",
+        "symbol",
+        "from_s",
+        "slice",
+        "ts",
+        "price",
+        "ask",
+        "bid",
+        F.first("price").over(running).alias("l_open"),
+        F.min("price").over(running).alias("l_min"),
+        F.max("price").over(running).alias("l_max"),
+        F.sum("qty").over(running).alias("l_volume"),
+        F.count(F.lit(1)).over(running).alias("l_count"),
+    )
+    joined = local.join(prefix, ["symbol", "from_s", "slice"], "inner")
+    return joined.select(
         "seq",
         "symbol",
         F.timestamp_seconds("from_s").alias("candle_from"),
         F.col("ts").alias("at"),
-        F.first("price").over(w).alias("open"),
+        F.when(F.col("p_count") > 0, F.col("p_open")).otherwise(F.col("l_open")).alias("open"),
         F.col("price").alias("close"),
-        F.min("price").over(w).alias("min"),
-        F.max("price").over(w).alias("max"),
+        F.least("p_min", "l_min").alias("min"),
+        F.greatest("p_max", "l_max").alias("max"),
         "ask",
         "bid",
-        F.sum("qty").over(w).cast("bigint").alias("volume"),
-        F.count(F.lit(1)).over(w).alias("n_ticks"),
+        (F.col("p_volume") + F.col("l_volume")).cast("bigint").alias("volume"),
+        (F.col("p_count") + F.col("l_count")).cast("bigint").alias("n_ticks"),
     )
 
 

@@ -123,3 +123,34 @@ def test_flagship_counts_are_stable(spark, data_dir):
     assert polls.resume_detection_from_legacy_logs(spark, data_dir).count() == (
         polls.resume_detection_from_legacy_logs(spark, data_dir).distinct().count()
     )
+
+
+def test_running_candle_on_one_hot_interval(spark):
+    """Made-up ticks all inside one minute, some sharing a timestamp."""
+    import datetime as dt
+    import random
+
+    rng = random.Random(7)
+    base = dt.datetime(2024, 1, 1, 0, 0, 0)
+    rows = []
+    for seq in range(400):
+        ts = base + dt.timedelta(microseconds=rng.randrange(0, 60_000_000, 250_000))
+        rows.append((seq, "BTCUSD", 1, ts, ts, float(rng.randint(90, 110)), 1.0, 0.5, rng.randint(0, 5), False))
+    ticks = spark.createDataFrame(
+        rows,
+        "seq BIGINT, symbol STRING, active_id INT, ts TIMESTAMP, received_at TIMESTAMP, price DOUBLE, "
+        "ask DOUBLE, bid DOUBLE, qty BIGINT, crossed BOOLEAN",
+    )
+    got = {r["seq"]: r for r in trade_ops.running_candle(ticks, 60).collect()}
+    ordered = sorted(rows, key=lambda r: (r[3], r[0]))
+    lo = hi = None
+    vol = 0
+    for n, r in enumerate(ordered, start=1):
+        price = r[5]
+        lo = price if lo is None else min(lo, price)
+        hi = price if hi is None else max(hi, price)
+        vol += r[8]
+        g = got[r[0]]
+        assert (g["open"], g["close"], g["min"], g["max"], g["volume"], g["n_ticks"]) == (
+            ordered[0][5], price, lo, hi, vol, n
+        )
