@@ -21,9 +21,9 @@ from candleflow.session import run_folder, use_utc
 from candleflow.sources import tables
 from candleflow.sources.transport import FileTransport, publish_candles
 from candleflow.streaming.sources import stream_table
-from candleflow.streaming.state import BATCH, append_state, latest_result, read_state, write_result
+from candleflow.streaming.state import BATCH, append_state, latest_result, range_bucket, read_state, write_result
 
-_POLL_IDS_DDL = "poll_id BIGINT"
+_POLL_IDS_DDL = "poll_id BIGINT, _bucket BIGINT"
 _LATEST_DDL = (
     "symbol STRING, size INT, id INT, polled_at TIMESTAMP, active_id INT, at STRING, from STRING, "
     "to STRING, open FLOAT, close FLOAT, min FLOAT, max FLOAT, ask FLOAT, bid FLOAT, volume FLOAT, "
@@ -38,7 +38,13 @@ LATEST_COLUMNS = [
 def _new_polls(batch: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
     spark = batch.sparkSession
     seen = read_state(spark, f"{state_dir}/poll_ids", _POLL_IDS_DDL, batch_id)
-    return batch.dropDuplicates(["poll_id"]).join(seen, ["poll_id"], "left_anti")
+    fresh = batch.dropDuplicates(["poll_id"]).withColumn("_bucket", range_bucket("poll_id"))
+    return fresh.join(seen, ["poll_id", "_bucket"], "left_anti").drop("_bucket")
+
+
+def _remember_polls(polls: DataFrame, state_dir: str, batch_id: int) -> None:
+    ids = polls.select("poll_id", range_bucket("poll_id").alias("_bucket"))
+    append_state(ids, f"{state_dir}/poll_ids", batch_id, ["_bucket"])
 
 
 def latest_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
@@ -65,7 +71,7 @@ def latest_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
             F.col("v._pos").alias("_pos"),
         ).select(*[f.split()[0] for f in _LATEST_DDL.split(", ")])
         write_result(result, f"{state_dir}/result", batch_id)
-        append_state(polls.select("poll_id"), f"{state_dir}/poll_ids", batch_id)
+        _remember_polls(polls, state_dir, batch_id)
     finally:
         polls.unpersist()
 
@@ -127,7 +133,7 @@ def detection_batch(batch: DataFrame, batch_id: int, state_dir: str, subscriptio
         detected.write.mode("overwrite").parquet(f"{state_dir}/emitted_rows/{BATCH}={batch_id}")
         affected.write.mode("overwrite").parquet(f"{state_dir}/emitted_days/{BATCH}={batch_id}")
         polls.write.mode("overwrite").parquet(f"{state_dir}/store/{BATCH}={batch_id}")
-        append_state(polls.select("poll_id"), f"{state_dir}/poll_ids", batch_id)
+        _remember_polls(polls, state_dir, batch_id)
     finally:
         polls.unpersist()
 
