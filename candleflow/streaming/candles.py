@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from candleflow.operators.polls import subscribed_series
 from candleflow.functions.ordering import time_then_long
 from candleflow.operators.trades import CANDLE_VALUE_COLUMNS, candle_aggregates, clean_symbol
 from candleflow.session import run_folder, use_utc
 from candleflow.sources import tables
-from candleflow.streaming.sources import stream_table
+from candleflow.streaming.sources import stream_folder, stream_table
 
 CANDLE_DDL = (
     "symbol STRING, size INT, candle_from TIMESTAMP, candle_to TIMESTAMP, open DOUBLE, close DOUBLE, "
@@ -33,46 +34,77 @@ def window_candles(ticks: DataFrame, series: DataFrame, size: int) -> DataFrame:
     )
 
 
-def stream_candles(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    source: DataFrame | None = None,
-    lateness: str = "2 hours",
-) -> DataFrame:
-    """Build candles at all subscribed sizes from streaming ticks, emitted once final.
+TICK_DDL = (
+    "seq BIGINT, symbol STRING, active_id INT, ts TIMESTAMP, received_at TIMESTAMP, "
+    "price DOUBLE, ask DOUBLE, bid DOUBLE, qty BIGINT"
+)
 
-    Re-sent ticks are dropped within the watermark and ticks without a price
-    are skipped. Window durations must be constants, so the distinct sizes
-    of the subscription configuration (a handful) are read on the driver and
-    give one windowed aggregation each; the aggregations are unioned into one
-    append-mode query. A window is written once the watermark passes its end;
-    ticks older than the watermark are dropped as late.
-    """
-    use_utc(spark)
-    out = out_dir or run_folder(spark, "candle_stream")
-    series = subscribed_series(tables.subscriptions(spark, data_dir)).select("symbol", "size")
-    sizes = sorted(r["size"] for r in series.select("size").distinct().collect())
-    raw = source if source is not None else stream_table(spark, data_dir, tables.TICKS)
+
+def start_clean_ticks(raw: DataFrame, path: str, checkpoint: str, lateness: str) -> StreamingQuery:
+    """Stage 1: normalized symbols, priced ticks only, re-sent copies dropped."""
     ticks = (
         raw.withColumn("symbol", clean_symbol(F.col("symbol")))
         .where(F.col("price").isNotNull())
         .withWatermark("ts", lateness)
         .dropDuplicatesWithinWatermark(["seq"])
     )
+    return (
+        ticks.select(*[f.split()[0] for f in TICK_DDL.split(", ")])
+        .writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def start_window_candles(
+    ticks: DataFrame, series: DataFrame, sizes: list[int], path: str, checkpoint: str, lateness: str
+) -> StreamingQuery:
+    """Stage 2: one tumbling-window aggregation per size, unioned, appended once final."""
+    watermarked = ticks.withWatermark("ts", lateness)
     candles = None
     for size in sizes:
-        one = window_candles(ticks, series, size)
+        one = window_candles(watermarked, series, size)
         candles = one if candles is None else candles.unionByName(one)
-    if candles is None:
-        return spark.createDataFrame([], CANDLE_DDL)
-    query = (
+    return (
         candles.writeStream.format("parquet")
-        .option("path", f"{out}/candles")
-        .option("checkpointLocation", f"{out}/_checkpoint")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+
+
+def stream_candles(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: DataFrame | None = None,
+    lateness: str = "2 hours",
+) -> DataFrame:
+    """Build candles at all subscribed sizes from streaming ticks, emitted once final.
+
+    Two chained queries. The first normalizes symbols, skips ticks without
+    a price and drops re-sent copies within the watermark, appending clean
+    ticks to a staging folder. The second reads that folder as a stream and
+    unions one windowed aggregation per size; a window is written once the
+    watermark passes its end. Staging keeps one layer of stateful operators
+    per query: a dedup chained into a union of aggregations does not carry
+    the watermark to every branch. Window durations must be constants, so
+    the distinct sizes of the subscription configuration (a handful) are
+    read on the driver. Ticks older than the watermark are dropped as late.
+    """
+    use_utc(spark)
+    out = out_dir or run_folder(spark, "candle_stream")
+    series = subscribed_series(tables.subscriptions(spark, data_dir)).select("symbol", "size")
+    sizes = sorted(r["size"] for r in series.select("size").distinct().collect())
+    if not sizes:
+        return spark.createDataFrame([], CANDLE_DDL)
+    raw = source if source is not None else stream_table(spark, data_dir, tables.TICKS)
+    start_clean_ticks(raw, f"{out}/clean_ticks", f"{out}/_checkpoint_clean", lateness).awaitTermination()
+    clean = stream_folder(spark, f"{out}/clean_ticks", TICK_DDL)
+    start_window_candles(clean, series, sizes, f"{out}/candles", f"{out}/_checkpoint_candles", lateness).awaitTermination()
     return spark.read.schema(CANDLE_DDL).parquet(f"{out}/candles")

@@ -15,6 +15,7 @@ import pytest
 from candleflow.operators import polls as poll_ops
 from candleflow.streaming import polls as stream_polls
 from candleflow.streaming.sources import stream_folder
+from tests.detection_rows import POLL_DDL, candle
 
 # (poll_id, day of January 2024, ids); the same ids repeat for a second series.
 TRACE = [
@@ -30,16 +31,7 @@ TRACE = [
 FIRST_SEEN = {1: [1, 2, 3], 3: [4], 5: [5], 7: [5, 6, 7], 8: [8]}
 EMITTED = {3: [4], 5: [5], 8: [8]}
 
-POLL_DDL = (
-    "poll_id BIGINT, symbol STRING, size INT, polled_at TIMESTAMP, landed_at TIMESTAMP, "
-    "candles ARRAY<STRUCT<active_id INT, size INT, at STRING, from STRING, to STRING, id INT, open FLOAT, "
-    "close FLOAT, min FLOAT, max FLOAT, ask FLOAT, bid FLOAT, volume FLOAT, phase STRING>>"
-)
-
-
-def _candle(i: int, version: int) -> tuple:
-    return (1, 60, str(1_704_067_200_000_000_000 + version), str(60 * i), str(60 * i + 60), i,
-            1.0, 1.0 + version, 0.5, 2.0, 1.1, 1.0, 3.0, "T")
+_candle = candle
 
 
 def _polls(spark, symbols=("BTCUSD", "ETHUSD")):
