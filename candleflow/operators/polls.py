@@ -360,3 +360,23 @@ def poller_coverage(polls: DataFrame) -> DataFrame:
         "symbol", "size", "day", "n_polls", "n_empty", "first_poll", "last_poll", "hours",
         F.col("_prev").isNull().alias("cold"), "max_landing_delay_s",
     )
+
+
+def detection_latency(detected: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """How long after a candle opens the poller first reports it, per series and day.
+
+    ``detected`` comes from :func:`detect_new_candles`. Latency is
+    ``polled_at`` minus the candle's ``from`` in seconds; candles without a
+    numeric ``from`` are skipped. Quantiles are approximate (rank error at
+    most 1/accuracy of the count); count and maximum are exact. Every
+    aggregate combines map-side, so a hot series sends one partial per task.
+    """
+    latency = (F.unix_micros("polled_at") - F.col("from").try_cast("bigint") * 1_000_000) / F.lit(1e6)
+    rows = detected.select("symbol", "size", poll_day(F.col("polled_at")).alias("day"), latency.alias("latency_s"))
+    q = F.percentile_approx("latency_s", [0.5, 0.95], accuracy)
+    agg = rows.groupBy("symbol", "size", "day").agg(
+        F.count("latency_s").alias("n_new"), q.alias("q"), F.max("latency_s").alias("max_s")
+    )
+    return agg.where(F.col("n_new") > 0).select(
+        "symbol", "size", "day", "n_new", F.col("q")[0].alias("p50_s"), F.col("q")[1].alias("p95_s"), "max_s"
+    )

@@ -172,3 +172,10 @@ def resume_detection_from_legacy_logs(spark: SparkSession, data_dir: str) -> Dat
         prior_ledger=ledger,
         prior_days=days,
     )
+
+
+def detection_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay from a candle's open to its first report by the poller, per series and day."""
+    use_utc(spark)
+    detected = poll_ops.detect_new_candles(tables.poll_snapshots(spark, data_dir), tables.subscriptions(spark, data_dir))
+    return poll_ops.detection_latency(detected)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -154,3 +155,29 @@ def test_running_candle_on_one_hot_interval(spark):
         assert (g["open"], g["close"], g["min"], g["max"], g["volume"], g["n_ticks"]) == (
             ordered[0][5], price, lo, hi, vol, n
         )
+
+
+def test_detection_latency_against_brute_force(spark, data_dir):
+    from candleflow.plans import polls_sql
+
+    detected = duck_rows(duck(data_dir), polls_sql.POLL_NEW_CANDLES_SQL)
+    expect: dict = {}
+    for r in detected.itertuples(index=False):
+        start = r[8]  # the candle's from
+        if start is None or not str(start).lstrip("-").isdigit():
+            continue
+        polled = r.polled_at
+        lat = (polled.timestamp() * 1e6 - int(start) * 1e6) / 1e6
+        key = (r.symbol, r.size, polled.astimezone(dt.timezone.utc).date())
+        expect.setdefault(key, []).append(lat)
+    got = polls.detection_latency(spark, data_dir).collect()
+    assert len(got) == len(expect)
+    for g in got:
+        values = sorted(expect[(g["symbol"], g["size"], g["day"])])
+        n = len(values)
+        assert g["n_new"] == n
+        assert g["max_s"] == pytest.approx(values[-1], abs=1e-6)
+        for q, col in ((0.5, "p50_s"), (0.95, "p95_s")):
+            lo = sum(1 for v in values if v < g[col] - 1e-6)
+            hi = sum(1 for v in values if v <= g[col] + 1e-6)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
