@@ -21,13 +21,13 @@ from candleflow.session import run_folder, use_utc
 from candleflow.sources import tables
 from candleflow.sources.transport import FileTransport, publish_candles
 from candleflow.streaming.sources import stream_table
-from candleflow.streaming.state import BATCH, append_state, latest_result, range_bucket, read_state, write_result
+from candleflow.streaming.state import BATCH, append_state, current_buckets, range_bucket, read_state, write_buckets
 
 _POLL_IDS_DDL = "poll_id BIGINT, _bucket BIGINT"
 _LATEST_DDL = (
     "symbol STRING, size INT, id INT, polled_at TIMESTAMP, active_id INT, at STRING, from STRING, "
     "to STRING, open FLOAT, close FLOAT, min FLOAT, max FLOAT, ask FLOAT, bid FLOAT, volume FLOAT, "
-    "phase STRING, n_versions BIGINT, _rank_at BIGINT, _poll_id BIGINT, _pos INT"
+    "phase STRING, n_versions BIGINT, _rank_at BIGINT, _poll_id BIGINT, _pos INT, _bucket BIGINT"
 )
 LATEST_COLUMNS = [
     "symbol", "size", "id", "polled_at", "active_id", "at", "from", "to", "open", "close",
@@ -47,19 +47,34 @@ def _remember_polls(polls: DataFrame, state_dir: str, batch_id: int) -> None:
     append_state(ids, f"{state_dir}/poll_ids", batch_id, ["_bucket"])
 
 
+_BUCKET_KEYS = ["size", "_bucket"]
+
+
+def _with_bucket(df: DataFrame) -> DataFrame:
+    return df.withColumn("_bucket", range_bucket("id", 1 << 16))
+
+
 def latest_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Fold one micro-batch of polls into the table of newest candle versions."""
+    """Upsert one micro-batch of polls into the table of newest candle versions.
+
+    The table is kept in buckets of (size, id range). Only the buckets the
+    batch touches are read back and rewritten, so a batch costs what it
+    changes, not the size of the table.
+    """
     spark = batch.sparkSession
     polls = _new_polls(batch, state_dir, batch_id).persist()
     try:
-        incoming = poll_ops.latest_versions(polls, with_ties=True)
-        previous = latest_result(spark, f"{state_dir}/result", _LATEST_DDL, before=batch_id)
+        incoming = _with_bucket(poll_ops.latest_versions(polls, with_ties=True))
+        touched = incoming.select(*_BUCKET_KEYS).distinct()
+        previous = current_buckets(
+            spark, f"{state_dir}/result", _LATEST_DDL, _BUCKET_KEYS, before=batch_id, only=touched
+        )
         both = incoming if previous is None else previous.unionByName(incoming)
         value_cols = [c for c in LATEST_COLUMNS if c not in ("symbol", "size", "id", "n_versions")]
         newest = F.max(
             F.struct("_rank_at", F.col("polled_at").alias("_polled_at"), "_poll_id", "_pos", *value_cols)
         )
-        merged = both.groupBy("symbol", "size", "id").agg(
+        merged = both.groupBy("symbol", "size", "id", "_bucket").agg(
             newest.alias("v"), F.sum("n_versions").cast("bigint").alias("n_versions")
         )
         result = merged.select(
@@ -69,8 +84,9 @@ def latest_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
             F.col("v._rank_at").alias("_rank_at"),
             F.col("v._poll_id").alias("_poll_id"),
             F.col("v._pos").alias("_pos"),
-        ).select(*[f.split()[0] for f in _LATEST_DDL.split(", ")])
-        write_result(result, f"{state_dir}/result", batch_id)
+            "_bucket",
+        )
+        write_buckets(result, touched, f"{state_dir}/result", batch_id, _BUCKET_KEYS)
         _remember_polls(polls, state_dir, batch_id)
     finally:
         polls.unpersist()
@@ -93,7 +109,7 @@ def stream_latest_candle(
         .start()
     )
     query.awaitTermination()
-    result = latest_result(spark, f"{out}/state/result", _LATEST_DDL)
+    result = current_buckets(spark, f"{out}/state/result", _LATEST_DDL, _BUCKET_KEYS)
     if result is None:
         return spark.createDataFrame([], _LATEST_DDL).select(*LATEST_COLUMNS)
     return result.select(*LATEST_COLUMNS)
