@@ -21,7 +21,16 @@ from candleflow.session import run_folder, use_utc
 from candleflow.sources import tables
 from candleflow.sources.transport import FileTransport, publish_candles
 from candleflow.streaming.sources import stream_table
-from candleflow.streaming.state import BATCH, append_state, current_buckets, range_bucket, read_state, write_buckets
+from candleflow.streaming.state import (
+    BATCH,
+    append_state,
+    current_buckets,
+    latest_result,
+    range_bucket,
+    read_state,
+    write_buckets,
+    write_result,
+)
 
 _POLL_IDS_DDL = "poll_id BIGINT, _bucket BIGINT"
 _LATEST_DDL = (
@@ -126,8 +135,24 @@ def _read_store(spark: SparkSession, path: str, schema, before: int) -> DataFram
     return df.where(F.col(BATCH) < F.lit(before))
 
 
-def detection_batch(batch: DataFrame, batch_id: int, state_dir: str, subscriptions: DataFrame) -> None:
-    """Store one micro-batch of polls and redo detection on the series-days it affects."""
+_PROGRESS_DDL = "max_polled_at TIMESTAMP, final_through DATE"
+
+
+def detection_batch(
+    batch: DataFrame,
+    batch_id: int,
+    state_dir: str,
+    subscriptions: DataFrame,
+    lateness_s: int | None = None,
+) -> None:
+    """Store one micro-batch of polls, redo detection on the series-days it affects,
+    and publish the days that became final.
+
+    A day is final once the newest ``polled_at`` seen, minus ``lateness_s``,
+    has passed its end: no poll that could still change it is expected.
+    Each batch publishes, to a folder of its own id, the days that became
+    final since the previous batch (none when ``lateness_s`` is None).
+    """
     spark = batch.sparkSession
     polls = poll_ops.subscribed_only(batch, subscriptions).select(*_STORE_COLUMNS)
     polls = _new_polls(polls, state_dir, batch_id).withColumn("day", F.to_date("polled_at")).persist()
@@ -150,15 +175,54 @@ def detection_batch(batch: DataFrame, batch_id: int, state_dir: str, subscriptio
         affected.write.mode("overwrite").parquet(f"{state_dir}/emitted_days/{BATCH}={batch_id}")
         polls.write.mode("overwrite").parquet(f"{state_dir}/store/{BATCH}={batch_id}")
         _remember_polls(polls, state_dir, batch_id)
+        if lateness_s is not None:
+            _publish_final_days(spark, polls, batch_id, state_dir, lateness_s)
     finally:
         polls.unpersist()
 
 
-def current_emissions(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Emitted candles as of the last batch: per series-day, the newest recomputation."""
+def _publish_final_days(spark: SparkSession, polls: DataFrame, batch_id: int, state_dir: str, lateness_s: int) -> None:
+    """Publish the emissions of days that became final with this batch.
+
+    Progress is one row (newest polled_at, last final day) per batch; only
+    its dates come to the driver, to bound the days to publish.
+    """
+    previous = latest_result(spark, f"{state_dir}/progress", _PROGRESS_DDL, before=batch_id)
+    newest = polls.select(F.col("polled_at").alias("m"))
+    if previous is not None:
+        newest = newest.unionByName(previous.select(F.col("max_polled_at").alias("m")))
+    progress = newest.agg(F.max("m").alias("max_polled_at")).select(
+        "max_polled_at",
+        F.date_sub(F.to_date(F.col("max_polled_at") - F.make_interval(secs=F.lit(lateness_s))), 1).alias(
+            "final_through"
+        ),
+    )
+    upper = progress.collect()[0]["final_through"]
+    lower = previous.collect()[0]["final_through"] if previous is not None else None
+    if upper is not None and (lower is None or upper > lower):
+        publish_days(spark, state_dir, f"{state_dir}/published/{BATCH}={batch_id}", lower, upper, batch_id + 1)
+    write_result(progress, f"{state_dir}/progress", batch_id)
+
+
+def publish_days(spark: SparkSession, state_dir: str, folder: str, after, through, before: int | None = None) -> None:
+    """Publish current emissions of poll days in (after, through] to ``folder``."""
+    day = F.to_date("polled_at")
+    rows = current_emissions(spark, state_dir, before)
+    if after is not None:
+        rows = rows.where(day > F.lit(after))
+    if through is not None:
+        rows = rows.where(day <= F.lit(through))
+    publish_candles(rows, FileTransport(folder), mode="overwrite")
+
+
+def current_emissions(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
+    """Emitted candles as of the last batch (before ``before``): per series-day, the newest recomputation."""
     days = spark.read.parquet(f"{state_dir}/emitted_days")
-    newest = days.groupBy("symbol", "size", "day").agg(F.max(BATCH).alias(BATCH))
     rows = spark.read.parquet(f"{state_dir}/emitted_rows")
+    if before is not None:
+        days = days.where(F.col(BATCH) < F.lit(before))
+        rows = rows.where(F.col(BATCH) < F.lit(before))
+    newest = days.groupBy("symbol", "size", "day").agg(F.max(BATCH).alias(BATCH))
     return rows.join(newest, ["symbol", "size", "day", BATCH], "left_semi").select(*poll_ops.NEW_CANDLE_COLUMNS)
 
 
@@ -167,31 +231,37 @@ def stream_new_candles(
     data_dir: str,
     out_dir: str | None = None,
     source: DataFrame | None = None,
+    lateness_s: int = 6 * 3600,
 ) -> DataFrame:
-    """Detect new candles from streaming polls; after draining, publish them.
+    """Detect new candles from streaming polls and publish them to their raw topics.
 
-    Returns the emitted candles, which equal the batch detection over the
-    same polls whatever the batching or restarts.
+    Each batch publishes the days no late poll can change any more
+    (``lateness_s`` behind the newest poll); once the stream has drained the
+    remaining days are published too. Returns the emitted candles, which
+    equal the batch detection over the same polls whatever the batching or
+    restarts.
     """
     use_utc(spark)
     out = out_dir or run_folder(spark, "detect_stream")
+    state = f"{out}/state"
     subs = tables.subscriptions(spark, data_dir)
     polls = source if source is not None else stream_table(spark, data_dir, tables.POLL_SNAPSHOTS)
     query = (
-        polls.writeStream.foreachBatch(lambda df, bid: detection_batch(df, bid, f"{out}/state", subs))
+        polls.writeStream.foreachBatch(lambda df, bid: detection_batch(df, bid, state, subs, lateness_s))
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
     try:
-        emitted = current_emissions(spark, f"{out}/state")
+        emitted = current_emissions(spark, state)
     except AnalysisException:
-        emitted = poll_ops.detect_new_candles(tables.poll_snapshots(spark, data_dir).limit(0), subs)
+        return poll_ops.detect_new_candles(tables.poll_snapshots(spark, data_dir).limit(0), subs)
+    progress = latest_result(spark, f"{state}/progress", _PROGRESS_DDL)
+    last_final = progress.collect()[0]["final_through"] if progress is not None else None
+    publish_days(spark, state, f"{state}/published/{BATCH}=drained", last_final, None)
     emitted.write.mode("overwrite").parquet(f"{out}/emitted_final")
-    final = spark.read.schema(emitted.schema).parquet(f"{out}/emitted_final")
-    publish_candles(final, FileTransport(f"{out}/topics"))
-    return final
+    return spark.read.schema(emitted.schema).parquet(f"{out}/emitted_final")
 
 
 def stream_dedup_candles(

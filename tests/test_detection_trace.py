@@ -11,6 +11,7 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from candleflow.operators import polls as poll_ops
 from candleflow.streaming import polls as stream_polls
@@ -102,3 +103,25 @@ def test_late_poll_changes_only_its_own_days(spark, tmp_path):
         spark, data_dir, out_dir=str(tmp_path / "out"), source=stream_folder(spark, landing, polls.schema, max_files=1)
     )
     assert _by_poll(out.collect()) == EMITTED
+
+
+def test_streamed_detection_publishes_each_candle_once(spark, tmp_path):
+    """Days are published as they become final and the rest after draining: once each."""
+    polls = _polls(spark, ("BTCUSD",)).orderBy("poll_id")
+    landing = str(tmp_path / "landing")
+    for r in polls.collect():
+        spark.createDataFrame([r], POLL_DDL).coalesce(1).write.mode("append").parquet(landing)
+    data_dir = tempfile.mkdtemp()
+    _subs(spark).write.parquet(f"{data_dir}/subscriptions.parquet")
+    polls.limit(0).write.parquet(f"{data_dir}/poll_snapshots.parquet")
+    out = str(tmp_path / "out")
+    stream_polls.stream_new_candles(
+        spark, data_dir, out_dir=out, source=stream_folder(spark, landing, polls.schema, max_files=1), lateness_s=3600
+    )
+    published = spark.read.parquet(f"{out}/state/published").select(
+        F.get_json_object(F.col("value").cast("string"), "$.id").cast("int").alias("id")
+    )
+    ids = sorted(r["id"] for r in published.collect())
+    assert ids == sorted(i for v in EMITTED.values() for i in v)
+    batches = spark.read.parquet(f"{out}/state/published").select("batch_id").distinct().count()
+    assert batches >= 2
