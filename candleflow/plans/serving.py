@@ -10,6 +10,7 @@ from candleflow.functions.schemas import SERVING_FIELDS
 from candleflow.operators import serving
 from candleflow.session import run_folder, use_utc
 from candleflow.sources import tables, topics
+from candleflow.streaming.state import current_buckets, range_bucket, write_buckets
 
 SERVING_GROUP = "serving-indexer"
 DEFAULT_CATALOG_TABLE = "serving_candles"
@@ -58,14 +59,23 @@ def serving_partition_scan(
     return serving.partition_scan(serving.read_serving_table(spark, path, None), timeframe, day_from, day_to)
 
 
+_CURRENT_DDL = (
+    "symbol STRING, timeframe INT, period INT, day DATE, executed_at TIMESTAMP, candle_from TIMESTAMP, "
+    "candle_to TIMESTAMP, open FLOAT, close FLOAT, min FLOAT, max FLOAT, ask FLOAT, bid FLOAT, volume FLOAT, "
+    "n_versions BIGINT, _partition INT, _offset BIGINT, _bucket BIGINT"
+)
+_BUCKETS = ["timeframe", "_bucket"]
+
+
 class CurrentCandles:
     """A table holding one current row per (symbol, timeframe, period).
 
-    Each merge writes a new version folder, then appends ``(version,
-    batch_id)`` to a small commit log; the log is the commit point. A batch
-    id already in the log is skipped, so re-running a merge changes nothing,
-    and a merge that dies before its log entry leaves the last version in
-    place.
+    Rows are kept in buckets of (timeframe, period range). A merge reads and
+    rewrites only the buckets its batch touches, as version ``n`` of those
+    buckets, then appends ``(version, batch_id)`` to a small commit log; the
+    log is the commit point. A batch id already in the log is skipped, so
+    re-running a merge changes nothing, and a merge that dies before its log
+    entry is ignored by readers.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -79,25 +89,28 @@ class CurrentCandles:
             return []
         return [(r["version"], r["batch_id"]) for r in rows]
 
-    def _version(self, log: list[tuple[int, str]]) -> int:
-        return max((v for v, _ in log), default=0)
+    def _read(self, committed: int, only: DataFrame | None = None) -> DataFrame | None:
+        if committed == 0:
+            return None
+        return current_buckets(self.spark, f"{self.path}/data", _CURRENT_DDL, _BUCKETS, before=committed + 1, only=only)
 
     def current(self) -> DataFrame | None:
-        version = self._version(self._log())
-        if version == 0:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v{version}")
+        return self._read(max((v for v, _ in self._log()), default=0))
 
     def merge(self, batch_id: str, rows: DataFrame) -> None:
         log = self._log()
         if any(b == batch_id for _, b in log):
             return
-        version = self._version(log)
-        current = self.spark.read.parquet(f"{self.path}/v{version}") if version else None
-        merged = serving.merge_versions(current, serving.batch_versions(rows))
-        nxt = version + 1
-        merged.write.mode("overwrite").partitionBy("timeframe").parquet(f"{self.path}/v{nxt}")
-        commit = self.spark.createDataFrame([(nxt, batch_id)], "version INT, batch_id STRING")
+        committed = max((v for v, _ in log), default=0)
+        incoming = serving.batch_versions(rows).withColumn("_bucket", range_bucket("period", 1 << 16))
+        touched = incoming.select(*_BUCKETS).distinct()
+        previous = self._read(committed, touched)
+        if previous is not None:
+            previous = previous.drop("_bucket")
+        merged = serving.merge_versions(previous, incoming.drop("_bucket"))
+        merged = merged.withColumn("_bucket", range_bucket("period", 1 << 16))
+        write_buckets(merged, touched, f"{self.path}/data", committed + 1, _BUCKETS)
+        commit = self.spark.createDataFrame([(committed + 1, batch_id)], "version INT, batch_id STRING")
         commit.write.mode("append").parquet(f"{self.path}/_commits")
 
     def table(self) -> DataFrame:
