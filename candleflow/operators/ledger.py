@@ -80,7 +80,9 @@ def unseen_ids(polls: DataFrame, ledger: DataFrame, day: str | Column) -> DataFr
     """Candle ids of the polls of ``day`` missing from the ledger of that day and the day before.
 
     One row per candle element with a non-null id (repeats within a poll
-    survive; re-landed polls count once).
+    survive; re-landed polls count once). Repeats are folded into a count
+    per (poll, id) before the anti-join, which combines map-side, and
+    restored after it, so the join never carries them.
     """
     d = _as_day(day)
     day_polls = polls.where(F.to_date("polled_at") == d).select("poll_id", "symbol", "size", "candles").dropDuplicates(
@@ -89,8 +91,11 @@ def unseen_ids(polls: DataFrame, ledger: DataFrame, day: str | Column) -> DataFr
     elems = day_polls.select("poll_id", "symbol", "size", F.explode("candles").alias("c")).select(
         "poll_id", "symbol", "size", F.col("c")["id"].alias("id")
     ).where(F.col("id").isNotNull())
+    counted = elems.groupBy("poll_id", "symbol", "size", "id").agg(F.count(F.lit(1)).alias("n"))
     known = ledger.where((F.col("day") == d) | (F.col("day") == F.date_sub(d, 1))).select("symbol", "size", "id").distinct()
-    return elems.join(known, ["symbol", "size", "id"], "left_anti").select("poll_id", "symbol", "size", "id")
+    missing = counted.join(known, ["symbol", "size", "id"], "left_anti")
+    repeated = missing.select("poll_id", "symbol", "size", "id", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))))
+    return repeated.select("poll_id", "symbol", "size", "id")
 
 
 def ledger_additions(unseen: DataFrame, day: str | Column) -> DataFrame:
