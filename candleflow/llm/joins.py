@@ -1,0 +1,15 @@
+"""Joins with tables that are usually, but not surely, small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def small_side(frame: DataFrame, most_rows: int = 200_000) -> DataFrame:
+    """Checkpoint a narrow table and mark it for a broadcast if it has few rows.
+
+    Beyond ``most_rows`` it comes back unmarked, and a join shuffles both sides.
+    """
+    frame = frame.checkpoint()
+    return F.broadcast(frame) if frame.count() <= most_rows else frame
