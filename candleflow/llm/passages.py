@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from candleflow.llm.text import SpanHashes, blocks, span_hashes, words
+from candleflow.llm.text import SpanHashes, blocks, mix, span_hashes, words
 from candleflow.sources.tables import read_table
 
 #: Suffixes of earlier documents that each suffix is compared with, besides the first one of its run.
@@ -72,6 +72,7 @@ def _compare(min_words: int, seed_words: int):
     their neighbours may lie in the next one.
     """
     reach = min_words - seed_words
+    factors = mix(np.arange(1, reach + 1, dtype=np.uint64))
 
     def read(batch: pa.RecordBatch) -> list[np.ndarray]:
         around = batch.column("around")
@@ -103,7 +104,12 @@ def _compare(min_words: int, seed_words: int):
             most = np.zeros((2, n), np.int64)
             match = np.full(n, np.iinfo(np.int64).max)
             mine = np.arange(old, n)
-            for other in [first[old:], *(own[old:] - back for back in range(1, NEIGHBOURS + 1))]:
+            others = [first[old:], *(own[old:] - back for back in range(1, NEIGHBOURS + 1))]
+            for side in (around[:, :reach], around[:, reach:]):  # the first that has all words on one side in common
+                alike = mix(key.view(np.uint64)) + (side.astype(np.uint64) * factors).sum(1, dtype=np.uint64)
+                _, at_first, which = np.unique(alike, return_index=True, return_inverse=True)
+                others.append(at_first[which][old:])
+            for other in others:
                 near = (other >= first[old:]) & (other < own[old:])
                 i, j = mine[near], other[near]
                 left = _common(around[i, :reach], around[j, :reach])
@@ -140,8 +146,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, seed_words: int = 20
     passages of ``min_words`` words keep one at the same place. They are
     sorted by the hash of their first ``seed_words`` words and dealt out by
     range, so a passage that millions of documents share spreads over tasks.
-    Each is compared with its neighbours and extended left and right;
-    overlapping matches of a document merge. Null and short texts hold no
+    Each is compared with its neighbours (the first of its run, the last ones
+    of earlier documents, and the first that agree with it on all words to one
+    side) and extended left and right; overlapping matches of a document merge. Null and short texts hold no
     passage; documents without an id are left out, and a document is never
     compared with rows of its own id.
     """
