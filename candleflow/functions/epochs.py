@@ -16,8 +16,12 @@ def digits_to_long(text: Column) -> Column:
 
 
 def epoch_text_to_long(text: Column) -> Column:
-    """Epoch seconds given as text (quoted or not in the JSON) as BIGINT."""
-    return text.try_cast("bigint")
+    """Epoch seconds given as text (quoted or not in the JSON) as BIGINT.
+
+    Seconds outside the years 1 to 9999 are null: no timestamp can hold them.
+    """
+    seconds = text.try_cast("bigint")
+    return F.when(seconds.between(-62135596800, 253402300799), seconds)
 
 
 def nanos_to_micros(nanos: Column) -> Column:

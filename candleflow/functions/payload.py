@@ -12,11 +12,12 @@ from candleflow.functions.epochs import (
 from candleflow.functions.schemas import PROCESSED_FROM_RAW, RAW_CANDLE_DDL
 
 CORRUPT = "_corrupt"
+FLOAT_FIELDS = ("open", "close", "min", "max", "ask", "bid", "volume")
 _PARSE_SCHEMA = f"{RAW_CANDLE_DDL}, {CORRUPT} STRING"
 # Every JSON value fits a STRING field, so this probe only fails on text that
 # is not a JSON object.
 _OBJECT_PROBE_SCHEMA = f"_probe STRING, {CORRUPT} STRING"
-_CORRUPT_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_CORRUPT_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false"}
 
 
 def decode_payload(value: Column) -> Column:
@@ -48,7 +49,17 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     probe = F.from_json(text, _OBJECT_PROBE_SCHEMA, _CORRUPT_OPTIONS)
     return F.when(parsed.isNull(), F.lit(False)).when(
         parsed[CORRUPT].isNull(), F.lit(True)
-    ).otherwise(probe.isNotNull() & probe[CORRUPT].isNull())
+    ).otherwise(probe.isNotNull() & probe[CORRUPT].isNull()) & ~_has_more_text(text)
+
+
+def _has_more_text(text: Column) -> Column:
+    """Whether something follows the first JSON value, which the parser itself doesn't look at.
+
+    Only texts with something after a closing brace are parsed again, as one
+    field of an object whose next field must still be found.
+    """
+    wrapped = F.from_json(F.concat(F.lit('{"all":'), text, F.lit(',"end":1}')), "all STRING, end INT")
+    return F.when(text.rlike(r"\}\s*\S"), F.coalesce(wrapped["end"] != 1, F.lit(True))).otherwise(F.lit(False))
 
 
 def payload_state(text: Column, parsed: Column) -> Column:
@@ -61,8 +72,9 @@ def payload_state(text: Column, parsed: Column) -> Column:
 
 
 def raw_field(parsed: Column, is_object: Column, name: str) -> Column:
-    """A raw field, nulled when the text was not a JSON object."""
-    return F.when(is_object, parsed[name])
+    """A raw field, nulled when the text was not a JSON object or a price is too large for its type."""
+    value = parsed[name]
+    return F.when(is_object & (F.abs(value) < float("inf")) if name in FLOAT_FIELDS else is_object, value)
 
 
 def processed_columns(parsed: Column, is_object: Column) -> list[Column]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # logs/{symbol}_{size}_{yyyy-mm-dd}.txt; the symbol is everything before the
 # last two '_' fields.
 _FILE_NAME = r"^logs/(.+)_([0-9]+)_([0-9]{4}-[0-9]{2}-[0-9]{2})\.txt$"
-_ID_LIST = r"^\[ *-?[0-9]+( *, *-?[0-9]+)* *\]$"
+_ID = r"^ *-?[0-9]+ *$"
 _EMPTY_LIST = r"^\[ *\]$"
 
 LEDGER_COLUMNS = ["symbol", "size", "day", "id"]
@@ -24,6 +24,12 @@ def _trimmed(body: Column) -> Column:
     return F.regexp_replace(body, r"^\s+|\s+$", "")
 
 
+def _is_id_list(body: Column) -> Column:
+    """Whether text is '[' ids ']'. Ids are tested one by one, so a day's list may be as long as it likes."""
+    inner = F.substring(body, F.lit(2), F.length(body) - 2)
+    return body.startswith("[") & body.endswith("]") & F.forall(F.split(inner, ","), lambda token: token.rlike(_ID))
+
+
 def classify_legacy_logs(logs: DataFrame) -> DataFrame:
     """Per file: parsed series and day, the trimmed body and a reason if unreadable."""
     name = F.col("file_name")
@@ -42,7 +48,7 @@ def classify_legacy_logs(logs: DataFrame) -> DataFrame:
         F.when(F.col("symbol").isNull() | F.col("size").isNull() | F.col("day").isNull(), F.lit("bad_file_name"))
         .when(F.col("body").isNull(), F.lit("no_body"))
         .when(F.col("body") == "None", F.lit("none"))
-        .when(F.col("body").rlike(_EMPTY_LIST) | F.col("body").rlike(_ID_LIST), F.lit(None))
+        .when(F.col("body").rlike(_EMPTY_LIST) | _is_id_list(F.col("body")), F.lit(None))
         .when(F.col("body").startswith("[") & ~F.col("body").endswith("]"), F.lit("truncated_list"))
         .otherwise(F.lit("not_an_id_list"))
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candleflow.functions.epochs import epoch_seconds_to_timestamp
 from candleflow.functions.ordering import long_then_int, time_then_long
 from candleflow.operators.polls import subscribed_series
 
@@ -235,7 +236,7 @@ def vendor_vs_tick_candles(latest: DataFrame, built: DataFrame) -> DataFrame:
     """Vendor one-minute candles beside candles built from trades."""
     vendor = latest.where(F.col("size") == MINUTE).select(
         clean_symbol(F.col("symbol")).alias("symbol"),
-        F.timestamp_seconds(F.col("from").try_cast("bigint")).alias("candle_from"),
+        epoch_seconds_to_timestamp(F.col("from")).alias("candle_from"),
         F.col("open").cast("double").alias("vendor_open"),
         F.col("close").cast("double").alias("vendor_close"),
         F.col("volume").cast("double").alias("vendor_volume"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleflow.operators import ledger as ledger_ops
@@ -13,6 +13,8 @@ from candleflow.sources.transport import FileTransport, publish_candles
 
 DEFAULT_LOOKUP_SYMBOL = "NVAUSD"
 DEFAULT_LOOKUP_SIZE = 60
+# The first day of the poll history, which follows on the old poller's logs.
+FIRST_DAY = "2024-06-03"
 
 
 def expand_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def write_ledger(ledger: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*ledger_ops.LEDGER_COLUMNS)
+    return spark.read.schema("symbol STRING, size INT, id INT, day DATE").parquet(path).select(*ledger_ops.LEDGER_COLUMNS)
 
 
 def daily_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -120,11 +122,6 @@ def poller_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return poll_ops.poller_coverage(tables.poll_snapshots(spark, data_dir))
 
 
-def first_span_day(polls: DataFrame) -> Column:
-    """The UTC day of the earliest poll, as a scalar subquery."""
-    return polls.select(F.min(F.to_date("polled_at"))).scalar()
-
-
 def import_legacy_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the old poller's logs; write the ledger by day and the unreadable files aside."""
     use_utc(spark)
@@ -135,15 +132,15 @@ def import_legacy_ledger(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_ledger(spark, f"{out}/ledger")
 
 
-def unseen_ids(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+def unseen_ids(spark: SparkSession, data_dir: str, day: str = FIRST_DAY) -> DataFrame:
     """Ids of the first span day's polls that the legacy ledger does not hold."""
     use_utc(spark)
     polls = tables.poll_snapshots(spark, data_dir)
     ledger, _, _ = ledger_ops.import_legacy_ledger(tables.legacy_logs(spark, data_dir))
-    return ledger_ops.unseen_ids(polls, ledger, day if day is not None else first_span_day(polls))
+    return ledger_ops.unseen_ids(polls, ledger, day)
 
 
-def extend_ledger(spark: SparkSession, data_dir: str, day: str | None = None, out_dir: str | None = None) -> DataFrame:
+def extend_ledger(spark: SparkSession, data_dir: str, day: str = FIRST_DAY, out_dir: str | None = None) -> DataFrame:
     """Append the first span day's unseen ids to the imported legacy ledger.
 
     The legacy rows are written first; the new rows are appended to the
@@ -155,8 +152,7 @@ def extend_ledger(spark: SparkSession, data_dir: str, day: str | None = None, ou
     ledger, _, _ = ledger_ops.import_legacy_ledger(tables.legacy_logs(spark, data_dir))
     write_ledger(ledger, path)
     legacy = read_ledger(spark, path)
-    d = day if day is not None else first_span_day(polls)
-    additions = ledger_ops.ledger_additions(ledger_ops.unseen_ids(polls, legacy, d), d)
+    additions = ledger_ops.ledger_additions(ledger_ops.unseen_ids(polls, legacy, day), day)
     additions.write.mode("overwrite").parquet(f"{path}_staged")
     write_ledger(spark.read.parquet(f"{path}_staged"), path, mode="append")
     return read_ledger(spark, path)

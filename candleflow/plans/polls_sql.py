@@ -218,7 +218,7 @@ WITH {_LEGACY}
 SELECT symbol, size, day, id FROM ledger
 """
 
-_FIRST_DAY = "(SELECT min(CAST(polled_at AT TIME ZONE 'UTC' AS DATE)) FROM poll_snapshots)"
+_FIRST_DAY = "DATE '2024-06-03'"
 
 UNSEEN_IDS_SQL = f"""
 WITH {_LEGACY}, {_UNIQUE_POLLS},

@@ -28,6 +28,11 @@ GOLDEN = [
     ('{"id":7,"open":"1.5"}', '{"period":7}'),
     ('{"open":0.00001}', '{"open":1.0E-5}'),
     ('{"id":7,"at":"1704067207179575999"}', '{"executed_at":"2024-01-01T00:00:07.179Z","period":7}'),
+    ('{"id":7,"open":"NaN","close":1e39,"min":2.5}', '{"period":7,"min":2.5}'),
+    ('{"id":7,"from":99999999999999}', '{"period":7}'),
+    ('{"id":7} xx', "{}"),
+    ('{"id":7} {"id":8}', "{}"),
+    ('{"id":7,"more":{"a":{}}} ', '{"period":7}'),
     ("", "{}"),
     (None, "{}"),
 ]
