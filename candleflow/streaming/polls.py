@@ -2,11 +2,11 @@
 
 ``stream_latest_candle`` and ``stream_new_candles`` process each micro-batch
 with ``foreachBatch`` against state tables (see ``state``). Detection is
-exact whatever the batching and landing order: polls are kept in a store
-partitioned by day, and every batch recomputes only the series-days its polls
-can change. A candle's fate depends on its own day and the day before, so a
-poll of day D can change days D and D+1 and nothing else; older days are
-never read again.
+exact whatever the batching and landing order: all polls are kept in a store,
+and every batch recomputes the series-days its polls can change. A candle's
+fate depends on its own day and the day before, so a poll of day D can change
+days D and D+1 and nothing else. Finding those polls reads the whole store,
+which is never emptied, so the cost of a batch grows with the history.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from candleflow.sources import tables
 from candleflow.sources.transport import FileTransport, publish_candles
 from candleflow.streaming.sources import stream_table
 from candleflow.streaming.state import (
+    only_touched,
     BATCH,
     append_state,
     current_buckets,
@@ -48,6 +49,7 @@ def _new_polls(batch: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
     spark = batch.sparkSession
     seen = read_state(spark, f"{state_dir}/poll_ids", _POLL_IDS_DDL, batch_id)
     fresh = batch.dropDuplicates(["poll_id"]).withColumn("_bucket", range_bucket("poll_id"))
+    seen = only_touched(seen, fresh, "_bucket")
     return fresh.join(seen, ["poll_id", "_bucket"], "left_anti").drop("_bucket")
 
 

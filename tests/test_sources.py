@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import json
 
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+
+from candleflow.functions.schemas import ENVELOPE_DDL
 from candleflow.operators.polls import flatten_snapshots, subscribed_series
 from candleflow.sources.config import read_snapshot_json, read_subscription_file
-from candleflow.sources.transport import FileTransport, KafkaTransport
+from candleflow.sources.transport import RAW_MESSAGE_FIELDS, FileTransport, KafkaTransport, publish_candles
+from candleflow.streaming.normalize import start_console_preview
 
 
 def test_subscription_file_expands_to_series(spark, tmp_path):
@@ -55,6 +61,22 @@ def test_kafka_options():
     assert kafka.sink_options("t")["topic"] == "t"
 
 
+def test_candles_go_to_the_kafka_writer(spark):
+    # There is no Kafka package here, so reaching its writer shows as a missing data source.
+    row = spark.range(1).select("id", *[F.lit(None).cast("string").alias(c) for c in ["topic", *RAW_MESSAGE_FIELDS] if c != "id"])
+    with pytest.raises(AnalysisException, match="kafka"):
+        publish_candles(row, KafkaTransport("broker:9092"))
+
+
+def test_console_stream_prints_messages(spark, tmp_path):
+    rows = spark.createDataFrame([(None, b'{"id":1}', "ingestion_src_api_iq_BTCUSD_60_json", 0, 1, None, 0)], ENVELOPE_DDL)
+    FileTransport(str(tmp_path / "topics")).write_batch(rows)
+    query = start_console_preview(FileTransport(str(tmp_path / "topics")).read_stream(spark))
+    query.processAllAvailable()
+    query.stop()
+    assert query.exception() is None and sum(p["numInputRows"] for p in query.recentProgress) == 1
+
+
 def test_file_transport_routes_rows_to_their_topic(spark, tmp_path):
     transport = FileTransport(str(tmp_path / "topics"))
     rows = spark.createDataFrame(

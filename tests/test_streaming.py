@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import os
 import tempfile
 
@@ -14,6 +15,7 @@ from candleflow.streaming import normalize as stream_normalize
 from candleflow.streaming import polls as stream_polls
 from candleflow.streaming import serving as stream_serving
 from candleflow.streaming.sources import stream_folder
+from candleflow.streaming.state import only_touched
 from tests.frames import assert_same, spark_rows
 
 
@@ -75,3 +77,12 @@ def test_normalize_stream_has_no_shuffle(spark, data_dir):
     plan = normalize_messages(tables.feed_messages(spark, data_dir))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_state_is_read_by_partition(spark, tmp_path):
+    spark.range(100).selectExpr("id", "id % 10 AS bucket").write.partitionBy("bucket").parquet(f"{tmp_path}/state")
+    state = spark.read.parquet(f"{tmp_path}/state")
+    touched = only_touched(state, spark.createDataFrame([(3,), (4,), (None,)], "bucket INT"), "bucket")
+    assert touched.count() == 20
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ IN \(3,4\)", plan)
