@@ -68,7 +68,8 @@ def cross_entropy_difference(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     wanted = wanted.select(F.col("doc_id").cast("long")).distinct().withColumn("wanted", F.lit(1.0))
-    marked = docs.join(wanted, "doc_id", "left").select("text", F.coalesce("wanted", F.lit(0.0)).alias("wanted"))
+    # The list grows with the corpus, so it is joined in the way that holds at every size.
+    marked = docs.join(wanted.hint("merge"), "doc_id", "left").select("text", F.coalesce("wanted", F.lit(0.0)).alias("wanted"))
     counts = marked.mapInArrow(_count, "gram long, target long, background long").groupBy("gram").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
     table = counts.toPandas()
     grams = table["gram"].to_numpy(np.int64)
