@@ -27,6 +27,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     split = docs.select(
+        F.monotonically_increasing_id().alias("row"),
         F.col("doc_id"),
         F.col("source").cast("string").alias("host"),
         text.alias("text"),
@@ -51,7 +52,9 @@ def text_measures(docs: DataFrame) -> DataFrame:
     repeated = found.withColumn("repeats", F.array_sort(F.transform("found", lambda x: x["i"])))
     steps = F.transform("repeats", lambda x, i: F.least(F.lit(3), F.coalesce(F.get("repeats", i + 1) - x, F.lit(3))))
     return repeated.select(
+        "row",
         "doc_id",
+        F.xxhash64("text").alias("text_hash"),
         "host",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.translate("text", SPACES, "")).cast("long").alias("word_chars"),
@@ -85,8 +88,8 @@ def quality_verdicts(docs: DataFrame, min_words: int = 50, most_documents: int =
     Returns ``doc_id``, the counts ``n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words``, ``base_failed`` (under ``min_words`` words,
     or over half of them in repeated 3-word windows), ``kept``,
-    ``n_shared_words`` (words in lines above the limits) and ``shared_lines``
-    (their hashes). A document is depleted, and not kept, if without those
+    ``n_shared_words`` (words in lines above the limits), ``shared_lines``
+    (their hashes) and ``text_hash``. A document is depleted, and not kept, if without those
     lines it has under ``min_words`` words or under half of what it had. Null
     texts count as empty; rows without a source form one host. The order of
     lines and of documents has no influence, and repeated rows get the same
@@ -95,19 +98,19 @@ def quality_verdicts(docs: DataFrame, min_words: int = 50, most_documents: int =
     measures = text_measures(docs).checkpoint()
     frequent = frequent_lines(measures, most_documents, most_share)
     frequent = frequent.select(F.coalesce("host", F.lit("")).alias("host"), F.col("host").isNull().alias("no_host"), "line")
-    rows = measures.select("doc_id", F.coalesce("host", F.lit("")).alias("host"), F.col("host").isNull().alias("no_host"), F.explode("lines").alias("x"))
-    rows = rows.select("doc_id", "host", "no_host", "x.line", "x.words")
-    hits = rows.join(frequent, ["host", "no_host", "line"]).groupBy("doc_id").agg(F.sum("words").alias("n_shared_words"), F.collect_set("line").alias("shared_lines"))
+    rows = measures.select("row", F.coalesce("host", F.lit("")).alias("host"), F.col("host").isNull().alias("no_host"), F.explode("lines").alias("x"))
+    rows = rows.select("row", "host", "no_host", "x.line", "x.words")
+    hits = rows.join(frequent, ["host", "no_host", "line"]).groupBy("row").agg(F.sum("words").alias("n_shared_words"), F.collect_set("line").alias("shared_lines"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     left = F.col("n_words") - F.col("n_shared_words")
     depleted = (F.col("n_shared_words") > 0) & ((left < min_words) | (2 * left < F.col("n_words")))
     return (
         measures.drop("lines", "mark", "host")
-        .join(hits, "doc_id", "left")
+        .join(hits, "row", "left")
         .withColumn("n_shared_words", F.coalesce("n_shared_words", F.lit(0)))
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-            failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), "n_shared_words", "shared_lines",
+            failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), "n_shared_words", "shared_lines", "text_hash",
         )
     )
 
@@ -116,9 +119,16 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     """Drop the documents that fail, and the lines above the limits from those that stay.
 
     Columns stay as they are; ``n_chars`` follows the text where lines went.
+    Rows that share an id are judged by their own texts, and so are rows
+    without one.
     """
-    verdicts = quality_verdicts(docs).where("kept").select(F.col("doc_id").alias("kept id"), F.col("shared_lines").alias("shared lines")).dropDuplicates(["kept id"])
-    joined = docs.select(F.struct("*").alias("doc")).join(verdicts, F.col("doc.doc_id") == F.col("kept id"))
+    verdicts = quality_verdicts(docs).where("kept").select(
+        F.col("doc_id").alias("kept id"), F.col("text_hash").alias("kept hash"), F.col("shared_lines").alias("shared lines")
+    )
+    joined = docs.select(F.struct("*").alias("doc")).join(
+        verdicts.dropDuplicates(["kept id", "kept hash"]),
+        F.col("doc.doc_id").eqNullSafe(F.col("kept id")) & (F.xxhash64(F.coalesce(F.col("doc.text").cast("string"), F.lit(""))) == F.col("kept hash")),
+    )
     lines = F.filter(F.split("doc.text", "\n"), lambda x: ~F.array_contains("shared lines", _line_key(x)))
     text = F.when(F.col("shared lines").isNull(), F.col("doc.text")).otherwise(F.array_join(lines, "\n"))
     cut = joined.select("doc", "shared lines", text.alias("cut text"))

@@ -73,6 +73,20 @@ def test_quality_counts_and_shared_lines(spark):
     assert line not in kept[1].text and kept[1].n_chars == len(kept[1].text) and kept[205].text == texts[205]
 
 
+def test_quality_of_repeated_rows_and_ids(spark):
+    line = "All rights reserved by nobody in particular."
+    texts = {i: prose(i, 80) + f"\n{line} {line} {line}\n" + prose(1000 + i, 20) for i in range(30)}
+    docs = frame(spark, texts)
+    once = {r.doc_id: r for r in quality.quality_verdicts(docs).collect()}
+    repeated = docs.union(docs.where("doc_id < 3")).union(docs.where("doc_id < 3"))
+    assert all(r == once[r.doc_id] for r in quality.quality_verdicts(repeated).collect())
+    # One id for a good and a short text, and a good text without an id.
+    mixed = docs.union(docs.where("doc_id = 5").withColumn("text", F.lit("too short")))
+    mixed = mixed.union(docs.where("doc_id = 6").withColumn("doc_id", F.lit(None).cast("long")))
+    kept = Counter(r.doc_id for r in quality.keep_good_documents(mixed).collect())
+    assert kept == Counter([*range(30), None])
+
+
 def test_pieces_score_best_and_decode_exactly(spark):
     vocabulary = pieces.Vocabulary(pieces.default_model())
     table = {vocabulary.data[vocabulary.offsets[i] :][: vocabulary.lengths[i]].tobytes(): s for i, s in zip(vocabulary.ids, vocabulary.scores)}
