@@ -10,7 +10,15 @@ from candleflow.functions.schemas import SERVING_FIELDS
 from candleflow.operators import serving
 from candleflow.session import run_folder, use_utc
 from candleflow.sources import tables, topics
-from candleflow.streaming.state import current_buckets, range_bucket, write_buckets
+from candleflow.streaming.state import (
+    BATCH,
+    current_buckets,
+    only_touched,
+    range_bucket,
+    read_state,
+    series_bucket,
+    write_buckets,
+)
 
 SERVING_GROUP = "serving-indexer"
 DEFAULT_CATALOG_TABLE = "serving_candles"
@@ -65,29 +73,34 @@ _CURRENT_DDL = (
     "n_versions BIGINT, _partition INT, _offset BIGINT, _bucket BIGINT"
 )
 _BUCKETS = ["timeframe", "_bucket"]
+_POSITION = ["topic", "partition", "offset"]
+_POSITIONS_DDL = "topic STRING, partition INT, offset BIGINT, _range BIGINT"
 
 
 class CurrentCandles:
     """A table holding one current row per (symbol, timeframe, period).
 
-    Rows are kept in buckets of (timeframe, period range). A merge reads and
-    rewrites only the buckets its batch touches, as version ``n`` of those
-    buckets, then appends ``(version, batch_id)`` to a small commit log; the
-    log is the commit point. A batch id already in the log is skipped, so
-    re-running a merge changes nothing, and a merge that dies before its log
-    entry is ignored by readers.
+    Rows are kept in buckets of (timeframe, symbols, period range). A merge
+    reads and rewrites only the buckets its batch touches, as version ``n`` of
+    those buckets, then appends ``(version, batch_id)`` to a small commit log;
+    the log is the commit point, and readers ignore a merge that died before
+    it. A batch id already in the log is skipped. So are messages that an
+    earlier merge took under whatever batch id: their positions are kept, and
+    a merge looks up those in its own offset ranges.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def _log(self) -> list[tuple[int, str]]:
+    def _committed(self, batch_id: str | None = None) -> tuple[int, bool]:
+        """The last version, and whether the batch is part of the table."""
         try:
-            rows = self.spark.read.parquet(f"{self.path}/_commits").collect()
+            log = self.spark.read.schema("version INT, batch_id STRING").parquet(f"{self.path}/_commits")
         except AnalysisException:
-            return []
-        return [(r["version"], r["batch_id"]) for r in rows]
+            return 0, False
+        last, known = log.agg(F.max("version"), F.max(F.col("batch_id").eqNullSafe(F.lit(batch_id)))).first()
+        return last or 0, bool(known)
 
     def _read(self, committed: int, only: DataFrame | None = None) -> DataFrame | None:
         if committed == 0:
@@ -95,22 +108,27 @@ class CurrentCandles:
         return current_buckets(self.spark, f"{self.path}/data", _CURRENT_DDL, _BUCKETS, before=committed + 1, only=only)
 
     def current(self) -> DataFrame | None:
-        return self._read(max((v for v, _ in self._log()), default=0))
+        return self._read(self._committed()[0])
 
     def merge(self, batch_id: str, rows: DataFrame) -> None:
-        log = self._log()
-        if any(b == batch_id for _, b in log):
+        committed, known = self._committed(batch_id)
+        if known:
             return
-        committed = max((v for v, _ in log), default=0)
-        incoming = serving.batch_versions(rows).withColumn("_bucket", range_bucket("period", 1 << 16))
+        version = committed + 1
+        rows = rows.withColumn("_range", range_bucket("offset"))
+        merged_before = only_touched(read_state(self.spark, f"{self.path}/positions", _POSITIONS_DDL, version), rows, "_range")
+        rows = rows.join(merged_before, [*_POSITION, "_range"], "left_anti")
+        incoming = serving.batch_versions(rows).withColumn("_bucket", series_bucket("symbol", "period"))
         touched = incoming.select(*_BUCKETS).distinct()
         previous = self._read(committed, touched)
         if previous is not None:
             previous = previous.drop("_bucket")
         merged = serving.merge_versions(previous, incoming.drop("_bucket"))
-        merged = merged.withColumn("_bucket", range_bucket("period", 1 << 16))
-        write_buckets(merged, touched, f"{self.path}/data", committed + 1, _BUCKETS)
-        commit = self.spark.createDataFrame([(committed + 1, batch_id)], "version INT, batch_id STRING")
+        merged = merged.withColumn("_bucket", series_bucket("symbol", "period"))
+        write_buckets(merged, touched, f"{self.path}/data", version, _BUCKETS)
+        positions = rows.select(*_POSITION, "_range")
+        positions.write.mode("overwrite").partitionBy("_range").parquet(f"{self.path}/positions/{BATCH}={version}")
+        commit = self.spark.createDataFrame([(version, batch_id)], "version INT, batch_id STRING")
         commit.write.mode("append").parquet(f"{self.path}/_commits")
 
     def table(self) -> DataFrame:
@@ -123,16 +141,17 @@ class CurrentCandles:
 def upsert_latest_candles(spark: SparkSession, data_dir: str, n_batches: int = 3, path: str | None = None) -> DataFrame:
     """Merge candle versions batch by batch into a table of current candles.
 
-    The feed is cut into ``n_batches`` by message offset; the last batch is
-    merged twice to show the merge is idempotent.
+    The feed is cut into ``n_batches`` runs of offsets, close to the order in
+    which messages arrived.
     """
     use_utc(spark)
     folder = run_folder(spark, "current")
     table = CurrentCandles(spark, path or f"{folder}/candles")
     rows = staged_serving_rows(spark, data_dir, f"{folder}/staged")
+    cuts = rows.agg(F.percentile_approx("offset", [k / n_batches for k in range(1, n_batches)])).first()[0] if n_batches > 1 else []
+    batch = sum((F.when(F.col("offset") > F.lit(cut), 1).otherwise(0) for cut in cuts or []), F.lit(0))
     for b in range(n_batches):
-        table.merge(f"batch-{b}", rows.where(F.pmod(F.col("offset"), F.lit(n_batches)) == b))
-    table.merge(f"batch-{n_batches - 1}", rows.where(F.pmod(F.col("offset"), F.lit(n_batches)) == n_batches - 1))
+        table.merge(f"batch-{b}", rows.where(batch == b))
     return table.table()
 
 
@@ -170,10 +189,11 @@ def backfill_serving_from_replay(
     staged = f"{path}_staged"
     rebuilt = rebuilt.select(*SERVING_FIELDS)
     rebuilt.write.mode("overwrite").parquet(staged)
-    for _ in range(2):
-        serving.overwrite_partitions(spark.read.schema(rebuilt.schema).parquet(staged), path)
+    rows = spark.read.schema(rebuilt.schema).parquet(staged)
+    serving.overwrite_partitions(rows, path)
     table = spark.read.schema(rebuilt.schema).parquet(path).select(*SERVING_FIELDS)
-    return table.join(touched, serving.PARTITION_COLUMNS, "left_semi").select(*SERVING_FIELDS)
+    written = rows.select(*serving.PARTITION_COLUMNS).distinct()
+    return table.join(written, serving.PARTITION_COLUMNS, "left_semi").select(*SERVING_FIELDS)
 
 
 def catalog_candles(

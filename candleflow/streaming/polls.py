@@ -2,33 +2,34 @@
 
 ``stream_latest_candle`` and ``stream_new_candles`` process each micro-batch
 with ``foreachBatch`` against state tables (see ``state``). Detection is
-exact whatever the batching and landing order: all polls are kept in a store,
-and every batch recomputes the series-days its polls can change. A candle's
-fate depends on its own day and the day before, so a poll of day D can change
-days D and D+1 and nothing else. Finding those polls reads the whole store,
-which is never emptied, so the cost of a batch grows with the history.
+exact whatever the batching and landing order: polls are kept in a store, and
+every batch recomputes the series-days its polls can change. A candle's fate
+depends on its own day and the day before, so a poll of day D can change days D
+and D+1 and nothing else. The store is partitioned by day, and a batch reads
+the days next to its own polls only; older days lie untouched.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from candleflow.operators import polls as poll_ops
 from candleflow.session import run_folder, use_utc
 from candleflow.sources import tables
-from candleflow.sources.transport import FileTransport, publish_candles
+from candleflow.sources.transport import FileTransport, KafkaTransport, publish_candles
 from candleflow.streaming.sources import stream_table
 from candleflow.streaming.state import (
     only_touched,
     BATCH,
     append_state,
     current_buckets,
-    latest_result,
     range_bucket,
     read_state,
+    series_bucket,
     write_buckets,
     write_result,
 )
@@ -62,13 +63,13 @@ _BUCKET_KEYS = ["size", "_bucket"]
 
 
 def _with_bucket(df: DataFrame) -> DataFrame:
-    return df.withColumn("_bucket", range_bucket("id", 1 << 16))
+    return df.withColumn("_bucket", series_bucket("symbol", "id"))
 
 
 def latest_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     """Upsert one micro-batch of polls into the table of newest candle versions.
 
-    The table is kept in buckets of (size, id range). Only the buckets the
+    The table is kept in buckets of (size, symbols, id range). Only the buckets the
     batch touches are read back and rewritten, so a batch costs what it
     changes, not the size of the table.
     """
@@ -127,17 +128,13 @@ def stream_latest_candle(
 
 
 _STORE_COLUMNS = ["poll_id", "symbol", "size", "polled_at", "candles"]
-
-
-def _read_store(spark: SparkSession, path: str, schema, before: int) -> DataFrame | None:
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-    return df.where(F.col(BATCH) < F.lit(before))
-
-
-_PROGRESS_DDL = "max_polled_at TIMESTAMP, final_through DATE"
+_SERIES_DAY = ["symbol", "size", "day"]
+_SERIES_DAY_DDL = "symbol STRING, size INT"
+_EMITTED_DDL = (
+    "topic STRING, symbol STRING, size INT, poll_id BIGINT, polled_at TIMESTAMP, id INT, active_id INT, at STRING, "
+    "from STRING, to STRING, open FLOAT, close FLOAT, min FLOAT, max FLOAT, ask FLOAT, bid FLOAT, volume FLOAT, phase STRING"
+)
+_EMITTED_KEY = ["symbol", "size", "poll_id", "id"]
 
 
 def detection_batch(
@@ -145,87 +142,62 @@ def detection_batch(
     batch_id: int,
     state_dir: str,
     subscriptions: DataFrame,
-    lateness_s: int | None = None,
+    transport: KafkaTransport | None = None,
 ) -> None:
-    """Store one micro-batch of polls, redo detection on the series-days it affects,
-    and publish the days that became final.
+    """Store one micro-batch of polls, redo detection on the series-days it
+    affects, and publish the candles that this adds.
 
-    A day is final once the newest ``polled_at`` seen, minus ``lateness_s``,
-    has passed its end: no poll that could still change it is expected.
-    Each batch publishes, to a folder of its own id, the days that became
-    final since the previous batch (none when ``lateness_s`` is None).
+    Whether a candle is new depends on earlier polls only, so polls that land
+    in order never change what was published. A late poll can: the candles it
+    adds are published then, and those that it takes back are recorded under
+    ``superseded``.
     """
     spark = batch.sparkSession
     polls = poll_ops.subscribed_only(batch, subscriptions).select(*_STORE_COLUMNS)
-    polls = _new_polls(polls, state_dir, batch_id).withColumn("day", F.to_date("polled_at")).persist()
+    polls = polls.withColumn("day", F.to_date("polled_at")).persist()
     try:
-        store_schema = T.StructType(polls.schema.fields + [T.StructField(BATCH, T.LongType())])
-        earlier = _read_store(spark, f"{state_dir}/store", store_schema, batch_id)
-        touched = polls.select("symbol", "size", "day").distinct()
-        affected = touched.unionByName(
-            touched.select("symbol", "size", F.date_add("day", 1).alias("day"))
-        ).distinct()
-        needed = affected.unionByName(
-            affected.select("symbol", "size", F.date_sub("day", 1).alias("day"))
-        ).distinct()
-        window = polls
-        if earlier is not None:
-            window = earlier.drop(BATCH).join(needed, ["symbol", "size", "day"], "left_semi").unionByName(polls)
+        days = {row["day"] for row in polls.select("day").distinct().collect()} - {None}
+        around = sorted({day + dt.timedelta(days=k) for day in days for k in (-1, 0, 1)})
+        store = f"poll_id BIGINT, symbol STRING, size INT, polled_at TIMESTAMP, candles {polls.schema['candles'].dataType.simpleString()}"
+        earlier = read_days(spark, f"{state_dir}/store", store, around, batch_id).drop(BATCH)
+        touched = polls.select(*_SERIES_DAY).distinct()
+        affected = touched.union(touched.withColumn("day", F.date_add("day", 1))).distinct()
+        needed = affected.union(affected.withColumn("day", F.date_sub("day", 1))).distinct()
+        window = earlier.join(needed, _SERIES_DAY, "left_semi").unionByName(polls)
         detected = poll_ops.detect_new_candles(window.drop("day"), subscriptions)
-        detected = detected.withColumn("day", F.to_date("polled_at")).join(affected, ["symbol", "size", "day"], "left_semi")
-        detected.write.mode("overwrite").parquet(f"{state_dir}/emitted_rows/{BATCH}={batch_id}")
-        affected.write.mode("overwrite").parquet(f"{state_dir}/emitted_days/{BATCH}={batch_id}")
-        polls.write.mode("overwrite").parquet(f"{state_dir}/store/{BATCH}={batch_id}")
-        _remember_polls(polls, state_dir, batch_id)
-        if lateness_s is not None:
-            _publish_final_days(spark, polls, batch_id, state_dir, lateness_s)
+        detected = detected.withColumn("day", F.to_date("polled_at")).join(affected, _SERIES_DAY, "left_semi")
+        for rows, name in ((detected, "emitted_rows"), (affected, "emitted_days"), (polls, "store")):
+            rows.write.mode("overwrite").partitionBy("day").parquet(f"{state_dir}/{name}/{BATCH}={batch_id}")
+
+        before = current_emissions(spark, state_dir, around, batch_id)
+        after = current_emissions(spark, state_dir, around, batch_id + 1)
+        added = after.join(before, _EMITTED_KEY, "left_anti")
+        publish_candles(added, transport or FileTransport(f"{state_dir}/published/{BATCH}={batch_id}"), mode="overwrite")
+        write_result(before.join(after, _EMITTED_KEY, "left_anti"), f"{state_dir}/superseded", batch_id)
     finally:
         polls.unpersist()
 
 
-def _publish_final_days(spark: SparkSession, polls: DataFrame, batch_id: int, state_dir: str, lateness_s: int) -> None:
-    """Publish the emissions of days that became final with this batch.
-
-    Progress is one row (newest polled_at, last final day) per batch; only
-    its dates come to the driver, to bound the days to publish.
-    """
-    previous = latest_result(spark, f"{state_dir}/progress", _PROGRESS_DDL, before=batch_id)
-    newest = polls.select(F.col("polled_at").alias("m"))
-    if previous is not None:
-        newest = newest.unionByName(previous.select(F.col("max_polled_at").alias("m")))
-    progress = newest.agg(F.max("m").alias("max_polled_at")).select(
-        "max_polled_at",
-        F.date_sub(F.to_date(F.col("max_polled_at") - F.make_interval(secs=F.lit(lateness_s))), 1).alias(
-            "final_through"
-        ),
-    )
-    upper = progress.collect()[0]["final_through"]
-    lower = previous.collect()[0]["final_through"] if previous is not None else None
-    if upper is not None and (lower is None or upper > lower):
-        publish_days(spark, state_dir, f"{state_dir}/published/{BATCH}={batch_id}", lower, upper, batch_id + 1)
-    write_result(progress, f"{state_dir}/progress", batch_id)
-
-
-def publish_days(spark: SparkSession, state_dir: str, folder: str, after, through, before: int | None = None) -> None:
-    """Publish current emissions of poll days in (after, through] to ``folder``."""
-    day = F.to_date("polled_at")
-    rows = current_emissions(spark, state_dir, before)
-    if after is not None:
-        rows = rows.where(day > F.lit(after))
-    if through is not None:
-        rows = rows.where(day <= F.lit(through))
-    publish_candles(rows, FileTransport(folder), mode="overwrite")
+def read_days(spark: SparkSession, path: str, schema: str, days: list[dt.date] | None, before: int | None) -> DataFrame:
+    """State rows of the given days (all if None) by batches before ``before``; the folders of other days stay unread."""
+    schema = f"{schema}, day DATE, {BATCH} BIGINT"
+    try:
+        rows = spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    if before is not None:
+        rows = rows.where(F.col(BATCH) < F.lit(before))
+    return rows if days is None else rows.where(F.col("day").isin(days))
 
 
-def current_emissions(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
+def current_emissions(
+    spark: SparkSession, state_dir: str, days: list[dt.date] | None = None, before: int | None = None
+) -> DataFrame:
     """Emitted candles as of the last batch (before ``before``): per series-day, the newest recomputation."""
-    days = spark.read.parquet(f"{state_dir}/emitted_days")
-    rows = spark.read.parquet(f"{state_dir}/emitted_rows")
-    if before is not None:
-        days = days.where(F.col(BATCH) < F.lit(before))
-        rows = rows.where(F.col(BATCH) < F.lit(before))
-    newest = days.groupBy("symbol", "size", "day").agg(F.max(BATCH).alias(BATCH))
-    return rows.join(newest, ["symbol", "size", "day", BATCH], "left_semi").select(*poll_ops.NEW_CANDLE_COLUMNS)
+    marks = read_days(spark, f"{state_dir}/emitted_days", _SERIES_DAY_DDL, days, before)
+    rows = read_days(spark, f"{state_dir}/emitted_rows", _EMITTED_DDL, days, before)
+    newest = marks.groupBy(*_SERIES_DAY).agg(F.max(BATCH).alias(BATCH))
+    return rows.join(newest, [*_SERIES_DAY, BATCH], "left_semi").select(*poll_ops.NEW_CANDLE_COLUMNS)
 
 
 def stream_new_candles(
@@ -233,15 +205,14 @@ def stream_new_candles(
     data_dir: str,
     out_dir: str | None = None,
     source: DataFrame | None = None,
-    lateness_s: int = 6 * 3600,
+    transport: KafkaTransport | None = None,
 ) -> DataFrame:
     """Detect new candles from streaming polls and publish them to their raw topics.
 
-    Each batch publishes the days no late poll can change any more
-    (``lateness_s`` behind the newest poll); once the stream has drained the
-    remaining days are published too. Returns the emitted candles, which
-    equal the batch detection over the same polls whatever the batching or
-    restarts.
+    Topics are written to ``state/published`` under ``out_dir``, or to Kafka
+    with a ``transport``. Returns the emitted candles, which equal the batch
+    detection over the same polls whatever the batching or restarts; all of
+    them are in the topics.
     """
     use_utc(spark)
     out = out_dir or run_folder(spark, "detect_stream")
@@ -249,21 +220,13 @@ def stream_new_candles(
     subs = tables.subscriptions(spark, data_dir)
     polls = source if source is not None else stream_table(spark, data_dir, tables.POLL_SNAPSHOTS)
     query = (
-        polls.writeStream.foreachBatch(lambda df, bid: detection_batch(df, bid, state, subs, lateness_s))
+        polls.writeStream.foreachBatch(lambda df, bid: detection_batch(df, bid, state, subs, transport))
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    try:
-        emitted = current_emissions(spark, state)
-    except AnalysisException:
-        return poll_ops.detect_new_candles(tables.poll_snapshots(spark, data_dir).limit(0), subs)
-    progress = latest_result(spark, f"{state}/progress", _PROGRESS_DDL)
-    last_final = progress.collect()[0]["final_through"] if progress is not None else None
-    publish_days(spark, state, f"{state}/published/{BATCH}=drained", last_final, None)
-    emitted.write.mode("overwrite").parquet(f"{out}/emitted_final")
-    return spark.read.schema(emitted.schema).parquet(f"{out}/emitted_final")
+    return current_emissions(spark, state)
 
 
 def stream_dedup_candles(

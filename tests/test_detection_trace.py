@@ -8,6 +8,7 @@ first poll of a day after a day without polls emits nothing.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 
 import pytest
@@ -105,23 +106,33 @@ def test_late_poll_changes_only_its_own_days(spark, tmp_path):
     assert _by_poll(out.collect()) == EMITTED
 
 
-def test_streamed_detection_publishes_each_candle_once(spark, tmp_path):
-    """Days are published as they become final and the rest after draining: once each."""
-    polls = _polls(spark, ("BTCUSD",)).orderBy("poll_id")
+@pytest.mark.parametrize(("late", "takes_back"), [(None, False), (3, True), (7, False)])
+def test_streamed_detection_publishes_what_it_emits(spark, tmp_path, late, takes_back):
+    """Every emitted candle reaches the topics; only a late first sighting leaves superseded ones there."""
+    polls = _polls(spark, ("BTCUSD",))
     landing = str(tmp_path / "landing")
-    for r in polls.collect():
+    for r in sorted(polls.collect(), key=lambda r: (r["poll_id"] == late, r["poll_id"])):
         spark.createDataFrame([r], POLL_DDL).coalesce(1).write.mode("append").parquet(landing)
     data_dir = tempfile.mkdtemp()
     _subs(spark).write.parquet(f"{data_dir}/subscriptions.parquet")
-    polls.limit(0).write.parquet(f"{data_dir}/poll_snapshots.parquet")
     out = str(tmp_path / "out")
-    stream_polls.stream_new_candles(
-        spark, data_dir, out_dir=out, source=stream_folder(spark, landing, polls.schema, max_files=1), lateness_s=3600
+    emitted = stream_polls.stream_new_candles(
+        spark, data_dir, out_dir=out, source=stream_folder(spark, landing, polls.schema, max_files=1)
     )
+    assert _by_poll(emitted.collect()) == EMITTED
     published = spark.read.parquet(f"{out}/state/published").select(
-        F.get_json_object(F.col("value").cast("string"), "$.id").cast("int").alias("id")
+        F.from_json(F.col("value").cast("string"), "id INT, close FLOAT").alias("c")
     )
-    ids = sorted(r["id"] for r in published.collect())
-    assert ids == sorted(i for v in EMITTED.values() for i in v)
-    batches = spark.read.parquet(f"{out}/state/published").select("batch_id").distinct().count()
-    assert batches >= 2
+    published = sorted(tuple(r["c"]) for r in published.collect())
+    superseded = [(r["id"], r["close"]) for r in spark.read.parquet(f"{out}/state/superseded").collect()]
+    assert published == sorted([(r["id"], r["close"]) for r in emitted.collect()] + superseded)
+    assert bool(superseded) == takes_back
+
+
+def test_detection_reads_only_the_days_it_needs(spark, tmp_path):
+    rows = _polls(spark).select("symbol", "size", F.to_date("polled_at").alias("day"))
+    rows.write.partitionBy("day").parquet(f"{tmp_path}/days/batch_id=0")
+    some = stream_polls.read_days(spark, f"{tmp_path}/days", "symbol STRING, size INT", [dt.date(2024, 1, 1), dt.date(2024, 1, 2)], 1)
+    assert some.count() == 12
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*day#\d+ IN", plan)

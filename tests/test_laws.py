@@ -106,18 +106,23 @@ def test_serving_scan_reads_only_chosen_partitions(spark, data_dir, tmp_path):
     assert "PartitionFilters: [isnotnull(timeframe" in plan or "PartitionFilters: [isnotnull(day" in plan
 
 
-def test_upsert_twice_changes_nothing(spark, data_dir):
-    a = serving.upsert_latest_candles(spark, data_dir, n_batches=2)
-    b = serving.upsert_latest_candles(spark, data_dir, n_batches=3)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
-def test_backfill_is_repeatable(spark, data_dir):
-    root = os.environ["TEST_DATA_DIR"]
-    a = serving.backfill_serving_from_replay(spark, f"{root}/sf0.1")
-    b = serving.backfill_serving_from_replay(spark, f"{root}/sf0.1")
-    assert a.count() == b.count()
-    assert a.exceptAll(b).count() == 0
+def test_upsert_ignores_how_messages_are_batched(spark, data_dir, tmp_path):
+    once = serving.upsert_latest_candles(spark, data_dir, n_batches=1)
+    path = str(tmp_path / "candles")
+    serving.upsert_latest_candles(spark, data_dir, n_batches=3, path=path)
+    table = serving.CurrentCandles(spark, path)
+    table.merge("again", serving.staged_serving_rows(spark, data_dir, str(tmp_path / "staged")).where("offset % 2 = 0"))
+    merged = table.table()
+    assert once.exceptAll(merged).count() == 0 and merged.exceptAll(once).count() == 0
+
+
+def test_backfill_leaves_other_partitions(spark, data_dir, tmp_path):
+    data_dir, path = f"{os.environ['TEST_DATA_DIR']}/sf0.1", str(tmp_path / "candles")
+    before = serving.ingest_serving_table(spark, data_dir, path=path).groupBy("timeframe", "day").count().collect()
+    rebuilt = serving.backfill_serving_from_replay(spark, data_dir, path=path)
+    assert rebuilt.count() > 0
+    after = spark.read.parquet(path).groupBy("timeframe", "day").count().collect()
+    assert {(r[0], r[1]): r[2] for r in before} == {(r[0], r[1]): r[2] for r in after}
 
 
 def test_flagship_counts_are_stable(spark, data_dir):
