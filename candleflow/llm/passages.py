@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from candleflow.llm.joins import small_side
 from candleflow.llm.text import SpanHashes, blocks, mix, span_hashes, words
 from candleflow.sources.tables import read_table
 
-#: Suffixes of earlier documents that each suffix is compared with, besides the first one of its run.
+#: Earlier suffixes that each suffix is compared with, besides the first one of its run.
 NEIGHBOURS = 4
 
 SUFFIX = "key long, doc_id long, at long, around binary"
@@ -69,9 +70,13 @@ def _compare(min_words: int, seed_words: int):
     """Match each suffix of a sorted run with earlier ones and extend both ways.
 
     The first and last rows of a partition are passed on as well, because
-    their neighbours may lie in the next one.
+    their neighbours may lie in the next one. So are the suffixes of runs with
+    more rows than a suffix is compared with; ``start_word`` then holds one bit
+    for each window of ``min_words`` words around the suffix that was not yet
+    found in an earlier document.
     """
     reach = min_words - seed_words
+    before = np.arange(reach + 1)
     factors = mix(np.arange(1, reach + 1, dtype=np.uint64))
 
     def read(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -80,10 +85,11 @@ def _compare(min_words: int, seed_words: int):
         marks = np.frombuffer(around.buffers()[2], "<u2", len(batch) * 2 * reach, first)
         return [batch.column(c).to_numpy() for c in ("key", "doc_id", "at")] + [marks.reshape(-1, 2 * reach)]
 
-    def edge(rows: list[np.ndarray]) -> pa.RecordBatch:
+    def passed_on(rows: list[np.ndarray], open_windows: np.ndarray | None = None) -> pa.RecordBatch:
         none = pa.nulls(len(rows[0]), pa.int64())
+        bits = none if open_windows is None else pa.array((open_windows << before).sum(1))
         raw = pa.array([x.tobytes() for x in rows[3]], pa.binary())
-        return pa.record_batch([pa.array(rows[1]), none, none, none, pa.array(rows[0]), pa.array(rows[2]), raw], NAMES)
+        return pa.record_batch([pa.array(rows[1]), bits, none, none, pa.array(rows[0]), pa.array(rows[2]), raw], NAMES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = None
@@ -93,8 +99,8 @@ def _compare(min_words: int, seed_words: int):
             new = read(batch)
             if tail is None:
                 head = (new[0] == new[0][0]) & ((new[1] == new[1][0]) | (np.arange(len(new[0])) < NEIGHBOURS))
-                yield edge([x[head] for x in new])
-                tail = [x[:0] for x in new]
+                yield passed_on([x[head] for x in new])
+                tail, told, opening = [x[:0] for x in new], np.zeros(0, bool), new[0][0]
             key, doc, at, around = (np.concatenate(x) for x in zip(tail, new))
             old, n = len(tail[0]), len(key)
             starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
@@ -103,6 +109,7 @@ def _compare(min_words: int, seed_words: int):
             own = np.repeat(opens, np.diff(np.r_[opens, n]))
             most = np.zeros((2, n), np.int64)
             match = np.full(n, np.iinfo(np.int64).max)
+            held = np.zeros((n, reach + 1), bool)
             mine = np.arange(old, n)
             others = [first[old:], *(own[old:] - back for back in range(1, NEIGHBOURS + 1))]
             for side in (around[:, :reach], around[:, reach:]):  # the first that has all words on one side in common
@@ -118,14 +125,47 @@ def _compare(min_words: int, seed_words: int):
                 i, j = i[long], j[long]
                 most[0, i], most[1, i] = np.maximum(most[0, i], left[long]), np.maximum(most[1, i], right[long])
                 match[i] = np.minimum(match[i], doc[j])
+                held[i] |= (before <= left[long][:, None]) & (reach - before <= right[long][:, None])
             hit = np.flatnonzero(match < np.iinfo(np.int64).max)
             none = pa.nulls(len(hit), pa.int64())
             found = [doc[hit], at[hit] - most[0, hit], at[hit] + seed_words + most[1, hit], match[hit]]
             yield pa.record_batch([*map(pa.array, found), none, none, pa.nulls(len(hit), pa.binary())], NAMES)
-            keep = np.unique(np.r_[first[-1], np.arange(max(first[-1], own[-1] - NEIGHBOURS), own[-1] + 1)])
-            tail = [x[keep] for x in (key, doc, at, around)]
+            told = np.r_[told, np.zeros(n - old, bool)]
+            sizes = np.diff(np.r_[starts, n])
+            crowded = np.repeat((sizes > NEIGHBOURS + 2) | np.logical_or.reduceat(told, starts) | (key[starts] == opening), sizes)
+            tell = np.flatnonzero(crowded & ~told & ~held.all(1))
+            yield passed_on([x[tell] for x in (key, doc, at, around)], ~held[tell])
+            keep = np.arange(first[-1], n)
+            if crowded[-1]:
+                keep = np.unique(np.r_[first[-1], np.arange(max(first[-1], own[-1] - NEIGHBOURS), own[-1] + 1)])
+            tail, told = [x[keep] for x in (key, doc, at, around)], crowded[keep]
         if tail is not None:
-            yield edge(tail)
+            yield passed_on(tail)
+            yield passed_on([x[~told] for x in tail], np.ones(((~told).sum(), reach + 1), bool))
+
+    return run
+
+
+def _windows(min_words: int, seed_words: int):
+    """Hash the open windows of ``min_words`` words around each suffix that was passed on."""
+    reach = min_words - seed_words
+    before = np.arange(reach + 1)
+    factors = mix(np.arange(1, 2 * reach + 1, dtype=np.uint64))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            key, doc, at, bits = (batch.column(c).to_numpy() for c in ("key", "doc_id", "at", "start_word"))
+            marks = np.frombuffer(b"".join(batch.column("around").to_pylist()), "<u2").reshape(-1, 2 * reach)
+            sums = np.zeros((2, len(key), reach + 1), np.uint64)
+            np.cumsum(marks[:, :reach] * factors[:reach], axis=1, out=sums[0, :, 1:])
+            np.cumsum(marks[:, reach:] * factors[reach:], axis=1, out=sums[1, :, 1:])
+            inside = before <= (marks[:, :reach] > 0).sum(1)[:, None]
+            inside &= reach - before <= (marks[:, reach:] > 0).sum(1)[:, None]
+            row, left = np.nonzero(inside & (bits[:, None] >> before & 1 > 0))
+            hashes = mix(mix(key.view(np.uint64))[row] + sums[0, row, left] + sums[1, row, reach - left])
+            yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(doc[row]), pa.array(at[row] - left)], ["key", "doc_id", "start_word"])
 
     return run
 
@@ -148,9 +188,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, seed_words: int = 20
     range, so a passage that millions of documents share spreads over tasks.
     Each is compared with its neighbours (the first of its run, the last ones
     of earlier documents, and the first that agree with it on all words to one
-    side) and extended left and right; overlapping matches of a document merge. Null and short texts hold no
-    passage; documents without an id are left out, and a document is never
-    compared with rows of its own id.
+    side) and extended left and right. Where a run has more rows than that, the
+    windows of ``min_words`` words that no neighbour holds are matched by their
+    hashes, so none is missed. Overlapping matches of a document merge. Null and
+    short texts hold no passage; documents without an id are left out, and a
+    document is never compared with rows of its own id.
     """
     order = ["key", "doc_id", "at"]
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -158,9 +200,14 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, seed_words: int = 20
     compare = _compare(min_words, seed_words)
     found = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, MATCH).checkpoint()
     # A few rows from both ends of each partition: as many as there are partitions, times a constant.
-    edges = found.where("key is not null").select("key", "doc_id", "at", "around").distinct()
+    edges = found.where("key is not null and start_word is null").select("key", "doc_id", "at", "around").distinct()
     across = edges.coalesce(1).sortWithinPartitions(*order).mapInArrow(compare, MATCH)
-    matches = found.union(across).where("key is null").select(*NAMES[:4])
+    crowded = found.where("key is not null and start_word is not null").select("key", "doc_id", "at", "start_word", "around")
+    windows = crowded.mapInArrow(_windows(min_words, seed_words), "key long, doc_id long, start_word long")
+    shared = windows.groupBy("key").agg(F.min("doc_id").alias("match_doc_id"), F.max("doc_id").alias("last")).where("match_doc_id < last")
+    rest = windows.join(small_side(shared.drop("last")), "key").where("match_doc_id < doc_id")
+    rest = rest.select("doc_id", "start_word", (F.col("start_word") + min_words).alias("end_word"), "match_doc_id")
+    matches = found.union(across).where("key is null").select(*NAMES[:4]).union(rest)
 
     earlier = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
     reached = F.max("end_word").over(earlier.rowsBetween(Window.unboundedPreceding, -1))

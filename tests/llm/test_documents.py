@@ -116,6 +116,8 @@ def test_repeated_passages_equal_brute_force(spark):
     shared = [prose(900 + k, n, 5000) for k, n in enumerate((49, 50, 51, 75, 400))]
     texts = {i: " ".join([prose(i, 30 + i, 5000), shared[i % 5], prose(-i, 20, 5000), shared[i * 3 % 5]]) for i in range(1, 40)}
     texts |= {100 + i: texts[5].replace(" ", "  ", i) for i in range(20)}
+    line = prose(950, 44, 5000)  # in many documents; only those 150 apart have five more words on each side in common
+    texts |= {200 + i: " ".join([prose(3000 + i, 40, 5000), prose(4000 + i % 150, 5, 5000), line, prose(5000 + i % 150, 5, 5000), prose(6000 + i, 40, 5000)]) for i in range(300)}
     first: dict = {}
     for i, text in texts.items():
         for run in zip(*(text.split()[k:] for k in range(50))):
