@@ -87,20 +87,21 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     use_utc(spark)
     out = out_dir or run_folder(spark, "quarantine")
-    # copies of a message are equal rows: drop them with a hash aggregation
-    messages = tables.feed_messages(spark, data_dir).select("topic", "partition", "offset", "value").distinct()
-    classified = normalize.classify_rejects(messages)
+    # Parsed first, so that only the outcomes are shuffled. Copies of a message
+    # have equal outcomes and go in a hash aggregation.
+    outcomes = normalize.classify_rejects(tables.feed_messages(spark, data_dir)).select(
+        "kind",
+        F.when(F.col("kind") == normalize.ACCEPTED, F.col("processed_topic")).otherwise(F.col("topic")).alias("topic"),
+        "partition",
+        "offset",
+        F.col("value").cast("binary").alias("value"),
+        "reason",
+        "raw",
+    )
     (
-        classified.select(
-            "kind",
-            F.when(F.col("kind") == normalize.ACCEPTED, F.col("processed_topic")).otherwise(F.col("topic")).alias("topic"),
-            F.lit(None).cast("binary").alias("key"),
-            F.col("value").cast("binary").alias("value"),
-            "partition",
-            "offset",
-            "reason",
-            "raw",
-        )
+        outcomes.distinct()
+        .withColumn("key", F.lit(None).cast("binary"))
+        .hint("rebalance", "kind", "topic")  # a few sized files in each folder
         .write.mode("overwrite")
         .partitionBy("kind", "topic")
         .parquet(out)
