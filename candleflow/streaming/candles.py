@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +15,8 @@ from candleflow.session import run_folder, use_utc
 from candleflow.sources import tables
 from candleflow.streaming.sources import stream_folder, stream_table
 
+_log = logging.getLogger(__name__)
+
 CANDLE_DDL = (
     "symbol STRING, size INT, candle_from TIMESTAMP, candle_to TIMESTAMP, open DOUBLE, close DOUBLE, "
     "min DOUBLE, max DOUBLE, ask DOUBLE, bid DOUBLE, volume BIGINT, n_ticks BIGINT, last_at TIMESTAMP"
@@ -59,6 +63,11 @@ def start_clean_ticks(raw: DataFrame, path: str, checkpoint: str, lateness: str)
     )
 
 
+def late_ticks(cleaning: StreamingQuery) -> int:
+    """How many ticks a cleaning query dropped as older than the watermark, in the batches it still reports."""
+    return sum(state["numRowsDroppedByWatermark"] for batch in cleaning.recentProgress for state in batch["stateOperators"])
+
+
 def start_window_candles(
     ticks: DataFrame, series: DataFrame, sizes: list[int], path: str, checkpoint: str, lateness: str
 ) -> StreamingQuery:
@@ -95,7 +104,8 @@ def stream_candles(
     per query: a dedup chained into a union of aggregations does not carry
     the watermark to every branch. Window durations must be constants, so
     the distinct sizes of the subscription configuration (a handful) are
-    read on the driver. Ticks older than the watermark are dropped as late.
+    read on the driver. Ticks older than the watermark are dropped as late,
+    and their number is logged.
     """
     use_utc(spark)
     out = out_dir or run_folder(spark, "candle_stream")
@@ -104,7 +114,10 @@ def stream_candles(
     if not sizes:
         return spark.createDataFrame([], CANDLE_DDL)
     raw = source if source is not None else stream_table(spark, data_dir, tables.TICKS)
-    start_clean_ticks(raw, f"{out}/clean_ticks", f"{out}/_checkpoint_clean", lateness).awaitTermination()
+    cleaning = start_clean_ticks(raw, f"{out}/clean_ticks", f"{out}/_checkpoint_clean", lateness)
+    cleaning.awaitTermination()
+    if late := late_ticks(cleaning):
+        _log.warning("%d ticks came more than %s late and are in no candle", late, lateness)
     clean = stream_folder(spark, f"{out}/clean_ticks", TICK_DDL)
     start_window_candles(clean, series, sizes, f"{out}/candles", f"{out}/_checkpoint_candles", lateness).awaitTermination()
     return spark.read.schema(CANDLE_DDL).parquet(f"{out}/candles")

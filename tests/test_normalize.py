@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from candleflow.functions.schemas import PROCESSED_FIELDS
 from candleflow.operators.normalize import normalize_messages, parse_candle_messages, split_rejects
+from candleflow.plans import messages
+from tests.frames import assert_same, spark_rows
 
 TOPIC = "ingestion_src_api_iq_BTCUSD_60_json"
 
@@ -75,3 +78,12 @@ def test_reject_reasons(spark, value, reason):
     accepted, rejects = split_rejects(_messages(spark, [value]))
     assert accepted.count() == 0
     assert [r["reason"] for r in rejects.collect()] == [reason]
+
+
+def test_quarantine_publishes_every_clean_candle_once(spark, smallest, tmp_path):
+    out = f"{tmp_path}/out"
+    messages.quarantine_bad_messages(spark, smallest, out)
+    accepted = messages.accepted_transport(out).read_batch(spark)
+    assert accepted.count() == accepted.select("topic", "partition", "offset").distinct().count() > 0
+    complete = messages.normalize_batch(spark, smallest).dropna(subset=PROCESSED_FIELDS).select("topic", "value").distinct()
+    assert_same(accepted.select("topic", accepted["value"].cast("string")).distinct(), spark_rows(complete))

@@ -30,6 +30,18 @@ def test_live_candles_equal_batch_candles_once_final(spark):
     assert final.select(cols).exceptAll(streamed.select(cols)).count() == 0
 
 
+def test_late_ticks_are_counted(spark, tmp_path):
+    """Made-up ticks: a watermark holds for late rows one batch after it moved, so the last tick is late."""
+    columns = stream_candles.TICK_DDL
+    for seq, hour in enumerate((1, 9, 9, 2)):
+        at = dt.datetime(2024, 6, 3, hour)
+        spark.createDataFrame([(seq, "BTCUSD", 1, at, at, 1.0, 1.0, 1.0, 1)], columns).coalesce(1).write.mode("append").parquet(f"{tmp_path}/ticks")
+    ticks = stream_folder(spark, f"{tmp_path}/ticks", columns, max_files=1)
+    query = stream_candles.start_clean_ticks(ticks, f"{tmp_path}/clean", f"{tmp_path}/checkpoint", "2 hours")
+    query.awaitTermination()
+    assert stream_candles.late_ticks(query) == 1
+
+
 def test_dedup_stream_forgets_after_two_days_and_drops_late_rows(spark, tmp_path):
     """Made-up polls: a duplicate id, a new id and a row older than the watermark."""
     def poll(poll_id, ids, at):
