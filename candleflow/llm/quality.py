@@ -21,10 +21,7 @@ def _line_key(line: Column) -> Column:
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
-    """Counts over each whole text, its lines' hashes and word counts, and a mark that near copies share.
-
-    The mark is the smallest hash of the text's 3-word windows.
-    """
+    """Counts over each whole text, its hash, and its lines' hashes and word counts."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     split = docs.select(
         F.monotonically_increasing_id().alias("row"),
@@ -61,7 +58,6 @@ def text_measures(docs: DataFrame) -> DataFrame:
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(F.aggregate(steps, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.array_min("windows").alias("mark"),
         F.transform("lines", lambda x: F.struct(_line_key(x).alias("line"), F.size(_words(x)).alias("words"))).alias("lines"),
     )
 
@@ -69,12 +65,13 @@ def text_measures(docs: DataFrame) -> DataFrame:
 def frequent_lines(measures: DataFrame, most_documents: int = 10, most_share: float = 0.01) -> DataFrame:
     """Lines of each host that are in more documents than both limits allow.
 
-    Documents with the same mark count once, so a text that was copied a
-    thousand times doesn't turn its own lines into boilerplate.
+    Documents with the same text count once, in the host's total too, so a
+    text that was copied a thousand times neither turns its own lines into
+    boilerplate nor hides those of others.
     """
-    held = measures.select("host", "mark", F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line"))
+    held = measures.select("host", "text_hash", F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line"))
     counts = held.distinct().groupBy("host", "line").agg(F.count("*").alias("n_documents")).where(F.col("n_documents") > most_documents)
-    hosts = measures.groupBy("host").agg(F.count("*").alias("n_all")).withColumnRenamed("host", "of_host")
+    hosts = measures.select("host", "text_hash").distinct().groupBy("host").agg(F.count("*").alias("n_all")).withColumnRenamed("host", "of_host")
     return (
         counts.join(hosts, F.col("host").eqNullSafe(F.col("of_host")))
         .where(F.col("n_documents") > most_share * F.col("n_all"))
@@ -105,7 +102,7 @@ def quality_verdicts(docs: DataFrame, min_words: int = 50, most_documents: int =
     left = F.col("n_words") - F.col("n_shared_words")
     depleted = (F.col("n_shared_words") > 0) & ((left < min_words) | (2 * left < F.col("n_words")))
     return (
-        measures.drop("lines", "mark", "host")
+        measures.drop("lines", "host")
         .join(hits, "row", "left")
         .withColumn("n_shared_words", F.coalesce("n_shared_words", F.lit(0)))
         .select(

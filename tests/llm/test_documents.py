@@ -73,6 +73,16 @@ def test_quality_counts_and_shared_lines(spark):
     assert line not in kept[1].text and kept[1].n_chars == len(kept[1].text) and kept[205].text == texts[205]
 
 
+def test_shared_lines_count_in_every_text_that_differs(spark):
+    # Every text begins with the same 300 words; a tenth of it is its own.
+    shared = "\n".join(prose(7000 + k, 30, 5000) for k in range(10))
+    texts = {i: shared + "\n" + prose(i, 30, 5000) for i in range(30)}
+    texts |= {100 + i: prose(8000, 90) for i in range(3000)}  # copies of one good text
+    found = {r.doc_id: r for r in quality.quality_verdicts(frame(spark, texts)).collect()}
+    assert all(found[i].n_shared_words == 300 and not found[i].kept for i in range(30))
+    assert all(found[100 + i].kept for i in range(3000))
+
+
 def test_quality_of_repeated_rows_and_ids(spark):
     line = "All rights reserved by nobody in particular."
     texts = {i: prose(i, 80) + f"\n{line} {line} {line}\n" + prose(1000 + i, 20) for i in range(30)}
