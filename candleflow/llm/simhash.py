@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.llm.components import connected_components
+from candleflow.session import run_folder
 from candleflow.sources.tables import read_table
 
 #: Shingles whose bits are summed at once.
@@ -167,10 +168,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
 
 
 def keep_first_of_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, columns unchanged."""
-    groups = near_duplicates(docs, shingle_words, radius)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    """Keep exactly one row of each near-duplicate group, columns unchanged.
+
+    It is the row with the smallest ``doc_id``; a row without an id stays only
+    if no row of its group has one. Of rows that share the id, one stays. The
+    rows are written once with a key, so that every later read agrees on it.
+    """
+    folder = run_folder(docs.sparkSession, "keyed_documents")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(folder)
+    rows = docs.sparkSession.read.parquet(folder)
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle_words, radius)
+    ids = rows.select("row", F.col("doc.doc_id").alias("id"))
+    order = F.struct(F.col("id").isNull(), "id", "row")
+    firsts = groups.withColumnRenamed("doc_id", "row").join(ids, "row").groupBy("component_id").agg(F.min(order)["row"].alias("row"))
+    return rows.join(firsts, "row", "left_semi").select("doc.*")
 
 
 def simhash_near_duplicates(spark, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ OPERATORS = {
 #: What each operator returns for the eleven odd rows.
 ODD_ROWS = {
     "quality": 11, "good": 2, "pieces": 11, "scores": 11, "passages": 1, "cut": 11, "shards": 11, "language": 11,
-    "toxicity": 11, "leaks": 8, "clean": 10, "groups": 11, "pages": 11,
+    "toxicity": 11, "leaks": 8, "clean": 10, "groups": 11, "firsts": 6, "pages": 11,
 }
 
 
@@ -202,6 +202,12 @@ def test_near_duplicates_equal_brute_force(spark):
     assert found == {i: (prints[i], group[i]) for i in texts}
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    rows = [(None, prose(1, 90)), (None, prose(2, 90)), (7, prose(2, 90)), (5, prose(2, 90)), (5, prose(2, 90)), (9, prose(3, 90)), (9, prose(4, 90))]
+    kept = simhash.keep_first_of_groups(frame(spark, rows)).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([rows[0], rows[3], rows[5], rows[6]])
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
