@@ -7,6 +7,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -38,27 +39,40 @@ APART_MARKS = frozenset(
     "social sponsor sponsored subscribe widget".split()
 )
 ARTICLE = frozenset(("article", "main"))
-#: Levels of nesting told apart; deeper elements count as lying on the last one.
+#: Levels of nesting that patterns tell apart; deeper elements count as lying on the last one.
 DEPTH = 40
 #: Pages that must agree on a text before it counts as part of the template.
 AGREE = 3
 
 
-def leaves(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
-    """The blocks of text in page order, each with the labels of the elements around it.
+class Block(NamedTuple):
+    """A block of text with the labels of the outer ``DEPTH`` elements around it.
 
-    A label is the element's name with its class, id and role words; ``!``
-    before it marks an element that is never the article's.
+    A label is the element's name with its class, id and role words. ``apart``
+    tells that any element around the block, however deep, is never the
+    article's. ``article`` is the number of the outermost <article> around it,
+    0 in a <main> alone and None outside both.
     """
+
+    labels: tuple[str, ...]
+    text: str
+    apart: bool
+    article: int | None
+
+
+def leaves(page: str | None) -> Iterator[Block]:
+    """The blocks of text in page order."""
     stack: list[tuple[str, str]] = []
     parts: list[str] = []
-    shut = 0
+    shut = number = 0
+    around = dict.fromkeys(ARTICLE, 0)
 
-    def block() -> Iterator[tuple[tuple[str, ...], str]]:
+    def block() -> Iterator[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield tuple(label for _, label in stack[:DEPTH]), text
+            article = number if around["article"] else 0 if around["main"] else None
+            yield Block(tuple(label for _, label in stack[:DEPTH]), text, shut > 0, article)
 
     for token in _TOKEN.finditer(page or ""):
         if token["text"]:
@@ -80,6 +94,9 @@ def leaves(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
                     if any(label[0] == "!" for _, label in gone):
                         yield from block()
                     shut -= sum(label[0] == "!" for _, label in gone)
+                    for x, _ in gone:
+                        if x in around:
+                            around[x] -= 1
                     del stack[at:]
                     break
             if token["end"]:
@@ -87,10 +104,13 @@ def leaves(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
         marks = sorted({w for found in _MARK.findall(token["attributes"]) for w in re.findall(r"[a-z]+", "".join(found).lower())})
         if name in INLINE and not APART_MARKS & set(marks):
             continue
-        apart = name in APART or bool(APART_MARKS & set(marks)) or name == "header" and not any(x in ARTICLE for x, _ in stack)
+        apart = name in APART or bool(APART_MARKS & set(marks)) or name == "header" and not any(around.values())
         if apart:
             yield from block()
             shut += 1
+        if name in around:
+            number += name == "article" and not around[name]
+            around[name] += 1
         stack.append((name, "!" * apart + ".".join([name, *marks])))
     yield from block()
 
@@ -163,8 +183,8 @@ def pattern(page: str | None) -> Part:
     root = Part("")
     open_parts: list[Part] = [root]
     path: tuple[str, ...] = ()
-    for labels, text in leaves(page):
-        if any(x[0] == "!" for x in labels):
+    for labels, text, apart, _ in leaves(page):
+        if apart:
             continue
         shared = next((k for k, (x, y) in enumerate(zip(path, labels)) if x != y), min(len(path), len(labels)))
         while len(open_parts) > shared + 1:
@@ -223,12 +243,12 @@ def template_of(wrapper: Part) -> tuple[list[str], list[str]]:
 
 def main_text(page: str | None, path: list[str], fixed: Iterable[str] = ()) -> str:
     """A page's main text: its article, or else what lies on the host's path without template texts."""
-    found = [(labels, text) for labels, text in leaves(page) if not any(x[0] == "!" for x in labels)]
-    article = [text for labels, text in found if any(x.split(".")[0] in ARTICLE for x in labels)]
+    found = [x for x in leaves(page) if not x.apart]
+    article = [x.text for x in found if x.article is not None]
     if article:
         return " ".join(article)
-    inside = [text for labels, text in found if list(labels[: len(path)]) == path]
-    return " ".join(text for text in inside or [text for _, text in found] if text not in fixed)
+    inside = [x for x in found if list(x.labels[: len(path)]) == path]
+    return " ".join(x.text for x in inside or found if x.text not in fixed)
 
 
 @F.pandas_udf(T.StringType())

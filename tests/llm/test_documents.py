@@ -222,3 +222,9 @@ def test_wrappers_find_the_article_without_its_tag(spark):
     assert {r.page_id: r.text for r in found} == {i: " ".join([f"Title {i}", *(f"Part {k} of page {i} & so on" for k in range(1 + i % 4))]) for i in range(9)}
     article = "<header>x</header><article><h1>A</h1><p>b<i>c</i><div class=ad>buy</div><p>d</article><aside>e</aside>"
     assert wrappers.main_text(article, []) == "A bc d"
+
+
+def test_deeply_nested_pages_keep_adverts_out():
+    # A made-up page whose elements all open below many others.
+    deep = "<div>" * 60 + "<nav>Home</nav><p>Teaser</p><article><h1>A</h1><div class=ad>buy</div><p>b</p><div class=comments><p>nice</p></div></article>"
+    assert wrappers.main_text(deep, []) == "A b"
