@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,8 +42,12 @@ APART_MARKS = frozenset(
 ARTICLE = frozenset(("article", "main"))
 #: Levels of nesting that patterns tell apart; deeper elements count as lying on the last one.
 DEPTH = 40
-#: Pages that must agree on a text before it counts as part of the template.
+#: Different pages that must agree on a text before it counts as part of the template.
 AGREE = 3
+#: Page hashes kept with each piece of a wrapper: the smallest, so that pieces keep those of the same pages.
+MARKS = 8
+#: Of several articles on a page, those with under this share of the longest one's text are teasers.
+TEASER = 0.25
 
 
 class Block(NamedTuple):
@@ -120,6 +125,8 @@ class Part:
     """A piece of a wrapper: an element, or a slot for text.
 
     ``text`` is what every page has in the slot, or None once pages differ.
+    ``pages`` are the smallest hashes of the pages that have the piece, so
+    copies of a page count once.
     """
 
     label: str
@@ -127,7 +134,7 @@ class Part:
     optional: bool = False
     repeated: bool = False
     text: str | None = None
-    pages: int = 1
+    pages: list[int] = field(default_factory=list)
     chars: int = 0
 
     def plain(self) -> list:
@@ -138,11 +145,11 @@ class Part:
         return cls(plain[0], [cls.of(x) for x in plain[1]], *plain[2:])
 
 
-def merge(a: Part, b: Part, same_page: bool = False) -> Part:
+def merge(a: Part, b: Part) -> Part:
     """One pattern for two elements of the same label."""
     text = a.text if a.text == b.text else None
-    pages = max(a.pages, b.pages) if same_page else a.pages + b.pages
-    return Part(a.label, align(a.parts, b.parts, same_page), a.optional or b.optional, a.repeated or b.repeated, text, pages, a.chars + b.chars)
+    pages = a.pages if a.pages == b.pages else sorted({*a.pages, *b.pages})[:MARKS]
+    return Part(a.label, align(a.parts, b.parts), a.optional or b.optional, a.repeated or b.repeated, text, pages, a.chars + b.chars)
 
 
 def fold(parts: list[Part]) -> list[Part]:
@@ -150,14 +157,14 @@ def fold(parts: list[Part]) -> list[Part]:
     out: list[Part] = []
     for part in parts:
         if out and out[-1].label == part.label:
-            out[-1] = merge(out[-1], part, same_page=True)
+            out[-1] = merge(out[-1], part)
             out[-1].repeated = True
         else:
             out.append(part)
     return out
 
 
-def align(a: list[Part], b: list[Part], same_page: bool = False) -> list[Part]:
+def align(a: list[Part], b: list[Part]) -> list[Part]:
     """Match two sequences in order; what only one of them has becomes optional."""
     longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i in range(len(a) - 1, -1, -1):
@@ -167,7 +174,7 @@ def align(a: list[Part], b: list[Part], same_page: bool = False) -> list[Part]:
     out, i, j = [], 0, 0
     while i < len(a) or j < len(b):
         if i < len(a) and j < len(b) and a[i].label == b[j].label:
-            out.append(merge(a[i], b[j], same_page))
+            out.append(merge(a[i], b[j]))
             i, j = i + 1, j + 1
         else:
             first = j == len(b) or i < len(a) and longest[i + 1][j] >= longest[i][j + 1]
@@ -180,7 +187,8 @@ def align(a: list[Part], b: list[Part], same_page: bool = False) -> list[Part]:
 
 def pattern(page: str | None) -> Part:
     """A page as a pattern of its own, repeats folded."""
-    root = Part("")
+    pages = [xxhash.xxh32_intdigest((page or "").encode("utf-8", "replace"))]
+    root = Part("", pages=pages)
     open_parts: list[Part] = [root]
     path: tuple[str, ...] = ()
     for labels, text, apart, _ in leaves(page):
@@ -193,7 +201,7 @@ def pattern(page: str | None) -> Part:
         for label in labels[shared:]:
             open_parts[-1].parts.append(Part(label))
             open_parts.append(open_parts[-1].parts[-1])
-        open_parts[-1].parts.append(Part("#", text=text, chars=len(text)))
+        open_parts[-1].parts.append(Part("#", text=text, pages=pages, chars=len(text)))
         path = labels
     while open_parts:
         done = open_parts.pop()
@@ -210,45 +218,52 @@ def infer(patterns: Iterable[Part]) -> Part | None:
 
 
 def template_of(wrapper: Part) -> tuple[list[str], list[str]]:
-    """The path to a host's main text, and the texts around it that never change.
+    """The path to a host's main text, and the texts in it that never change.
 
-    The path leads to the article, or else down to the last element that has
-    over half of the changing text. An article has no template text.
+    The path leads down to the last element that has over half of the changing
+    text, or to an article on the way there. In an article, only what most of
+    the host's pages have is template text.
     """
-    def named(part: Part, path: list[str]) -> list[str] | None:
-        if part.label.split(".")[0] in ARTICLE:
-            return path
-        return next((found for x in part.parts if (found := named(x, [*path, x.label]))), None)
 
-    def varying(part: Part) -> int:
-        return (part.chars if part.label == "#" and (part.text is None or part.pages < AGREE) else 0) + sum(map(varying, part.parts))
+    def slots(part: Part, article: bool) -> Iterator[tuple[Part, bool]]:
+        """The part's slots for text, and whether each belongs to the template."""
+        article = article or part.label.split(".")[0] in ARTICLE
+        if part.label == "#":
+            agree = part.text is not None and len(part.pages) >= AGREE
+            yield part, agree and (not article or 2 * len({*part.pages} & {*wrapper.pages}) > len(wrapper.pages))
+        for x in part.parts:
+            yield from slots(x, article)
+
+    def varying(part: Part, article: bool = False) -> int:
+        return sum(slot.chars for slot, fixed in slots(part, article) if not fixed)
 
-    if path := named(wrapper, []):
-        return path, []
     path, part, total = [], wrapper, varying(wrapper)
     if not total:
         return [], []
     while heavy := next((x for x in part.parts if x.label != "#" and x.label.split(".")[0] not in CLOSES_ITSELF and 2 * varying(x) > total), None):
         part = heavy
         path.append(part.label)
-
-    def fixed(x: Part) -> Iterator[str]:
-        if x.label == "#" and x.text is not None and x.pages >= AGREE:
-            yield x.text
-        for y in x.parts:
-            yield from fixed(y)
-
-    return path, sorted(set(fixed(part)))
+        if part.label.split(".")[0] in ARTICLE:
+            break
+    return path, sorted({slot.text for slot, fixed in slots(part, False) if fixed})
 
 
 def main_text(page: str | None, path: list[str], fixed: Iterable[str] = ()) -> str:
-    """A page's main text: its article, or else what lies on the host's path without template texts."""
+    """A page's main text: what lies on the host's path, without template texts.
+
+    If there are articles in it, the rest goes, and so do the teasers beside a
+    longer article. A page without the path is taken whole.
+    """
+    fixed = set(fixed)
     found = [x for x in leaves(page) if not x.apart]
-    article = [x.text for x in found if x.article is not None]
-    if article:
-        return " ".join(article)
-    inside = [x for x in found if list(x.labels[: len(path)]) == path]
-    return " ".join(x.text for x in inside or found if x.text not in fixed)
+    inside = [x for x in found if list(x.labels[: len(path)]) == path] or found
+    own = [x for x in inside if x.text not in fixed]
+    sizes: dict[int, int] = {}
+    for x in own:
+        if x.article is not None:
+            sizes[x.article] = sizes.get(x.article, 0) + len(x.text)
+    longest = max((size for article, size in sizes.items() if article), default=0)
+    return " ".join(x.text for x in own if not sizes or x.article == 0 or x.article and sizes[x.article] >= TEASER * longest)
 
 
 @F.pandas_udf(T.StringType())

@@ -228,3 +228,15 @@ def test_deeply_nested_pages_keep_adverts_out():
     # A made-up page whose elements all open below many others.
     deep = "<div>" * 60 + "<nav>Home</nav><p>Teaser</p><article><h1>A</h1><div class=ad>buy</div><p>b</p><div class=comments><p>nice</p></div></article>"
     assert wrappers.main_text(deep, []) == "A b"
+
+
+def test_wrappers_choose_the_text_within_articles(spark):
+    # Made-up pages of one host: a box in every article, teasers as further articles, one page copied.
+    page = "<body><main><article><h1>Title {0}</h1><div class=box>Get our app</div><p>{1}</p></article><article><p>More on {0}</p></article></main>"
+    texts = {i: prose(i, 40) for i in range(6)}
+    rows = [(i, "https://a.example/", page.format(i, text)) for i, text in texts.items()]
+    extra = page.format(9, prose(9, 40) + "</p><table><tr><td>Only here</table><p>")
+    rows += [(k, "https://a.example/", extra) for k in range(10, 30)]
+    found = {r.page_id: r.text for r in wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Title {i} {text}" for i, text in texts.items())
+    assert all(found[k] == f"Title 9 {prose(9, 40)} Only here" for k in range(10, 30))
