@@ -6,87 +6,98 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candleflow.llm.text import blocks, utf8
+from candleflow.llm.joins import small_side
+from candleflow.llm.text import blocks, mix, span_hashes, words
 from candleflow.sources.tables import read_table
 
-#: Weight of the shorter context's estimate, in observations.
+#: Weight of the single word's estimate, in observations.
 PRIOR = 5.0
 
 
-def _grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every character byte with the two before it, as one number, and the rows' bounds.
+def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of every word pair, of its first and its second word, and the texts' bounds.
 
-    A text starts after two zero bytes, so each of its bytes is one token.
+    A text's first word follows the hash 0.
     """
-    full = np.diff(bounds) > 0
-    padded = np.insert(data, np.repeat(bounds[:-1][full], 2), 0).astype(np.uint32)
-    moved = bounds + 2 * np.r_[0, np.cumsum(full)]
-    grams = (padded[:-2] << 16 | padded[1:-1] << 8 | padded[2:]) if len(padded) else padded
-    inside = np.ones(len(grams), bool)
-    for back in (1, 2):
-        cut = moved[1:-1] - back
-        inside[cut[(cut >= 0) & (cut < len(grams)) & (moved[1:-1] < len(padded))]] = False
-    return grams[inside], bounds
+    found = words(column)
+    after = span_hashes(found.data, found.starts, found.ends)
+    before = np.r_[np.zeros(1, np.uint64), after][: len(after)]
+    before[found.rows[:-1][np.diff(found.rows) > 0]] = 0
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + after).view(np.int64), before.view(np.int64), after.view(np.int64), found.rows
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         wanted = block.column("wanted").to_numpy(zero_copy_only=False)
-        data, bounds = utf8(block.column("text"))
-        grams, bounds = _grams(data, bounds)
-        keys, at, counts = np.unique(grams, return_inverse=True, return_counts=True)
-        target = np.bincount(at, np.repeat(wanted, np.diff(bounds)), len(keys))
-        yield pa.record_batch([pa.array(keys.astype(np.int64)), pa.array(target.astype(np.int64)), pa.array(counts)], ["gram", "target", "background"])
+        grams, before, after, rows = _grams(block.column("text"))
+        keys, first, at, counts = np.unique(grams, return_index=True, return_inverse=True, return_counts=True)
+        target = np.bincount(at, np.repeat(wanted, np.diff(rows)), len(keys)).astype(np.int64)
+        columns = [keys, before[first], after[first], target, counts.astype(np.int64)]
+        yield pa.record_batch([pa.array(x) for x in columns], ["gram", "before", "after", "target", "background"])
 
 
-def _log_odds(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Log probability of each byte after any two others: a cube of 256 x 256 x 256."""
-    a, b, c = grams >> 16, grams >> 8 & 255, grams & 255
-    single = (np.bincount(c, counts, 256) + 1) / (counts.sum() + 256)
-    pairs = np.bincount(b << 8 | c, counts, 1 << 16).reshape(256, 256)
-    double = (pairs + PRIOR * single) / (pairs.sum(1, keepdims=True) + PRIOR)
-    before = np.bincount(a << 8 | b, counts, 1 << 16).reshape(256, 256)
-    cube = (np.log(PRIOR / (before + PRIOR))[:, :, None] + np.log(double)[None]).astype(np.float32)
-    cube[a, b, c] = np.log((counts + PRIOR * double[b, c]) / (before[a, b] + PRIOR))
-    return cube
+def _of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's different word pairs with their counts; a text without words gives one row."""
+    for block in blocks(batches):
+        grams, _, _, rows = _grams(block.column("text"))
+        tokens = np.diff(rows)
+        text = np.repeat(np.arange(len(tokens)), tokens)
+        order = np.lexsort((grams, text))
+        grams, text = grams[order], text[order]
+        new = np.flatnonzero(np.r_[True, (np.diff(text) != 0) | (grams[1:] != grams[:-1])][: len(grams)])
+        empty = np.flatnonzero(tokens == 0)
+        ids = block.column("row").to_numpy()
+        text, gram = np.r_[text[new], empty], np.r_[grams[new], ids[empty]]
+        count = np.r_[np.diff(np.r_[new, len(grams)]), np.zeros(len(empty), np.int64)]
+        columns = [pa.array(ids[text]), block.column("doc_id").take(pa.array(text)), pa.array(tokens[text]), pa.array(gram), pa.array(count)]
+        yield pa.record_batch(columns, ["row", "doc_id", "n_tokens", "gram", "n"])
+
+
+def loss_differences(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``gram, difference`` of every word pair: its loss in the target model minus that in the background model.
+
+    Both models count all documents and share one vocabulary. A pair's
+    estimate leans on its second word's, as if seen ``PRIOR`` times.
+    """
+    wanted = wanted.select(F.col("doc_id").cast("long")).distinct().withColumn("wanted", F.lit(1.0))
+    # The list grows with the corpus, so it is joined in the way that holds at every size.
+    marked = docs.join(wanted.hint("merge"), "doc_id", "left").select("text", F.coalesce("wanted", F.lit(0.0)).alias("wanted"))
+    found = marked.mapInArrow(_count, "gram long, before long, after long, target long, background long")
+    models = ("target", "background")
+    pairs = found.groupBy("gram", "before", "after").agg(*(F.sum(m).alias(m) for m in models)).checkpoint()
+    contexts = small_side(pairs.groupBy("before").agg(*(F.sum(m).alias(f"{m}_before") for m in models)))
+    singles = small_side(pairs.groupBy("after").agg(*(F.sum(m).alias(f"{m}_after") for m in models)))
+    size = singles.agg(F.count("*").alias("words"), *(F.coalesce(F.sum(f"{m}_after"), F.lit(0)).alias(m) for m in models)).first()
+
+    def log_probability(m: str) -> Column:
+        single = (F.col(f"{m}_after") + 1) / F.lit(float(size[m] + size["words"]))
+        return F.log((F.col(m) + PRIOR * single) / (F.col(f"{m}_before") + PRIOR))
+
+    difference = log_probability("background") - log_probability("target")
+    return pairs.join(contexts, "before").join(singles, "after").select("gram", difference.alias("difference"))
 
 
 def cross_entropy_difference(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Score every document against a model of the ``wanted`` documents.
 
-    Two models of the same order and smoothing are counted over the whole
+    Two word-pair models of the same smoothing are counted over the whole
     corpus: the target on documents whose ``doc_id`` is in ``wanted``, the
-    background on all. They share the vocabulary of UTF-8 bytes, so a model
-    has 256^3 entries at most whatever the corpus, and that bound is what
-    makes it fit for a broadcast. Returns ``doc_id, n_tokens, score``: the
-    mean over the text's tokens of target loss minus background loss, in
-    nats; lower means closer to the wanted text. Null and empty texts have no
-    tokens and a null score. With nothing wanted, the target is uniform.
+    background on all. The models grow with the corpus, so they stay a table
+    that each document's pairs are joined with; Spark splits the pairs that
+    very many documents have. Returns ``doc_id, n_tokens, score``: the mean
+    over the text's words of target loss minus background loss, in nats;
+    lower means closer to the wanted text. Texts without words have a null
+    score. With nothing wanted, the target is uniform.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    wanted = wanted.select(F.col("doc_id").cast("long")).distinct().withColumn("wanted", F.lit(1.0))
-    # The list grows with the corpus, so it is joined in the way that holds at every size.
-    marked = docs.join(wanted.hint("merge"), "doc_id", "left").select("text", F.coalesce("wanted", F.lit(0.0)).alias("wanted"))
-    counts = marked.mapInArrow(_count, "gram long, target long, background long").groupBy("gram").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-    table = counts.toPandas()
-    grams = table["gram"].to_numpy(np.int64)
-    cube = _log_odds(grams, table["background"].to_numpy(np.float64))
-    seen = table["target"].to_numpy(np.float64)
-    cube -= _log_odds(grams[seen > 0], seen[seen > 0])
-    shared = docs.sparkSession.sparkContext.broadcast(cube.ravel())
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            grams, bounds = _grams(*utf8(block.column("text")))
-            sums = np.r_[0.0, np.cumsum(shared.value[grams], dtype=np.float64)]
-            tokens = np.diff(bounds)
-            means = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(tokens, 1)
-            yield pa.record_batch([block.column("doc_id"), pa.array(tokens), pa.array(means, mask=tokens == 0)], ["doc_id", "n_tokens", "score"])
-
-    return docs.mapInArrow(score, "doc_id long, n_tokens long, score double")
+    model = loss_differences(docs, wanted)
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    held = rows.mapInArrow(_of_texts, "row long, doc_id long, n_tokens long, gram long, n long")
+    sums = held.join(model.hint("merge"), "gram", "left").groupBy("row", "doc_id", "n_tokens").agg(F.sum(F.col("n") * F.col("difference")).alias("total"))
+    return sums.select("doc_id", "n_tokens", F.when(F.col("n_tokens") > 0, F.col("total") / F.col("n_tokens")).alias("score"))
 
 
 def likeness_to_good_documents(spark, data_dir: str) -> DataFrame:

@@ -122,6 +122,15 @@ def test_wanted_text_scores_lower(spark):
     assert max(scores[i] for i in texts if i % 2) < min(scores[i] for i in texts if not i % 2)
 
 
+def test_word_order_tells_wanted_text(spark):
+    # The same words in all texts, forwards or backwards; they begin and end alike.
+    names = [f"a{x}{y}a" for x in "bcdfg" for y in "bcdfg"]
+    texts = {i: " ".join((names[i % 25 :] + names[: i % 25])[:: 1 if i % 2 else -1] * 4) for i in range(60)}
+    docs = frame(spark, texts)
+    scores = {r.doc_id: r.score for r in cross_entropy.cross_entropy_difference(docs, docs.where("doc_id % 2 = 1 and doc_id < 30")).collect()}
+    assert max(scores[i] for i in texts if i % 2) + 0.5 < min(scores[i] for i in texts if not i % 2)
+
+
 def test_repeated_passages_equal_brute_force(spark):
     shared = [prose(900 + k, n, 5000) for k, n in enumerate((49, 50, 51, 75, 400))]
     texts = {i: " ".join([prose(i, 30 + i, 5000), shared[i % 5], prose(-i, 20, 5000), shared[i * 3 % 5]]) for i in range(1, 40)}
