@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.llm import language
+from candleflow.llm.joins import small_side
 from candleflow.llm.text import blocks, span_hashes, words
 from candleflow.sources.tables import read_table
 
@@ -19,6 +20,8 @@ BUCKETS, DEPTH, WIDTHS, FILTERS = 1 << 16, 8, (1, 2, 3), 8
 STEM = 4
 #: A text is called toxic from this score on.
 CUT = 0.3
+#: Steps from 0 to 1 in which scores are counted for the thresholds.
+STEPS = 10_000
 
 _APART = np.ones(256, bool)
 _APART[np.frombuffer(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", np.uint8)] = False
@@ -117,12 +120,13 @@ class Classifier:
                     np.add.at(self.table, column, -0.1 * slope / np.sqrt(state["table"][column]))
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The score that parts toxic from clean with the best F1, in the middle of its gap."""
+def best_threshold(scores: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> float:
+    """The score that parts toxic from clean with the best F1, in the middle of its gap.
+
+    ``toxic`` and ``texts`` count the toxic and all texts of each different score.
+    """
     order = np.argsort(-scores)
-    hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + labels.sum())
-    f1[:-1][np.diff(scores[order]) == 0] = 0
+    f1 = 2 * np.cumsum(toxic[order]) / (np.cumsum(texts[order]) + toxic.sum())
     at = int(f1.argmax())
     after = scores[order[at + 1]] if at + 1 < len(order) else 0.0
     return float(np.clip((scores[order[at]] + after) / 2, 0.02, 0.98))
@@ -142,41 +146,60 @@ class Model:
         return np.where(raw < t, CUT * raw / t, CUT + (1 - CUT) * (raw - t) / (1 - t))
 
 
+def learn_thresholds(labelled: DataFrame, classifier: Classifier, profiles: language.Profiles, least_toxic: int) -> dict[str, float]:
+    """Thresholds from the scores of all ``labelled`` texts, counted by language in Spark."""
+    shared = labelled.sparkSession.sparkContext.broadcast((classifier, profiles))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classifier, profiles = shared.value
+        for block in blocks(batches):
+            steps = (classifier.scores(*features(block.column("text"))) * STEPS).astype(np.int64)
+            languages = [profiles.nearest(text.as_py())[0] for text in block.column("text")]
+            yield pa.record_batch([pa.array(languages, pa.string()), pa.array(steps), block.column("toxic")], ["lang", "step", "toxic"])
+
+    scored = labelled.select(F.col("toxic").cast("int"), F.col("text").cast("string")).mapInArrow(score, "lang string, step long, toxic int")
+    counts = scored.groupBy("lang", "step").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts")).toPandas()
+    best = lambda x: best_threshold((x.index.to_numpy() + 0.5) / STEPS, x["toxic"].to_numpy(), x["texts"].to_numpy())
+    thresholds = {language.UNKNOWN: CUT}
+    if counts["toxic"].sum():
+        thresholds[language.UNKNOWN] = best(counts.groupby("step")[["toxic", "texts"]].sum())
+    for name, part in counts.groupby("lang"):
+        if name in profiles.languages and part["toxic"].sum() >= least_toxic:
+            thresholds[name] = best(part.set_index("step"))
+    return thresholds
+
+
 def train(docs: DataFrame, labels: DataFrame, most_documents: int = 8000, most_chars: int = 50_000, least_toxic: int = 20) -> Model:
-    """Train on a bounded sample: ``most_documents`` labelled rows, chosen by a hash of their id.
+    """Fit the classifier on a bounded sample, and set its thresholds on all other labelled texts.
 
-    Longer texts than ``most_chars`` are left out of the sample, which bounds
-    the driver's memory; they are scored whole like all others. A fifth of the
-    sample sets the thresholds: one for each language with ``least_toxic``
-    toxic texts in it, and one over all for the rest.
+    The sample is ``most_documents`` labelled rows of up to ``most_chars``
+    characters, chosen by a hash of their id, which bounds the driver's
+    memory. A fifth of the labelled rows is never in it. Each language with
+    ``least_toxic`` toxic texts outside the sample gets a threshold of its
+    own; the rest share one over all.
     """
     known = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
-    chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents))
-    sample = docs.select("doc_id", "text", "lang").join(chosen, "doc_id").where(F.length("text") <= most_chars).checkpoint()
+    usable = known.where(F.pmod(F.xxhash64("doc_id", F.lit("threshold")), F.lit(5)) > 0)
+    chosen = F.broadcast(usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents).checkpoint())
+    short = F.coalesce(F.length("text") <= most_chars, F.lit(False))
+    sample = docs.select("doc_id", "text", "lang").join(chosen, "doc_id").where(short).checkpoint()
     profiles = language.learn_profiles(sample)
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             ids, rows = features(block.column("text"))
             raw = [ids[a:b].tobytes() for a, b in zip(rows, rows[1:])]
-            languages = [profiles.nearest(text.as_py())[0] for text in block.column("text")]
-            yield pa.record_batch([block.column("doc_id"), block.column("toxic"), pa.array(languages, pa.string()), pa.array(raw, pa.binary())], ["doc_id", "toxic", "lang", "words"])
+            yield pa.record_batch([block.column("doc_id"), block.column("toxic"), pa.array(raw, pa.binary())], ["doc_id", "toxic", "words"])
 
-    rows = sample.select("doc_id", F.col("toxic").cast("int"), "text").mapInArrow(prepare, "doc_id long, toxic int, lang string, words binary").toPandas().sort_values("doc_id")
+    rows = sample.select("doc_id", F.col("toxic").cast("int"), "text").mapInArrow(prepare, "doc_id long, toxic int, words binary").toPandas().sort_values("doc_id")
     texts = [np.frombuffer(x, np.int32).reshape(-1, 2) for x in rows["words"]]
-    toxic, languages = rows["toxic"].to_numpy(np.float32), rows["lang"].to_numpy()
+    toxic = rows["toxic"].to_numpy(np.float32)
     classifier, thresholds = Classifier(), {language.UNKNOWN: CUT}
-    held = np.arange(len(texts)) % 5 == 0
-    if len(texts) >= 10 and 0 < toxic[~held].sum() < (~held).sum():
-        classifier.fit([x for x, out in zip(texts, held) if not out], toxic[~held])
-        own = [texts[i] for i in np.flatnonzero(held)]
-        scores = classifier.scores(np.concatenate(own), np.r_[0, np.cumsum([len(x) for x in own])])
-        if toxic[held].any():
-            thresholds[language.UNKNOWN] = best_threshold(scores, toxic[held])
-        for name in profiles.languages:
-            part = languages[held] == name
-            if toxic[held][part].sum() >= least_toxic:
-                thresholds[name] = best_threshold(scores[part], toxic[held][part])
+    if len(texts) >= 8 and 0 < toxic.sum() < len(texts):
+        classifier.fit(texts, toxic)
+        fitted = F.broadcast(chosen.select("doc_id").distinct().withColumn("fitted", F.lit(True)))
+        others = docs.select("doc_id", "text").join(small_side(known), "doc_id").join(fitted, "doc_id", "left").where(F.col("fitted").isNull() | ~short)
+        thresholds = learn_thresholds(others, classifier, profiles, least_toxic)
     return Model(classifier, profiles, thresholds)
 
 

@@ -181,6 +181,12 @@ def test_toxicity_of_held_out_documents(spark):
     assert sum(r.predicted == r.toxic for r in found) >= 0.95 * len(found)
 
 
+def test_thresholds_rest_on_all_labels_outside_the_sample(spark):
+    docs, labels = _toxic_words(spark)
+    model = toxicity.train(docs, labels, most_documents=80)
+    assert "en" in model.thresholds  # the sample itself has about 20 toxic texts
+
+
 def test_benchmark_items_equal_brute_force(spark):
     items = {i: prose(5000 + i, 8 * i, 3000) for i in range(1, 12)} | {50: "three small words", 51: None, 52: ""}
     texts = {i: prose(i, 300, 3000) + " " + " ".join(items[i % 11 + 1].upper().split()[: 5 + 3 * i]) + ". " + prose(-i, 200, 3000) for i in range(40)}
