@@ -47,6 +47,12 @@ def topic_size(topic: Column) -> Column:
     return F.when(digits != "", digits.try_cast("int"))
 
 
+def series_of_processed(topic: Column) -> tuple[Column, Column]:
+    """Symbol and size of a processed series topic; null for other names."""
+    raw = F.concat(F.lit(RAW_PREFIX), F.when(topic.startswith(PROCESSED_PREFIX), F.substring(topic, len(PROCESSED_PREFIX) + 1, 1 << 30)))
+    return topic_symbol(raw), topic_size(raw)
+
+
 def is_series_topic(topic: Column) -> Column:
     """True for names of the form ingestion_src_api_iq_{symbol}_{size}_json."""
     return topic_size(topic).isNotNull()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from candleflow.functions.epochs import epoch_nanos_to_timestamp, epoch_seconds_to_timestamp
 from candleflow.functions.ordering import time_then_int
+from candleflow.functions.payload import raw_field
 from candleflow.functions.schemas import SERVING_FIELDS
 from candleflow.functions.topics import is_series_topic, topic_size, topic_symbol
 from candleflow.operators.normalize import with_parsed_payload
@@ -29,7 +30,7 @@ def _serving_from_stage(messages: DataFrame) -> DataFrame:
     obj = F.col("_is_object")
 
     def field(name: str) -> Column:
-        return F.when(obj, parsed[name])
+        return raw_field(parsed, obj, name)
 
     return staged.select(
         "topic",
@@ -119,6 +120,11 @@ def partition_scan(table: DataFrame, timeframe: int, day_from: str, day_to: str)
     return agg.select("symbol", "day", "n_rows", "n_periods", F.col("last_close").cast("double").alias("last_close"))
 
 
+def current_candles(messages: DataFrame) -> DataFrame:
+    """The newest version of every published candle, in one pass over the messages."""
+    return batch_versions(serving_candles(messages, keep_position=True)).select(*UPSERT_COLUMNS)
+
+
 UPSERT_KEY = ["symbol", "timeframe", "period"]
 UPSERT_VALUES = ["day", "executed_at", "candle_from", "candle_to", "open", "close", "min", "max", "ask", "bid", "volume"]
 UPSERT_COLUMNS = UPSERT_KEY + UPSERT_VALUES + ["n_versions"]

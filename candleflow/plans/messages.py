@@ -68,15 +68,6 @@ def normalize_batch(spark: SparkSession, data_dir: str, pattern: str = RAW_TOPIC
     return normalize.normalize_messages(tables.feed_messages(spark, data_dir), pattern)
 
 
-def console_preview(spark: SparkSession, data_dir: str, show: bool = False) -> DataFrame:
-    """Topic, active_id, size, id and open of raw messages; optionally printed untruncated."""
-    use_utc(spark)
-    preview = normalize.preview_fields(tables.feed_messages(spark, data_dir))
-    if show:
-        preview.show(truncate=False)
-    return preview
-
-
 def quarantine_bad_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish clean processed candles and set rejects aside with a reason.
 

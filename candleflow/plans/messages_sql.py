@@ -138,6 +138,13 @@ WITH {_PARSED}, {_SERVING_ROWS}
 SELECT {_SERVING_COLUMNS} FROM serving
 """
 
+SQL_OVER_CANDLES_SQL = f"""
+WITH {_PARSED}, {_SERVING_ROWS}
+SELECT symbol, timeframe, day, count(*) AS n_rows, count(DISTINCT period) AS n_periods,
+       min(min) AS low, max(max) AS high, sum(CAST(volume AS DOUBLE)) AS volume
+FROM serving WHERE timeframe >= 60 GROUP BY symbol, timeframe, day
+"""
+
 SERVING_PARTITION_SCAN_SQL = f"""
 WITH {_PARSED}, {_SERVING_ROWS}
 SELECT symbol, day, count(*) AS n_rows, count(DISTINCT period) AS n_periods,
