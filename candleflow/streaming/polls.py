@@ -1,18 +1,12 @@
 """Streaming jobs over landed polls: latest versions, new candles, dedup.
 
-``stream_latest_candle`` and ``stream_new_candles`` process each micro-batch
-with ``foreachBatch`` against state tables (see ``state``). Detection is
-exact whatever the batching and landing order: polls are kept in a store, and
-every batch recomputes the series-days its polls can change. A candle's fate
-depends on its own day and the day before, so a poll of day D can change days D
-and D+1 and nothing else. The store is partitioned by day, and a batch reads
-the days next to its own polls only; older days lie untouched.
+``stream_latest_candle`` processes each micro-batch with ``foreachBatch``
+against state tables (see ``state``), ``stream_new_candles`` on Spark's keyed
+state (see ``detection``).
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +15,8 @@ from candleflow.operators import polls as poll_ops
 from candleflow.session import run_folder, use_utc
 from candleflow.sources import tables
 from candleflow.sources.transport import FileTransport, KafkaTransport, publish_candles
-from candleflow.streaming.sources import stream_table
+from candleflow.streaming import detection
+from candleflow.streaming.sources import keyed_state, stream_table
 from candleflow.streaming.state import (
     only_touched,
     BATCH,
@@ -31,7 +26,6 @@ from candleflow.streaming.state import (
     read_state,
     series_bucket,
     write_buckets,
-    write_result,
 )
 
 _POLL_IDS_DDL = "poll_id BIGINT, _bucket BIGINT"
@@ -127,77 +121,18 @@ def stream_latest_candle(
     return result.select(*LATEST_COLUMNS)
 
 
-_STORE_COLUMNS = ["poll_id", "symbol", "size", "polled_at", "candles"]
-_SERIES_DAY = ["symbol", "size", "day"]
-_SERIES_DAY_DDL = "symbol STRING, size INT"
-_EMITTED_DDL = (
-    "topic STRING, symbol STRING, size INT, poll_id BIGINT, polled_at TIMESTAMP, id INT, active_id INT, at STRING, "
-    "from STRING, to STRING, open FLOAT, close FLOAT, min FLOAT, max FLOAT, ask FLOAT, bid FLOAT, volume FLOAT, phase STRING"
+_CHANGES_DDL = (
+    "topic STRING, symbol STRING, size INT, poll_id BIGINT, polled_at TIMESTAMP, id INT, active_id INT, at STRING, from STRING, "
+    "to STRING, open FLOAT, close FLOAT, min FLOAT, max FLOAT, ask FLOAT, bid FLOAT, volume FLOAT, phase STRING, change INT"
 )
-_EMITTED_KEY = ["symbol", "size", "poll_id", "id"]
-
-
-def detection_batch(
-    batch: DataFrame,
-    batch_id: int,
-    state_dir: str,
-    subscriptions: DataFrame,
-    transport: KafkaTransport | None = None,
-) -> None:
-    """Store one micro-batch of polls, redo detection on the series-days it
-    affects, and publish the candles that this adds.
-
-    Whether a candle is new depends on earlier polls only, so polls that land
-    in order never change what was published. A late poll can: the candles it
-    adds are published then, and those that it takes back are recorded under
-    ``superseded``.
-    """
-    spark = batch.sparkSession
-    polls = poll_ops.subscribed_only(batch, subscriptions).select(*_STORE_COLUMNS)
-    polls = polls.withColumn("day", F.to_date("polled_at")).persist()
-    try:
-        days = {row["day"] for row in polls.select("day").distinct().collect()} - {None}
-        around = sorted({day + dt.timedelta(days=k) for day in days for k in (-1, 0, 1)})
-        store = f"poll_id BIGINT, symbol STRING, size INT, polled_at TIMESTAMP, candles {polls.schema['candles'].dataType.simpleString()}"
-        earlier = read_days(spark, f"{state_dir}/store", store, around, batch_id).drop(BATCH)
-        touched = polls.select(*_SERIES_DAY).distinct()
-        affected = touched.union(touched.withColumn("day", F.date_add("day", 1))).distinct()
-        needed = affected.union(affected.withColumn("day", F.date_sub("day", 1))).distinct()
-        window = earlier.join(needed, _SERIES_DAY, "left_semi").unionByName(polls)
-        detected = poll_ops.detect_new_candles(window.drop("day"), subscriptions)
-        detected = detected.withColumn("day", F.to_date("polled_at")).join(affected, _SERIES_DAY, "left_semi")
-        for rows, name in ((detected, "emitted_rows"), (affected, "emitted_days"), (polls, "store")):
-            rows.write.mode("overwrite").partitionBy("day").parquet(f"{state_dir}/{name}/{BATCH}={batch_id}")
-
-        before = current_emissions(spark, state_dir, around, batch_id)
-        after = current_emissions(spark, state_dir, around, batch_id + 1)
-        added = after.join(before, _EMITTED_KEY, "left_anti")
-        publish_candles(added, transport or FileTransport(f"{state_dir}/published/{BATCH}={batch_id}"), mode="overwrite")
-        write_result(before.join(after, _EMITTED_KEY, "left_anti"), f"{state_dir}/superseded", batch_id)
-    finally:
-        polls.unpersist()
 
 
-def read_days(spark: SparkSession, path: str, schema: str, days: list[dt.date] | None, before: int | None) -> DataFrame:
-    """State rows of the given days (all if None) by batches before ``before``; the folders of other days stay unread."""
-    schema = f"{schema}, day DATE, {BATCH} BIGINT"
-    try:
-        rows = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    if before is not None:
-        rows = rows.where(F.col(BATCH) < F.lit(before))
-    return rows if days is None else rows.where(F.col("day").isin(days))
-
-
-def current_emissions(
-    spark: SparkSession, state_dir: str, days: list[dt.date] | None = None, before: int | None = None
-) -> DataFrame:
-    """Emitted candles as of the last batch (before ``before``): per series-day, the newest recomputation."""
-    marks = read_days(spark, f"{state_dir}/emitted_days", _SERIES_DAY_DDL, days, before)
-    rows = read_days(spark, f"{state_dir}/emitted_rows", _EMITTED_DDL, days, before)
-    newest = marks.groupBy(*_SERIES_DAY).agg(F.max(BATCH).alias(BATCH))
-    return rows.join(newest, [*_SERIES_DAY, BATCH], "left_semi").select(*poll_ops.NEW_CANDLE_COLUMNS)
+def publish_changes(batch: DataFrame, batch_id: int, out: str, transport: KafkaTransport | None = None) -> None:
+    """Record a batch's changes and publish the candles that it adds."""
+    folder = f"{out}/changes/{BATCH}={batch_id}"
+    detection.with_topics(batch).write.mode("overwrite").parquet(folder)
+    added = batch.sparkSession.read.schema(_CHANGES_DDL).parquet(folder).where("change = 1")
+    publish_candles(added, transport or FileTransport(f"{out}/published/{BATCH}={batch_id}"), mode="overwrite")
 
 
 def stream_new_candles(
@@ -206,27 +141,36 @@ def stream_new_candles(
     out_dir: str | None = None,
     source: DataFrame | None = None,
     transport: KafkaTransport | None = None,
+    lateness: str = detection.LATENESS,
 ) -> DataFrame:
     """Detect new candles from streaming polls and publish them to their raw topics.
 
-    Topics are written to ``state/published`` under ``out_dir``, or to Kafka
-    with a ``transport``. Returns the emitted candles, which equal the batch
-    detection over the same polls whatever the batching or restarts; all of
-    them are in the topics.
+    Topics are written to ``published`` under ``out_dir``, or to Kafka with a
+    ``transport``. Returns the candles that stand, which equal the batch
+    detection over the same polls whatever the batching or restarts, as long as
+    no poll lands more than ``lateness`` after a later one. A late poll can
+    take back what was published; ``changes`` records that.
     """
     use_utc(spark)
     out = out_dir or run_folder(spark, "detect_stream")
-    state = f"{out}/state"
-    subs = tables.subscriptions(spark, data_dir)
     polls = source if source is not None else stream_table(spark, data_dir, tables.POLL_SNAPSHOTS)
-    query = (
-        polls.writeStream.foreachBatch(lambda df, bid: detection_batch(df, bid, state, subs, transport))
+    changes = detection.detection_changes(poll_ops.subscribed_only(polls, tables.subscriptions(spark, data_dir)), lateness)
+    writer = (
+        changes.writeStream.foreachBatch(lambda df, batch_id: publish_changes(df, batch_id, out, transport))
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
-        .start()
     )
+    with keyed_state(spark):
+        query = writer.start()
     query.awaitTermination()
-    return current_emissions(spark, state)
+    try:
+        changed = spark.read.schema(_CHANGES_DDL).parquet(f"{out}/changes")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        changed = spark.createDataFrame([], _CHANGES_DDL)
+    standing = changed.groupBy(*poll_ops.NEW_CANDLE_COLUMNS).agg(F.sum("change").alias("change"))
+    return standing.where("change > 0").drop("change")
 
 
 def stream_dedup_candles(

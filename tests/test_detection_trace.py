@@ -8,7 +8,6 @@ first poll of a day after a day without polls emits nothing.
 from __future__ import annotations
 
 import datetime as dt
-import re
 import tempfile
 
 import pytest
@@ -91,7 +90,7 @@ def test_streamed_detection_follows_the_trace(spark, per_batch, tmp_path):
 
 
 def test_late_poll_changes_only_its_own_days(spark, tmp_path):
-    """A poll landing after later polls is placed by polled_at, not by landing."""
+    """A poll landing after later polls, here three days, is placed by polled_at, not by landing."""
     polls = _polls(spark, ("BTCUSD",))
     rows = sorted(polls.collect(), key=lambda r: (r["poll_id"] == 3, r["poll_id"]))
     landing = str(tmp_path / "landing")
@@ -101,7 +100,7 @@ def test_late_poll_changes_only_its_own_days(spark, tmp_path):
     _subs(spark).write.parquet(f"{data_dir}/subscriptions.parquet")
     polls.limit(0).write.parquet(f"{data_dir}/poll_snapshots.parquet")
     out = stream_polls.stream_new_candles(
-        spark, data_dir, out_dir=str(tmp_path / "out"), source=stream_folder(spark, landing, polls.schema, max_files=1)
+        spark, data_dir, out_dir=str(tmp_path / "out"), source=stream_folder(spark, landing, polls.schema, max_files=1), lateness="4 days"
     )
     assert _by_poll(out.collect()) == EMITTED
 
@@ -117,22 +116,24 @@ def test_streamed_detection_publishes_what_it_emits(spark, tmp_path, late, takes
     _subs(spark).write.parquet(f"{data_dir}/subscriptions.parquet")
     out = str(tmp_path / "out")
     emitted = stream_polls.stream_new_candles(
-        spark, data_dir, out_dir=out, source=stream_folder(spark, landing, polls.schema, max_files=1)
+        spark, data_dir, out_dir=out, source=stream_folder(spark, landing, polls.schema, max_files=1), lateness="4 days"
     )
     assert _by_poll(emitted.collect()) == EMITTED
-    published = spark.read.parquet(f"{out}/state/published").select(
+    published = spark.read.parquet(f"{out}/published").select(
         F.from_json(F.col("value").cast("string"), "id INT, close FLOAT").alias("c")
     )
     published = sorted(tuple(r["c"]) for r in published.collect())
-    superseded = [(r["id"], r["close"]) for r in spark.read.parquet(f"{out}/state/superseded").collect()]
+    superseded = [(r["id"], r["close"]) for r in spark.read.parquet(f"{out}/changes").where("change = -1").collect()]
     assert published == sorted([(r["id"], r["close"]) for r in emitted.collect()] + superseded)
     assert bool(superseded) == takes_back
 
 
-def test_detection_reads_only_the_days_it_needs(spark, tmp_path):
-    rows = _polls(spark).select("symbol", "size", F.to_date("polled_at").alias("day"))
-    rows.write.partitionBy("day").parquet(f"{tmp_path}/days/batch_id=0")
-    some = stream_polls.read_days(spark, f"{tmp_path}/days", "symbol STRING, size INT", [dt.date(2024, 1, 1), dt.date(2024, 1, 2)], 1)
-    assert some.count() == 12
-    plan = some._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"PartitionFilters: \[[^\]]*day#\d+ IN", plan)
+def test_state_older_than_the_previous_day_goes(spark, tmp_path):
+    polls = _polls(spark)
+    polls.write.parquet(f"{tmp_path}/landing")
+    _subs(spark).write.parquet(f"{tmp_path}/subscriptions.parquet")
+    source = stream_folder(spark, f"{tmp_path}/landing", polls.schema)
+    stream_polls.stream_new_candles(spark, str(tmp_path), out_dir=f"{tmp_path}/out", source=source, lateness="1 hour")
+    state = spark.read.format("statestore").option("stateVarName", "days").load(f"{tmp_path}/out/_checkpoint")
+    # The last poll is of the 4th, so the 1st and 2nd are gone; nobody polled on the 3rd.
+    assert {dt.date(1970, 1, 1) + dt.timedelta(days=r["day"]) for r in state.select("user_map_key.day").collect()} == {dt.date(2024, 1, 4)}
