@@ -130,48 +130,19 @@ UPSERT_VALUES = ["day", "executed_at", "candle_from", "candle_to", "open", "clos
 UPSERT_COLUMNS = UPSERT_KEY + UPSERT_VALUES + ["n_versions"]
 
 
-def _newest_per_key(rows: DataFrame, counts: str | None) -> DataFrame:
-    """Per key, the row with the latest ``executed_at``, then larger (partition, offset).
-
-    ``n_versions`` is the row count per key, or the sum of ``counts``. Both
-    are partial aggregates combined map-side, so a candle with very many
-    versions sends one row per task across the shuffle.
-    """
-    newest = F.max(F.struct(F.col("executed_at").alias("_at"), "_partition", "_offset", *UPSERT_VALUES))
-    n = F.count(F.lit(1)) if counts is None else F.sum(counts)
-    agg = rows.groupBy(*UPSERT_KEY).agg(newest.alias("v"), n.cast("bigint").alias("n_versions"))
-    return agg.select(
-        *UPSERT_KEY,
-        *[F.col("v")[c].alias(c) for c in UPSERT_VALUES],
-        "n_versions",
-        F.col("v._partition").alias("_partition"),
-        F.col("v._offset").alias("_offset"),
-    )
-
-
 def batch_versions(rows: DataFrame) -> DataFrame:
-    """Fold a batch of serving rows (with positions) to one winner per key.
+    """Fold serving rows (with positions) to one winner per key.
 
     ``rows`` come from :func:`serving_candles` with positions, so each
     message appears once. The winner has the latest ``executed_at``, then
     the larger (partition, offset). Rows without ``executed_at`` or period
-    are skipped.
+    are skipped. Both aggregates combine map-side, so a candle with very many
+    versions sends one row per task across the shuffle.
     """
     usable = rows.where(F.col("executed_at").isNotNull() & F.col("period").isNotNull())
-    return _newest_per_key(
-        usable.withColumnRenamed("partition", "_partition").withColumnRenamed("offset", "_offset"), None
-    )
-
-
-def merge_versions(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge folded batch versions into the current table, one row per key.
-
-    Rows carry their winner's position as ``_partition`` and ``_offset`` so
-    later merges apply the same tie rule; ``n_versions`` adds up.
-    """
-    if current is None:
-        return batch
-    return _newest_per_key(current.unionByName(batch), "n_versions")
+    newest = F.max(F.struct(F.col("executed_at").alias("_at"), "partition", "offset", *UPSERT_VALUES))
+    agg = usable.groupBy(*UPSERT_KEY).agg(newest.alias("v"), F.count("*").alias("n_versions"))
+    return agg.select(*UPSERT_KEY, *[F.col("v")[c].alias(c) for c in UPSERT_VALUES], "n_versions")
 
 
 def daily_ohlc(current: DataFrame, timeframe: int = 3600) -> DataFrame:
@@ -199,7 +170,6 @@ __all__ = [
     "SERVING_VIEW",
     "batch_versions",
     "daily_ohlc",
-    "merge_versions",
     "overwrite_partitions",
     "partition_scan",
     "read_serving_table",

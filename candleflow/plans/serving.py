@@ -4,21 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from candleflow.functions.schemas import SERVING_FIELDS
 from candleflow.operators import serving
 from candleflow.session import run_folder, use_utc
 from candleflow.sources import tables, topics
-from candleflow.streaming.state import (
-    BATCH,
-    current_buckets,
-    only_touched,
-    range_bucket,
-    read_state,
-    series_bucket,
-    write_buckets,
-)
+from candleflow.streaming.state import existing, replace_partitions, series_bucket, values_of
 
 SERVING_GROUP = "serving-indexer"
 DEFAULT_CATALOG_TABLE = "serving_candles"
@@ -67,75 +58,35 @@ def serving_partition_scan(
     return serving.partition_scan(serving.read_serving_table(spark, path, None), timeframe, day_from, day_to)
 
 
-_CURRENT_DDL = (
-    "symbol STRING, timeframe INT, period INT, day DATE, executed_at TIMESTAMP, candle_from TIMESTAMP, "
-    "candle_to TIMESTAMP, open FLOAT, close FLOAT, min FLOAT, max FLOAT, ask FLOAT, bid FLOAT, volume FLOAT, "
-    "n_versions BIGINT, _partition INT, _offset BIGINT, _bucket BIGINT"
-)
-_BUCKETS = ["timeframe", "_bucket"]
+_PARTS = ["timeframe", "part"]
 _POSITION = ["topic", "partition", "offset"]
-_POSITIONS_DDL = "topic STRING, partition INT, offset BIGINT, _range BIGINT"
 
 
-class CurrentCandles:
-    """A table holding one current row per (symbol, timeframe, period).
+def merge_candles(rows: DataFrame, path: str) -> None:
+    """Merge serving rows with positions into the table of current candles at ``path``.
 
-    Rows are kept in buckets of (timeframe, symbols, period range). A merge
-    reads and rewrites only the buckets its batch touches, as version ``n`` of
-    those buckets, then appends ``(version, batch_id)`` to a small commit log;
-    the log is the commit point, and readers ignore a merge that died before
-    it. A batch id already in the log is skipped. So are messages that an
-    earlier merge took under whatever batch id: their positions are kept, and
-    a merge looks up those in its own offset ranges.
+    ``versions`` holds every merged message once, ``current`` one row per
+    (symbol, timeframe, period). Both are partitioned by timeframe and by
+    ranges of a symbol's periods. A merge appends the messages that are new,
+    then rebuilds the partitions it touches from their versions and replaces
+    them. So merging rows again, whole or after a failure, changes nothing.
     """
+    spark = rows.sparkSession
+    rows = rows.withColumn("part", series_bucket("symbol", "period"))
+    touched = values_of(rows, *_PARTS)
+    held = existing(spark, f"{path}/versions", rows.schema).where(touched).select(*_PARTS, *_POSITION)
+    new = rows.join(held, [*_PARTS, *_POSITION], "left_anti")
+    new.hint("rebalance", *_PARTS).write.mode("append").partitionBy(*_PARTS).parquet(f"{path}/versions")
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def _committed(self, batch_id: str | None = None) -> tuple[int, bool]:
-        """The last version, and whether the batch is part of the table."""
-        try:
-            log = self.spark.read.schema("version INT, batch_id STRING").parquet(f"{self.path}/_commits")
-        except AnalysisException:
-            return 0, False
-        last, known = log.agg(F.max("version"), F.max(F.col("batch_id").eqNullSafe(F.lit(batch_id)))).first()
-        return last or 0, bool(known)
-
-    def _read(self, committed: int, only: DataFrame | None = None) -> DataFrame | None:
-        if committed == 0:
-            return None
-        return current_buckets(self.spark, f"{self.path}/data", _CURRENT_DDL, _BUCKETS, before=committed + 1, only=only)
-
-    def current(self) -> DataFrame | None:
-        return self._read(self._committed()[0])
-
-    def merge(self, batch_id: str, rows: DataFrame) -> None:
-        committed, known = self._committed(batch_id)
-        if known:
-            return
-        version = committed + 1
-        rows = rows.withColumn("_range", range_bucket("offset"))
-        merged_before = only_touched(read_state(self.spark, f"{self.path}/positions", _POSITIONS_DDL, version), rows, "_range")
-        rows = rows.join(merged_before, [*_POSITION, "_range"], "left_anti")
-        incoming = serving.batch_versions(rows).withColumn("_bucket", series_bucket("symbol", "period"))
-        touched = incoming.select(*_BUCKETS).distinct()
-        previous = self._read(committed, touched)
-        if previous is not None:
-            previous = previous.drop("_bucket")
-        merged = serving.merge_versions(previous, incoming.drop("_bucket"))
-        merged = merged.withColumn("_bucket", series_bucket("symbol", "period"))
-        write_buckets(merged, touched, f"{self.path}/data", version, _BUCKETS)
-        positions = rows.select(*_POSITION, "_range")
-        positions.write.mode("overwrite").partitionBy("_range").parquet(f"{self.path}/positions/{BATCH}={version}")
-        commit = self.spark.createDataFrame([(version, batch_id)], "version INT, batch_id STRING")
-        commit.write.mode("append").parquet(f"{self.path}/_commits")
-
-    def table(self) -> DataFrame:
-        cur = self.current()
-        if cur is None:
-            raise ValueError("nothing merged yet")
-        return cur.select(*serving.UPSERT_COLUMNS)
+    versions = existing(spark, f"{path}/versions", rows.schema).where(touched)
+    versions = versions.join(rows.select(*_PARTS).distinct(), _PARTS, "left_semi")
+    current = serving.batch_versions(versions).select(*serving.UPSERT_COLUMNS, series_bucket("symbol", "period").alias("part"))
+    replace_partitions(current, f"{path}/current", _PARTS)
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame:
+    """One current row per candle, as merged into ``path`` so far."""
+    return spark.read.parquet(f"{path}/current").select(*serving.UPSERT_COLUMNS)
 
 
 def upsert_latest_candles(spark: SparkSession, data_dir: str, n_batches: int = 3, path: str | None = None) -> DataFrame:
@@ -146,22 +97,19 @@ def upsert_latest_candles(spark: SparkSession, data_dir: str, n_batches: int = 3
     """
     use_utc(spark)
     folder = run_folder(spark, "current")
-    table = CurrentCandles(spark, path or f"{folder}/candles")
+    path = path or f"{folder}/candles"
     rows = staged_serving_rows(spark, data_dir, f"{folder}/staged")
     cuts = rows.agg(F.percentile_approx("offset", [k / n_batches for k in range(1, n_batches)])).first()[0] if n_batches > 1 else []
     batch = sum((F.when(F.col("offset") > F.lit(cut), 1).otherwise(0) for cut in cuts or []), F.lit(0))
     for b in range(n_batches):
-        table.merge(f"batch-{b}", rows.where(batch == b))
-    return table.table()
+        merge_candles(rows.where(batch == b), path)
+    return current_table(spark, path)
 
 
 def serving_daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily OHLCV per symbol from the current hourly candles."""
     use_utc(spark)
-    folder = run_folder(spark, "current")
-    table = CurrentCandles(spark, f"{folder}/candles")
-    table.merge("all", staged_serving_rows(spark, data_dir, f"{folder}/staged"))
-    return serving.daily_ohlc(table.table())
+    return serving.daily_ohlc(serving.current_candles(tables.feed_messages(spark, data_dir)))
 
 
 def staged_serving_rows(spark: SparkSession, data_dir: str, path: str) -> DataFrame:

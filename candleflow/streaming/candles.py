@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candleflow.operators.polls import subscribed_series
 from candleflow.functions.ordering import time_then_long
-from candleflow.operators.trades import CANDLE_VALUE_COLUMNS, candle_aggregates, clean_symbol
+from candleflow.operators.trades import CANDLE_VALUE_COLUMNS, bucket_start, candle_aggregates, clean_symbol
 from candleflow.session import run_folder, use_utc
 from candleflow.sources import tables
-from candleflow.streaming.sources import stream_folder, stream_table
+from candleflow.streaming.sources import several_watermarks, stream_folder, stream_table
 
 _log = logging.getLogger(__name__)
 
@@ -23,19 +23,20 @@ CANDLE_DDL = (
 )
 
 
-def window_candles(ticks: DataFrame, series: DataFrame, size: int) -> DataFrame:
-    """Tumbling ``size``-second candles of the symbols subscribed at that size."""
-    symbols = series.where(F.col("size") == F.lit(size)).select("symbol")
-    keyed = ticks.join(symbols, ["symbol"], "left_semi")
-    keyed = keyed.withColumn("_order", time_then_long(F.col("ts"), F.col("seq")))
-    agg = keyed.groupBy("symbol", F.window("ts", f"{size} seconds").alias("w")).agg(*candle_aggregates("_order"))
-    return agg.select(
-        "symbol",
-        F.lit(size).cast("int").alias("size"),
-        F.col("w.start").alias("candle_from"),
-        F.col("w.end").alias("candle_to"),
-        *CANDLE_VALUE_COLUMNS,
-    )
+def window_candles(ticks: DataFrame, series: DataFrame) -> DataFrame:
+    """Tumbling candles of every subscribed size from watermarked ticks, in one aggregation.
+
+    Each tick counts once for every size of its symbol. ``window`` takes only
+    fixed lengths, so the end of a candle is computed, and made an event time
+    with no delay of its own: of several watermarks Spark applies the least,
+    which is that of the ticks.
+    """
+    length = F.col("size").cast("bigint")
+    end = F.timestamp_seconds(bucket_start(F.unix_seconds("ts"), length) + length)
+    keyed = ticks.join(series, ["symbol"]).withColumns({"candle_to": end, "_order": time_then_long(F.col("ts"), F.col("seq"))})
+    agg = keyed.withWatermark("candle_to", "0 seconds").groupBy("symbol", "size", "candle_to").agg(*candle_aggregates("_order"))
+    start = F.timestamp_seconds(F.unix_seconds("candle_to") - length)
+    return agg.select("symbol", "size", start.alias("candle_from"), "candle_to", *CANDLE_VALUE_COLUMNS)
 
 
 TICK_DDL = (
@@ -68,23 +69,18 @@ def late_ticks(cleaning: StreamingQuery) -> int:
     return sum(state["numRowsDroppedByWatermark"] for batch in cleaning.recentProgress for state in batch["stateOperators"])
 
 
-def start_window_candles(
-    ticks: DataFrame, series: DataFrame, sizes: list[int], path: str, checkpoint: str, lateness: str
-) -> StreamingQuery:
-    """Stage 2: one tumbling-window aggregation per size, unioned, appended once final."""
-    watermarked = ticks.withWatermark("ts", lateness)
-    candles = None
-    for size in sizes:
-        one = window_candles(watermarked, series, size)
-        candles = one if candles is None else candles.unionByName(one)
-    return (
-        candles.writeStream.format("parquet")
+def start_window_candles(ticks: DataFrame, series: DataFrame, path: str, checkpoint: str, lateness: str) -> StreamingQuery:
+    """Stage 2: candles of all sizes, appended once final."""
+    writer = (
+        window_candles(ticks.withWatermark("ts", lateness), series)
+        .writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
+    with several_watermarks(ticks.sparkSession):
+        return writer.start()
 
 
 def stream_candles(
@@ -98,26 +94,19 @@ def stream_candles(
 
     Two chained queries. The first normalizes symbols, skips ticks without
     a price and drops re-sent copies within the watermark, appending clean
-    ticks to a staging folder. The second reads that folder as a stream and
-    unions one windowed aggregation per size; a window is written once the
-    watermark passes its end. Staging keeps one layer of stateful operators
-    per query: a dedup chained into a union of aggregations does not carry
-    the watermark to every branch. Window durations must be constants, so
-    the distinct sizes of the subscription configuration (a handful) are
-    read on the driver. Ticks older than the watermark are dropped as late,
-    and their number is logged.
+    ticks to a staging folder. The second reads that folder once, as a stream,
+    for the candles of all sizes; a candle is written once the watermark
+    passes its end. Ticks older than the watermark are dropped as late, and
+    their number is logged.
     """
     use_utc(spark)
     out = out_dir or run_folder(spark, "candle_stream")
     series = subscribed_series(tables.subscriptions(spark, data_dir)).select("symbol", "size")
-    sizes = sorted(r["size"] for r in series.select("size").distinct().collect())
-    if not sizes:
-        return spark.createDataFrame([], CANDLE_DDL)
     raw = source if source is not None else stream_table(spark, data_dir, tables.TICKS)
     cleaning = start_clean_ticks(raw, f"{out}/clean_ticks", f"{out}/_checkpoint_clean", lateness)
     cleaning.awaitTermination()
     if late := late_ticks(cleaning):
         _log.warning("%d ticks came more than %s late and are in no candle", late, lateness)
     clean = stream_folder(spark, f"{out}/clean_ticks", TICK_DDL)
-    start_window_candles(clean, series, sizes, f"{out}/candles", f"{out}/_checkpoint_candles", lateness).awaitTermination()
+    start_window_candles(clean, series, f"{out}/candles", f"{out}/_checkpoint_candles", lateness).awaitTermination()
     return spark.read.schema(CANDLE_DDL).parquet(f"{out}/candles")

@@ -1,101 +1,71 @@
 """Streaming jobs over landed polls: latest versions, new candles, dedup.
 
-``stream_latest_candle`` processes each micro-batch with ``foreachBatch``
-against state tables (see ``state``), ``stream_new_candles`` on Spark's keyed
-state (see ``detection``).
+``stream_latest_candle`` keeps a table of newest versions, ``stream_new_candles``
+detects new candles on Spark's keyed state (see ``detection``).
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from candleflow.operators import polls as poll_ops
 from candleflow.session import run_folder, use_utc
 from candleflow.sources import tables
 from candleflow.sources.transport import FileTransport, KafkaTransport, publish_candles
 from candleflow.streaming import detection
-from candleflow.streaming.sources import keyed_state, stream_table
-from candleflow.streaming.state import (
-    only_touched,
-    BATCH,
-    append_state,
-    current_buckets,
-    range_bucket,
-    read_state,
-    series_bucket,
-    write_buckets,
-)
+from candleflow.streaming.sources import keyed_state, stream_folder, stream_table
+from candleflow.streaming.state import BATCH, existing, replace_partitions, series_bucket, values_of
 
-_POLL_IDS_DDL = "poll_id BIGINT, _bucket BIGINT"
-_LATEST_DDL = (
-    "symbol STRING, size INT, id INT, polled_at TIMESTAMP, active_id INT, at STRING, from STRING, "
-    "to STRING, open FLOAT, close FLOAT, min FLOAT, max FLOAT, ask FLOAT, bid FLOAT, volume FLOAT, "
-    "phase STRING, n_versions BIGINT, _rank_at BIGINT, _poll_id BIGINT, _pos INT, _bucket BIGINT"
-)
 LATEST_COLUMNS = [
     "symbol", "size", "id", "polled_at", "active_id", "at", "from", "to", "open", "close",
     "min", "max", "ask", "bid", "volume", "phase", "n_versions",
 ]
 
 
-def _new_polls(batch: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
-    spark = batch.sparkSession
-    seen = read_state(spark, f"{state_dir}/poll_ids", _POLL_IDS_DDL, batch_id)
-    fresh = batch.dropDuplicates(["poll_id"]).withColumn("_bucket", range_bucket("poll_id"))
-    seen = only_touched(seen, fresh, "_bucket")
-    return fresh.join(seen, ["poll_id", "_bucket"], "left_anti").drop("_bucket")
-
+_PARTS = ["size", "part"]
 
-def _remember_polls(polls: DataFrame, state_dir: str, batch_id: int) -> None:
-    ids = polls.select("poll_id", range_bucket("poll_id").alias("_bucket"))
-    append_state(ids, f"{state_dir}/poll_ids", batch_id, ["_bucket"])
 
-
-_BUCKET_KEYS = ["size", "_bucket"]
+def start_polls_once(polls: DataFrame, path: str, checkpoint: str, lateness: str) -> StreamingQuery:
+    """Stage 1: polls without those that landed again."""
+    once = polls.withWatermark("polled_at", lateness).dropDuplicatesWithinWatermark(["poll_id"])
+    return (
+        once.writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
 
 
-def _with_bucket(df: DataFrame) -> DataFrame:
-    return df.withColumn("_bucket", series_bucket("symbol", "id"))
+def newest_elements(polls: DataFrame) -> DataFrame:
+    """The newest version of every candle and the number of its versions, from polls that each come once."""
+    rank = F.coalesce(F.col("at_num"), F.lit(-1)).alias("_at")
+    values = [c for c in LATEST_COLUMNS if c not in ("symbol", "size", "id", "polled_at", "n_versions")]
+    newest = F.max(F.struct(rank, "polled_at", "poll_id", "pos", *values))
+    rows = poll_ops.observations(polls).groupBy("symbol", "size", "id").agg(newest.alias("v"), F.count("*").alias("n_versions"))
+    return rows.select("symbol", "size", "id", *[F.col("v")[c].alias(c) for c in ("polled_at", *values)], "n_versions")
 
 
-def latest_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Upsert one micro-batch of polls into the table of newest candle versions.
+def put_candles(changed: DataFrame, batch_id: int, out: str) -> None:
+    """Put changed rows in place of those of the same candles.
 
-    The table is kept in buckets of (size, symbols, id range). Only the buckets the
-    batch touches are read back and rewritten, so a batch costs what it
-    changes, not the size of the table.
+    The partitions they touch are written aside first, then replaced. The rows
+    are whole, so doing it again changes nothing.
     """
-    spark = batch.sparkSession
-    polls = _new_polls(batch, state_dir, batch_id).persist()
+    spark = changed.sparkSession
+    changed = changed.withColumn("part", series_bucket("symbol", "id")).persist()
     try:
-        incoming = _with_bucket(poll_ops.latest_versions(polls, with_ties=True))
-        touched = incoming.select(*_BUCKET_KEYS).distinct()
-        previous = current_buckets(
-            spark, f"{state_dir}/result", _LATEST_DDL, _BUCKET_KEYS, before=batch_id, only=touched
-        )
-        both = incoming if previous is None else previous.unionByName(incoming)
-        value_cols = [c for c in LATEST_COLUMNS if c not in ("symbol", "size", "id", "n_versions")]
-        newest = F.max(
-            F.struct("_rank_at", F.col("polled_at").alias("_polled_at"), "_poll_id", "_pos", *value_cols)
-        )
-        merged = both.groupBy("symbol", "size", "id", "_bucket").agg(
-            newest.alias("v"), F.sum("n_versions").cast("bigint").alias("n_versions")
-        )
-        result = merged.select(
-            "symbol", "size", "id",
-            *[F.col("v")[c].alias(c) for c in value_cols],
-            "n_versions",
-            F.col("v._rank_at").alias("_rank_at"),
-            F.col("v._poll_id").alias("_poll_id"),
-            F.col("v._pos").alias("_pos"),
-            "_bucket",
-        )
-        write_buckets(result, touched, f"{state_dir}/result", batch_id, _BUCKET_KEYS)
-        _remember_polls(polls, state_dir, batch_id)
+        held = existing(spark, f"{out}/candles", changed.schema).where(values_of(changed, *_PARTS))
+        held = held.join(changed.select(*_PARTS).distinct(), _PARTS, "left_semi")
+        kept = held.join(changed, ["symbol", "size", "id", "part"], "left_anti")
+        staged = f"{out}/staged/{BATCH}={batch_id}"
+        kept.unionByName(changed).write.mode("overwrite").parquet(staged)
+        replace_partitions(spark.read.schema(changed.schema).parquet(staged), f"{out}/candles", _PARTS)
     finally:
-        polls.unpersist()
+        changed.unpersist()
 
 
 def stream_latest_candle(
@@ -103,22 +73,29 @@ def stream_latest_candle(
     data_dir: str,
     out_dir: str | None = None,
     source: DataFrame | None = None,
+    lateness: str = "2 days",
 ) -> DataFrame:
-    """Maintain the newest version of every candle as polls stream in."""
+    """Maintain the newest version of every candle as polls stream in.
+
+    Two chained queries. The first drops polls that landed again; polls more
+    than ``lateness`` behind the newest are dropped as late. The second keeps
+    each candle's newest version in Spark's state and puts those that a batch
+    changes into the table, partitioned by size and ranges of a symbol's ids.
+    """
     use_utc(spark)
     out = out_dir or run_folder(spark, "latest_stream")
     polls = source if source is not None else stream_table(spark, data_dir, tables.POLL_SNAPSHOTS)
+    start_polls_once(polls, f"{out}/polls", f"{out}/_checkpoint_polls", lateness).awaitTermination()
+    newest = newest_elements(stream_folder(spark, f"{out}/polls", polls.schema))
     query = (
-        polls.writeStream.foreachBatch(lambda df, bid: latest_batch(df, bid, f"{out}/state"))
-        .option("checkpointLocation", f"{out}/_checkpoint")
+        newest.writeStream.foreachBatch(lambda df, batch_id: put_candles(df, batch_id, out))
+        .option("checkpointLocation", f"{out}/_checkpoint_candles")
+        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    result = current_buckets(spark, f"{out}/state/result", _LATEST_DDL, _BUCKET_KEYS)
-    if result is None:
-        return spark.createDataFrame([], _LATEST_DDL).select(*LATEST_COLUMNS)
-    return result.select(*LATEST_COLUMNS)
+    return existing(spark, f"{out}/candles", newest.withColumn("part", F.lit(0).cast("bigint")).schema).select(*LATEST_COLUMNS)
 
 
 _CHANGES_DDL = (
@@ -163,12 +140,7 @@ def stream_new_candles(
     with keyed_state(spark):
         query = writer.start()
     query.awaitTermination()
-    try:
-        changed = spark.read.schema(_CHANGES_DDL).parquet(f"{out}/changes")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        changed = spark.createDataFrame([], _CHANGES_DDL)
+    changed = existing(spark, f"{out}/changes", _CHANGES_DDL)
     standing = changed.groupBy(*poll_ops.NEW_CANDLE_COLUMNS).agg(F.sum("change").alias("change"))
     return standing.where("change > 0").drop("change")
 

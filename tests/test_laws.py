@@ -110,9 +110,8 @@ def test_upsert_ignores_how_messages_are_batched(spark, data_dir, tmp_path):
     once = serving.upsert_latest_candles(spark, data_dir, n_batches=1)
     path = str(tmp_path / "candles")
     serving.upsert_latest_candles(spark, data_dir, n_batches=3, path=path)
-    table = serving.CurrentCandles(spark, path)
-    table.merge("again", serving.staged_serving_rows(spark, data_dir, str(tmp_path / "staged")).where("offset % 2 = 0"))
-    merged = table.table()
+    serving.merge_candles(serving.staged_serving_rows(spark, data_dir, str(tmp_path / "staged")).where("offset % 2 = 0"), path)
+    merged = serving.current_table(spark, path)
     assert once.exceptAll(merged).count() == 0 and merged.exceptAll(once).count() == 0
 
 
