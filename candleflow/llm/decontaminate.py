@@ -45,12 +45,13 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, cont
 
     Texts compare by lower-cased letters and digits. An item of fewer words
     than a shingle matches only documents that are equal to it. Null and empty
-    texts match nothing, and neither do rows without an id.
+    texts match nothing, and neither do rows without an id. Of several texts
+    with one ``item_id`` the one that the document holds most of counts.
     """
     items = items.where("item_id is not null").select("item_id", _words(F.col("text")).alias("words")).where(F.size("words") > 0)
-    items = items.select("item_id", F.array_distinct(_shingles(F.col("words"), shingle_words, _joined)).alias("item"), F.array_sort(F.array_distinct(_shingles(F.col("words"), shingle_words, _hash))).alias("hashes"))
+    items = items.select("item_id", F.xxhash64("words").alias("item_text"), F.array_distinct(_shingles(F.col("words"), shingle_words, _joined)).alias("item"), F.array_sort(F.array_distinct(_shingles(F.col("words"), shingle_words, _hash))).alias("hashes"))
     items = items.withColumn("needed", F.ceil(F.size("item") * F.lit(containment) - 1e-9).cast("int"))
-    signatures = small_side(items.select("item_id", "needed", F.explode(F.slice("hashes", 1, F.size("hashes") - F.col("needed") + 1)).alias("hash")))
+    signatures = small_side(items.select("item_id", "item_text", "needed", F.explode(F.slice("hashes", 1, F.size("hashes") - F.col("needed") + 1)).alias("hash")))
 
     texts = docs.where("doc_id is not null").select("doc_id", _words(F.col("text")).alias("words"))
     # The array is a column of its own, so that exploding it doesn't copy the words to every row; the
@@ -58,15 +59,17 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, cont
     sized = texts.select("doc_id", (F.size("words") - shingle_words + 1).alias("most"), _shingles(F.col("words"), shingle_words, _hash).alias("hashes"))
     hashed = sized.select("doc_id", "most", F.explode_outer("hashes").alias("hash"))
     found = hashed.join(signatures, "hash").where(F.greatest("most", F.lit(1)) >= F.col("needed"))
-    candidates = small_side(found.select("doc_id", "item_id").distinct())
+    candidates = small_side(found.select("doc_id", "item_id", "item_text").distinct())
 
-    pairs = texts.join(candidates, "doc_id").select("doc_id", "item_id", _shingles(F.col("words"), shingle_words, _joined).alias("doc"))
-    held = pairs.join(items, "item_id").select(
-        "doc_id", "item_id", "needed", F.size("item").alias("n_shingles"), F.size(F.array_intersect("item", "doc")).alias("n_found")
+    pairs = texts.join(candidates, "doc_id").select("doc_id", "item_id", "item_text", _shingles(F.col("words"), shingle_words, _joined).alias("doc"))
+    held = pairs.join(items, ["item_id", "item_text"]).select(
+        "doc_id", "item_id", "item_text", "needed", F.size("item").alias("n_shingles"), F.size(F.array_intersect("item", "doc")).alias("n_found")
     )
     # The filter stands after the aggregation: before it, Spark would move it down and split texts for each shingle.
-    counts = held.groupBy("doc_id", "item_id").agg(F.max("n_shingles").alias("n_shingles"), F.max("n_found").alias("n_found"), F.max("needed").alias("needed"))
-    return counts.where("n_found >= needed").drop("needed").withColumn("containment", F.col("n_found") / F.col("n_shingles"))
+    counts = held.groupBy("doc_id", "item_id", "item_text").agg(F.max("n_shingles").alias("n_shingles"), F.max("n_found").alias("n_found"), F.max("needed").alias("needed"))
+    share = (F.col("n_found") / F.col("n_shingles")).alias("containment")
+    best = F.max(F.struct(share, "n_shingles", "n_found")).alias("best")
+    return counts.where("n_found >= needed").groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.n_shingles", "best.n_found", "best.containment")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:

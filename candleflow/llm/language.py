@@ -19,7 +19,9 @@ SIZE = 300
 UNKNOWN = "und"
 #: Characters counted at once.
 STEP = 1 << 20
-_APART = re.compile(r"[\W\d_]+")
+# Signs such as ² and ½ count as word characters but are no letters.
+_NUMERALS = "".join(c for c in map(chr, range(128, 0x20000)) if c.isalnum() and not c.isalpha())
+_APART = re.compile(rf"[\W\d_{_NUMERALS}]+")
 
 
 def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -224,9 +224,13 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """Take the found passages out of the texts; other columns and texts stay as they are.
 
     A text keeps everything around the cut, white space before it included.
-    ``n_chars``, where there is one, follows the new text.
+    ``n_chars``, where there is one, follows the new text. A passage names its
+    document by id alone, so where different texts share an id they stay whole.
     """
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("hash")).groupBy("doc_id")
+    shared = hashed.agg(F.min("hash").alias("least"), F.max("hash").alias("most")).where("least < most")
     spans = passages.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start_word", "end_word"))).alias("spans"))
+    spans = spans.join(shared, "doc_id", "left_anti")
     found = spans.select(F.col("doc_id").alias("spans.doc_id"), "spans")
 
     @F.pandas_udf(T.StringType())

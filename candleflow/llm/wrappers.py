@@ -27,27 +27,33 @@ _TOKEN = re.compile(
 )
 _MARK = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
-#: Elements without content, and those that don't start a block of text.
+#: Elements around the whole page, those without content, and those that don't start a block of text.
+WHOLE = frozenset(("html", "body", "main"))
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that end an open paragraph or list item of the same kind.
 CLOSES_ITSELF = frozenset("p li dt dd tr td th option".split())
-#: Elements, and words in their class, id or role, that never hold the article's own text.
+#: Elements, and names in their class, id or role, that never hold the article's own text.
 APART = frozenset("nav footer aside form button select dialog menu head".split())
 APART_MARKS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent cookie cookies disqus "
     "footer menu modal nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
+#: What may follow such a name: "comment-list". What before it makes it a remark on the page: "has-sidebar".
+BOXES = frozenset("area articles bar block body box button buttons card container content form group inner item items links list panel posts section slot stories unit wrap wrapper".split())
+REMARKS = frozenset("has is no not with without".split())
 ARTICLE = frozenset(("article", "main"))
+HEADINGS = frozenset(f"h{n}" for n in range(1, 7))
 #: Levels of nesting that patterns tell apart; deeper elements count as lying on the last one.
 DEPTH = 40
 #: Different pages that must agree on a text before it counts as part of the template.
 AGREE = 3
 #: Page hashes kept with each piece of a wrapper: the smallest, so that pieces keep those of the same pages.
 MARKS = 8
-#: Of several articles on a page, those with under this share of the longest one's text are teasers.
+#: Of several articles on a page, those with under this share of the longest one's text and without a sentence are teasers.
 TEASER = 0.25
+_SENTENCE = re.compile(r"[.!?…][\"'”’)\]]*$")
 
 
 class Block(NamedTuple):
@@ -56,34 +62,50 @@ class Block(NamedTuple):
     A label is the element's name with its class, id and role words. ``apart``
     tells that any element around the block, however deep, is never the
     article's. ``article`` is the number of the outermost <article> around it,
-    0 in a <main> alone and None outside both.
+    0 in a <main> alone and None outside both. ``linked`` tells that all of the
+    text is in links.
     """
 
     labels: tuple[str, ...]
     text: str
     apart: bool
     article: int | None
+    linked: bool
+
+
+def _names_apart(names: Iterable[str]) -> bool:
+    """Whether a class, id or role says that an element is apart: "ad", "site-footer", "comment-list"."""
+    for name in names:
+        words = re.findall("[a-z]+", name)
+        if words and words[0] not in REMARKS and (words[-1] in APART_MARKS or words[0] in APART_MARKS and words[-1] in BOXES):
+            return True
+    return False
 
 
 def leaves(page: str | None) -> Iterator[Block]:
     """The blocks of text in page order."""
     stack: list[tuple[str, str]] = []
     parts: list[str] = []
-    shut = number = 0
+    shut = number = links = free = 0
     around = dict.fromkeys(ARTICLE, 0)
 
     def block() -> Iterator[Block]:
+        nonlocal free
+        linked, free = not free, 0
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
             article = number if around["article"] else 0 if around["main"] else None
-            yield Block(tuple(label for _, label in stack[:DEPTH]), text, shut > 0, article)
+            yield Block(tuple(label for _, label in stack[:DEPTH]), text, shut > 0, article, linked)
 
     for token in _TOKEN.finditer(page or ""):
         if token["text"]:
             parts.append(token["text"])
+            free += not links and not token["text"].isspace()
             continue
         name = (token["name"] or "").lower()
+        if name == "a":
+            links = not token["end"]
         if not name or name in INLINE and not _MARK.search(token["attributes"]) and not token["end"]:
             continue
         if name in INLINE and token["end"] and not any(x == name for x, _ in stack[-3:]):
@@ -106,16 +128,23 @@ def leaves(page: str | None) -> Iterator[Block]:
                     break
             if token["end"]:
                 continue
-        marks = sorted({w for found in _MARK.findall(token["attributes"]) for w in re.findall(r"[a-z]+", "".join(found).lower())})
-        if name in INLINE and not APART_MARKS & set(marks):
+        names = [x for found in _MARK.findall(token["attributes"]) for x in "".join(found).lower().split()]
+        named = name not in WHOLE and _names_apart(names)
+        if name in INLINE and not named:
             continue
-        apart = name in APART or bool(APART_MARKS & set(marks)) or name == "header" and not any(around.values())
+        apart = name in APART or named or name == "header" and not any(around.values())
+        if name in around and not apart and not number and not around["main"]:
+            # The first article shows that what lies around it isn't apart, whatever its names say.
+            for at, (x, label) in enumerate(stack):
+                if label[0] == "!" and x not in APART and x != "header":
+                    stack[at], shut = (x, label[1:]), shut - 1
         if apart:
             yield from block()
             shut += 1
         if name in around:
             number += name == "article" and not around[name]
             around[name] += 1
+        marks = sorted({w for x in names for w in re.findall("[a-z]+", x)})
         stack.append((name, "!" * apart + ".".join([name, *marks])))
     yield from block()
 
@@ -191,7 +220,7 @@ def pattern(page: str | None) -> Part:
     root = Part("", pages=pages)
     open_parts: list[Part] = [root]
     path: tuple[str, ...] = ()
-    for labels, text, apart, _ in leaves(page):
+    for labels, text, apart, *_ in leaves(page):
         if apart:
             continue
         shared = next((k for k, (x, y) in enumerate(zip(path, labels)) if x != y), min(len(path), len(labels)))
@@ -222,17 +251,19 @@ def template_of(wrapper: Part) -> tuple[list[str], list[str]]:
 
     The path leads down to the last element that has over half of the changing
     text, or to an article on the way there. In an article, only what most of
-    the host's pages have is template text.
+    the host's pages have is template text, and headings never are: articles of
+    a kind share them.
     """
 
-    def slots(part: Part, article: bool) -> Iterator[tuple[Part, bool]]:
+    def slots(part: Part, article: bool, heading: bool = False) -> Iterator[tuple[Part, bool]]:
         """The part's slots for text, and whether each belongs to the template."""
-        article = article or part.label.split(".")[0] in ARTICLE
+        name = part.label.split(".")[0]
+        article, heading = article or name in ARTICLE, heading or name in HEADINGS
         if part.label == "#":
-            agree = part.text is not None and len(part.pages) >= AGREE
+            agree = part.text is not None and len(part.pages) >= AGREE and not (article and heading)
             yield part, agree and (not article or 2 * len({*part.pages} & {*wrapper.pages}) > len(wrapper.pages))
         for x in part.parts:
-            yield from slots(x, article)
+            yield from slots(x, article, heading)
 
     def varying(part: Part, article: bool = False) -> int:
         return sum(slot.chars for slot, fixed in slots(part, article) if not fixed)
@@ -252,7 +283,8 @@ def main_text(page: str | None, path: list[str], fixed: Iterable[str] = ()) -> s
     """A page's main text: what lies on the host's path, without template texts.
 
     If there are articles in it, the rest goes, and so do the teasers beside a
-    longer article. A page without the path is taken whole.
+    longer article: short ones without a sentence outside links. A page without
+    the path is taken whole.
     """
     fixed = set(fixed)
     found = [x for x in leaves(page) if not x.apart]
@@ -263,7 +295,9 @@ def main_text(page: str | None, path: list[str], fixed: Iterable[str] = ()) -> s
         if x.article is not None:
             sizes[x.article] = sizes.get(x.article, 0) + len(x.text)
     longest = max((size for article, size in sizes.items() if article), default=0)
-    return " ".join(x.text for x in own if not sizes or x.article == 0 or x.article and sizes[x.article] >= TEASER * longest)
+    told = {x.article for x in own if not x.linked and _SENTENCE.search(x.text)}
+    kept = {article for article, size in sizes.items() if article == 0 or article in told or size >= TEASER * longest}
+    return " ".join(x.text for x in own if not sizes or x.article in kept)
 
 
 @F.pandas_udf(T.StringType())
@@ -275,8 +309,8 @@ def learn_wrappers(pages: DataFrame, spread: int = 64) -> DataFrame:
     """``host, wrapper`` for every host, inferred from all its pages.
 
     Each batch of pages folds into one pattern per host before anything is
-    shuffled, and a host's patterns merge in two steps, ``spread`` groups
-    first, so a host with a third of all pages is no burden to one task.
+    shuffled, and a host's patterns merge step by step, ``spread`` or so at a
+    time, so a host with a third of all pages is no burden to one task.
     """
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -289,11 +323,10 @@ def learn_wrappers(pages: DataFrame, spread: int = 64) -> DataFrame:
             yield pa.record_batch([pa.array([x[k] for x in rows], pa.string()) for k in (0, 1)], ["host", "wrapper"])
 
     found = pages.select("host", "html").mapInArrow(local, "host string, wrapper string")
-    some = found.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(spread)).alias("part"))
-    merged = some.agg(F.collect_list("wrapper").alias("wrappers"))
-    halfway = merged.select("host", _merge_all("wrappers").alias("wrapper"))
-    whole = halfway.groupBy("host").agg(F.collect_list("wrapper").alias("wrappers"))
-    return whole.select("host", _merge_all("wrappers").alias("wrapper"))
+    for groups in (spread**2, spread, 1):
+        some = found.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(groups)).alias("part"))
+        found = some.agg(F.collect_list("wrapper").alias("wrappers")).select("host", _merge_all("wrappers").alias("wrapper"))
+    return found
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -255,3 +255,38 @@ def test_wrappers_choose_the_text_within_articles(spark):
     found = {r.page_id: r.text for r in wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert all(found[i] == f"Title {i} {text}" for i, text in texts.items())
     assert all(found[k] == f"Title 9 {prose(9, 40)} Only here" for k in range(10, 30))
+
+
+def test_signs_without_letters_have_no_language():
+    assert len(language.ranked("² ½ ①② 12 _")) == 0 and len(language.ranked("²a")) > 0
+
+
+def test_benchmark_items_that_share_an_id(spark):
+    texts = {1: prose(1, 100), 2: prose(2, 300)}
+    items = spark.createDataFrame([(7, texts[1][:150]), (7, prose(9, 90)), (7, prose(2, 300))], "item_id long, text string")
+    found = decontaminate.contaminated(frame(spark, texts), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 7), (2, 7)]
+
+
+def test_texts_that_share_an_id_stay_whole(spark):
+    shared = prose(77, 80, 5000)
+    rows = [(1, prose(1, 30) + " " + shared), (2, prose(2, 30) + " " + shared), (3, prose(3, 200) + " " + shared), (3, "short one")]
+    docs = frame(spark, rows)
+    cut = sorted((r.doc_id, len(r.text.split())) for r in passages.cut_passages(docs, passages.repeated_passages(docs)).collect())
+    assert cut == [(1, 110), (2, 30), (3, 2), (3, 280)]
+
+
+def test_class_names_and_short_articles():
+    # Made-up pages: names that only sound like adverts, and a short second article beside a teaser.
+    page = "<body class='single has-sidebar'><div class='sidebar'><article><p class='social-history'>A b.</p><div class='comment-list'>nice</div><p class=site-footer>c</p></article></div></body>"
+    assert wrappers.main_text(page, []) == "A b."
+    long = "word " * 100
+    page = f"<article><p>{long}</p></article><article><h2>B</h2><p>Short but told.</p></article><article><a href=x>More to read.</a></article>"
+    assert wrappers.main_text(page, []) == f"{long}B Short but told."
+
+
+def test_headings_that_articles_share_stay(spark):
+    page = "<article><h1>Dish {0}</h1><h2>Ingredients</h2><p>{1}</p></article>"
+    rows = [(i, "https://food.example/", page.format(i, prose(i, 30))) for i in range(8)]
+    found = wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Dish {i} Ingredients {prose(i, 30)}" for i in range(8)}
