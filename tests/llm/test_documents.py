@@ -290,3 +290,7 @@ def test_headings_that_articles_share_stay(spark):
     rows = [(i, "https://food.example/", page.format(i, prose(i, 30))) for i in range(8)]
     found = wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in found} == {i: f"Dish {i} Ingredients {prose(i, 30)}" for i in range(8)}
+
+
+def test_many_short_texts_hold_no_passage(spark):
+    assert passages.repeated_passages(frame(spark, {i: prose(1, 45) for i in range(20)})).collect() == []
