@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from candleflow.llm.joins import small_side
@@ -39,45 +39,67 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(x) for x in columns], ["gram", "before", "after", "target", "background"])
 
 
+def _own_counts(text: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """How often each word stands in its own text."""
+    order = np.lexsort((word, text))
+    new = np.r_[True, (np.diff(text[order]) != 0) | (np.diff(word[order]) != 0)][: len(order)]
+    sizes = np.diff(np.r_[np.flatnonzero(new), len(order)])
+    out = np.empty(len(order), np.int64)
+    out[order] = np.repeat(sizes, sizes)
+    return out
+
+
 def _of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's different word pairs with their counts; a text without words gives one row."""
+    """Each text's different word pairs and how often it has them, their first and their second word.
+
+    A text without words gives one row.
+    """
     for block in blocks(batches):
-        grams, _, _, rows = _grams(block.column("text"))
+        grams, before, after, rows = _grams(block.column("text"))
         tokens = np.diff(rows)
         text = np.repeat(np.arange(len(tokens)), tokens)
+        counts = [_own_counts(text, x) for x in (grams, before, after)]
         order = np.lexsort((grams, text))
-        grams, text = grams[order], text[order]
-        new = np.flatnonzero(np.r_[True, (np.diff(text) != 0) | (grams[1:] != grams[:-1])][: len(grams)])
+        new = order[np.r_[True, (np.diff(text[order]) != 0) | (np.diff(grams[order]) != 0)][: len(order)]]
         empty = np.flatnonzero(tokens == 0)
         ids = block.column("row").to_numpy()
-        text, gram = np.r_[text[new], empty], np.r_[grams[new], ids[empty]]
-        count = np.r_[np.diff(np.r_[new, len(grams)]), np.zeros(len(empty), np.int64)]
-        columns = [pa.array(ids[text]), block.column("doc_id").take(pa.array(text)), pa.array(tokens[text]), pa.array(gram), pa.array(count)]
-        yield pa.record_batch(columns, ["row", "doc_id", "n_tokens", "gram", "n"])
+        columns = [np.r_[grams[new], ids[empty]], *(np.r_[x[new], np.zeros(len(empty), np.int64)] for x in counts)]
+        text = np.r_[text[new], empty]
+        names = ["row", "doc_id", "n_tokens", "gram", "n", "n_before", "n_after"]
+        yield pa.record_batch([pa.array(ids[text]), block.column("doc_id").take(pa.array(text)), pa.array(tokens[text]), *map(pa.array, columns)], names)
+
+
+MODELS = ("target", "background")
 
 
-def loss_differences(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``gram, difference`` of every word pair: its loss in the target model minus that in the background model.
+def count_models(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, Row]:
+    """Counts of every word pair, of its first and of its second word, in both models; and their sizes.
 
-    Both models count all documents and share one vocabulary. A pair's
-    estimate leans on its second word's, as if seen ``PRIOR`` times.
+    Both models count all documents and share one vocabulary: ``words`` is its size.
     """
-    wanted = wanted.select(F.col("doc_id").cast("long")).distinct().withColumn("wanted", F.lit(1.0))
     # The list grows with the corpus, so it is joined in the way that holds at every size.
     marked = docs.join(wanted.hint("merge"), "doc_id", "left").select("text", F.coalesce("wanted", F.lit(0.0)).alias("wanted"))
     found = marked.mapInArrow(_count, "gram long, before long, after long, target long, background long")
-    models = ("target", "background")
-    pairs = found.groupBy("gram", "before", "after").agg(*(F.sum(m).alias(m) for m in models)).checkpoint()
-    contexts = small_side(pairs.groupBy("before").agg(*(F.sum(m).alias(f"{m}_before") for m in models)))
-    singles = small_side(pairs.groupBy("after").agg(*(F.sum(m).alias(f"{m}_after") for m in models)))
-    size = singles.agg(F.count("*").alias("words"), *(F.coalesce(F.sum(f"{m}_after"), F.lit(0)).alias(m) for m in models)).first()
+    pairs = found.groupBy("gram", "before", "after").agg(*(F.sum(m).alias(m) for m in MODELS)).checkpoint()
+    contexts = small_side(pairs.groupBy("before").agg(*(F.sum(m).alias(f"{m}_before") for m in MODELS)))
+    singles = small_side(pairs.groupBy("after").agg(*(F.sum(m).alias(f"{m}_after") for m in MODELS)))
+    size = singles.agg(F.count("*").alias("words"), *(F.coalesce(F.sum(f"{m}_after"), F.lit(0)).alias(m) for m in MODELS)).first()
+    return pairs.join(contexts, "before").join(singles, "after").drop("before", "after"), size
+
+
+def _loss(model: str, size: Row, own: int) -> Column:
+    """Loss of a word after the one before it, in a model without the document itself.
 
-    def log_probability(m: str) -> Column:
-        single = (F.col(f"{m}_after") + 1) / F.lit(float(size[m] + size["words"]))
-        return F.log((F.col(m) + PRIOR * single) / (F.col(f"{m}_before") + PRIOR))
+    ``own`` is 1 if the model counted the document. A pair's estimate leans on
+    its second word's, as if seen ``PRIOR`` times.
+    """
+
+    def count(name: str, mine: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(0)) - own * F.col(mine)
 
-    difference = log_probability("background") - log_probability("target")
-    return pairs.join(contexts, "before").join(singles, "after").select("gram", difference.alias("difference"))
+    # For a document that isn't wanted, the sums with ``own`` go unused and may make no sense.
+    single = F.try_divide(count(f"{model}_after", "n_after") + 1, F.lit(float(size[model] + size["words"])) - own * F.col("n_tokens"))
+    return -F.log(F.try_divide(count(model, "n") + PRIOR * single, count(f"{model}_before", "n_before") + PRIOR))
 
 
 def cross_entropy_difference(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -85,19 +107,26 @@ def cross_entropy_difference(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Two word-pair models of the same smoothing are counted over the whole
     corpus: the target on documents whose ``doc_id`` is in ``wanted``, the
-    background on all. The models grow with the corpus, so they stay a table
-    that each document's pairs are joined with; Spark splits the pairs that
-    very many documents have. Returns ``doc_id, n_tokens, score``: the mean
-    over the text's words of target loss minus background loss, in nats;
-    lower means closer to the wanted text. Texts without words have a null
-    score. With nothing wanted, the target is uniform.
+    background on all. A document is scored by both without its own counts, so
+    that one on the list is judged by its likeness to the others and not by
+    being there. The models grow with the corpus, so they stay a table that
+    each document's pairs are joined with; Spark splits the pairs that very
+    many documents have. Returns ``doc_id, n_tokens, score``: the mean over the
+    text's words of target loss minus background loss, in nats; lower means
+    closer to the wanted text. Texts without words have a null score. With
+    nothing wanted, the target is uniform.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    model = loss_differences(docs, wanted)
+    wanted = wanted.select(F.col("doc_id").cast("long")).distinct().withColumn("wanted", F.lit(1.0))
+    model, size = count_models(docs, wanted)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    held = rows.mapInArrow(_of_texts, "row long, doc_id long, n_tokens long, gram long, n long")
-    sums = held.join(model.hint("merge"), "gram", "left").groupBy("row", "doc_id", "n_tokens").agg(F.sum(F.col("n") * F.col("difference")).alias("total"))
-    return sums.select("doc_id", "n_tokens", F.when(F.col("n_tokens") > 0, F.col("total") / F.col("n_tokens")).alias("score"))
+    held = rows.mapInArrow(_of_texts, "row long, doc_id long, n_tokens long, gram long, n long, n_before long, n_after long")
+    # Whether a document is wanted is joined to its sums, so both are taken.
+    totals = [F.sum(F.col("n") * (_loss("target", size, own) - _loss("background", size, 1))).alias(f"total_{own}") for own in (0, 1)]
+    sums = held.join(model.hint("merge"), "gram", "left").groupBy("row", "doc_id", "n_tokens").agg(*totals)
+    total = F.when(F.col("wanted").isNull(), F.col("total_0")).otherwise(F.col("total_1"))
+    score = F.when(F.col("n_tokens") > 0, total / F.col("n_tokens"))
+    return sums.join(wanted, "doc_id", "left").select("doc_id", "n_tokens", score.alias("score"))
 
 
 def likeness_to_good_documents(spark, data_dir: str) -> DataFrame:

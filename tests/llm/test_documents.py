@@ -294,3 +294,27 @@ def test_headings_that_articles_share_stay(spark):
 
 def test_many_short_texts_hold_no_passage(spark):
     assert passages.repeated_passages(frame(spark, {i: prose(1, 45) for i in range(20)})).collect() == []
+
+
+def test_scores_leave_the_document_out(spark):
+    # Made-up texts of three phrases in random order; wanted texts have one that others lack.
+    def text(i):
+        rng = np.random.default_rng(i)
+        return " ".join(rng.choice(["kind words here", "b c d", "x y" if i % 2 else "never mind that"]) for _ in range(4 + i % 5))
+
+    texts = {i: text(i) for i in range(40)}
+    wanted = {i for i in texts if i % 2 and i < 20}
+    pairs = {i: list(zip([None, *t.split()], t.split())) for i, t in texts.items()}
+    vocabulary = len({w for t in texts.values() for w in t.split()})
+
+    def loss(i, members):
+        held = [p for j in members if j != i for p in pairs[j]]
+        both, before, after = Counter(held), Counter(p[0] for p in held), Counter(p[1] for p in held)
+        single = lambda w: (after[w] + 1) / (len(held) + vocabulary)
+        return -sum(np.log((both[p] + 5 * single(p[1])) / (before[p[0]] + 5)) for p in pairs[i]) / len(pairs[i])
+
+    docs = frame(spark, texts)
+    found = {r.doc_id: r.score for r in cross_entropy.cross_entropy_difference(docs, docs.where(F.col("doc_id").isin(list(wanted)))).collect()}
+    assert all(found[i] == pytest.approx(loss(i, wanted) - loss(i, texts)) for i in texts)
+    listed, alike, others = ([found[i] for i in texts if x(i)] for x in (lambda i: i in wanted, lambda i: i % 2 and i >= 20, lambda i: i % 2 == 0))
+    assert abs(np.median(listed) - np.median(alike)) < 0.15 < np.median(others) - np.median(alike)
