@@ -1,4 +1,4 @@
-"""Candle series as charts need them: without gaps, and with trading indicators."""
+"""Candle series as charts and traders need them: without gaps, with indicators, trades and quotes."""
 
 from __future__ import annotations
 
@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from candleflow.functions.epochs import epoch_text_to_long
+from candleflow.functions.epochs import epoch_text_to_long, seconds_between
+from candleflow.operators.asof import running_max
+from candleflow.operators.normalize import processed_select, with_parsed_payload
+from candleflow.sources.topics import scan_topic_pattern
 
 PRICES = ["open", "close", "min", "max"]
 SERIES = ["symbol", "timeframe"]
@@ -112,3 +115,60 @@ def indicators(current: DataFrame, average: int = 20, strength: int = 14, width:
         F.when((F.col("n") > strength) & (moved > 0), 100 * F.col("rises") / moved).alias("rsi_14"),
         F.when(F.col("n") >= strength, F.col("range")).alias("atr_14"),
     )
+
+
+def breakouts(current: DataFrame, rise: int = 20, fall: int = 10, width: int = SLICE) -> DataFrame:
+    """Trades of a breakout strategy, one row for each position it opened.
+
+    It buys when a close is above every maximum of the ``rise`` candles before,
+    and sells at the first later close below every minimum of the ``fall``
+    candles before. It holds one position of a series at most; one that is
+    still open has no exit.
+
+    Only candles with a signal go through the series in order. A signal to buy
+    or to sell sets what is held afterwards, whatever was before; one for both
+    turns it round.
+    """
+    order = Window.partitionBy(*SERIES, "slice").orderBy("n")
+    rows = in_slices(numbered(usable_candles(current)), rise, width)
+    buy = (F.col("n") > rise) & (F.col("close") > F.max("max").over(order.rowsBetween(-rise, -1)))
+    sell = (F.col("n") > fall) & (F.col("close") < F.min("min").over(order.rowsBetween(-fall, -1)))
+    signals = rows.withColumns({"buy": F.coalesce(buy, F.lit(False)), "sell": F.coalesce(sell, F.lit(False))}).where("own and (buy or sell)")
+
+    series = Window.partitionBy(*SERIES).orderBy("n")
+    before = series.rowsBetween(Window.unboundedPreceding, -1)
+    turns = F.coalesce(F.count_if(F.col("buy") & F.col("sell")).over(before), F.lit(0))
+    signals = signals.withColumn("turns", turns)
+    # What the last signal for one thing only left, and how many turned it round since.
+    last = F.last(F.when(F.col("buy") != F.col("sell"), F.struct(F.col("buy").cast("int").alias("held"), "turns")), ignorenulls=True).over(before)
+    signals = signals.withColumn("last", last)
+    held = (F.coalesce(F.col("last.held"), F.lit(0)) + F.col("turns") - F.coalesce(F.col("last.turns"), F.lit(0))) % 2
+    deals = signals.withColumn("held", held).where("held = 0 and buy or held = 1 and sell")
+    out = F.lead(F.struct("period", "candle_from", "close", "n")).over(series)
+    trades = deals.withColumn("out", out).where("held = 0")
+    return trades.select(
+        *SERIES,
+        F.col("period").alias("entry_period"), F.col("candle_from").alias("entry_at"), F.col("close").alias("entry_price"),
+        F.col("out.period").alias("exit_period"), F.col("out.candle_from").alias("exit_at"), F.col("out.close").alias("exit_price"),
+        (F.col("out.n") - F.col("n")).alias("n_candles"),
+        (F.try_divide(F.col("out.close"), F.col("close")) - 1).alias("gain"),
+    )
+
+
+def match_quotes(trades: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each trade with the vendor's newest quote that had arrived by then.
+
+    Candles of every size serve as quotes of their instrument. The newest is
+    the one updated last, even if an older one arrived after it.
+    """
+    parsed = processed_select(with_parsed_payload(scan_topic_pattern(messages), "timestamp"), F.col("timestamp").alias("at"))
+    quote = F.struct("executed_at", F.col("ask").cast("double").alias("ask"), F.col("bid").cast("double").alias("bid"))
+    complete = F.col("active_id").isNotNull() & F.col("executed_at").isNotNull() & F.col("ask").isNotNull() & F.col("bid").isNotNull()
+    arrived = parsed.groupBy("active_id", "at").agg(F.max(F.when(complete, quote)).alias("quote")).where("quote is not null")
+    asked = trades.select("active_id", F.col("ts").alias("at"), "seq", "symbol", "price")
+    known = running_max(asked.unionByName(arrived, allowMissingColumns=True), ["active_id"], "quote").where("seq is not null")
+    middle = (F.col("known.ask") + F.col("known.bid")) / 2
+    return known.select(
+        "seq", "symbol", F.col("at").alias("ts"), "price", F.col("known.executed_at").alias("quote_at"), "known.ask", "known.bid",
+        seconds_between(F.col("at"), F.col("known.executed_at")).alias("age_s"), (F.try_divide(F.col("price"), middle) - 1).alias("deviation"),
+    )

@@ -1,18 +1,19 @@
-"""Find messages that were lost: never sent, or deleted before they were read."""
+"""Find messages that were lost or outdated: never sent, deleted before they were read, or changed since."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candleflow.functions.topics import is_series_topic
+from candleflow.functions.epochs import epoch_nanos_to_timestamp, epoch_text_to_long
+from candleflow.functions.topics import is_series_topic, topic_name
+from candleflow.operators.asof import running_max
 from candleflow.operators.feed import parsed_fields
 from candleflow.operators.polls import CANDLE_VALUE_FIELDS
 from candleflow.sources.topics import NO_POSITION
 
 LOST_COLUMNS = ["topic", "symbol", "size", "id", "poll_id", "polled_at", "n_detected", *CANDLE_VALUE_FIELDS]
 _PARTITION = ["group_id", "topic", "partition"]
-_HOUR = 3600
 
 
 def lost_candles(detected: DataFrame, messages: DataFrame) -> DataFrame:
@@ -30,6 +31,32 @@ def lost_candles(detected: DataFrame, messages: DataFrame) -> DataFrame:
     return lost.select("topic", "symbol", "size", "id", "first.*", "n_detected").select(*LOST_COLUMNS)
 
 
+CORRECTED = ["open", "close", "min", "max", "ask", "bid", "volume"]
+
+
+def corrections(published: DataFrame, latest: DataFrame) -> DataFrame:
+    """Final versions of published candles whose values changed until they closed.
+
+    ``published`` has the current row of every published candle, ``latest`` the
+    newest polled version. It is final if it was polled at or after the
+    candle's end; open candles are left alone.
+    """
+    start, end = (epoch_text_to_long(F.col(c)) for c in ("from", "to"))
+    final = latest.where(start.isNotNull() & (F.unix_micros("polled_at") >= end * 1_000_000)).withColumn("_at", epoch_nanos_to_timestamp(F.col("at")))
+    sent = published.select(
+        "symbol", F.col("timeframe").alias("size"), F.col("period").alias("id"), F.col("executed_at").alias("published_at"),
+        F.struct(*CORRECTED).alias("_sent"),
+    )
+    changed = F.lit(False)
+    for c in CORRECTED:
+        changed |= ~F.col(c).eqNullSafe(F.col("_sent")[c])
+    rows = final.join(sent, ["symbol", "size", "id"]).where((F.col("_at") > F.col("published_at")) & changed)
+    return rows.select(
+        topic_name(F.col("symbol"), F.col("size")).alias("topic"), "symbol", "size", "id", "published_at",
+        F.col("_sent.close").alias("published_close"), "polled_at", *CANDLE_VALUE_FIELDS,
+    )
+
+
 def expired_unread(messages: DataFrame, offsets: DataFrame, hours: int = 24) -> DataFrame:
     """Messages that the broker deleted ``hours`` after their time, before a consumer had read them.
 
@@ -39,8 +66,7 @@ def expired_unread(messages: DataFrame, offsets: DataFrame, hours: int = 24) ->
     it by the time it was deleted.
 
     The highest offset committed by then is a running maximum over commits and
-    deletions in order of time. It is taken in two steps, over the hours of a
-    partition and within each hour, so that a hot partition spreads over tasks.
+    deletions in order of time.
     """
     commits = offsets.where(F.col("committed_offset") != NO_POSITION)
     first = F.min(F.struct("committed_at", "committed_offset"))["committed_offset"]
@@ -52,15 +78,8 @@ def expired_unread(messages: DataFrame, offsets: DataFrame, hours: int = 24) ->
     due = due.where(F.col("start").isNull() | (F.col("offset") >= F.col("start"))).select(*_PARTITION, "at", "offset")
 
     made = commits.select(*_PARTITION, F.col("committed_at").alias("at"), "committed_offset")
-    events = due.unionByName(made, allowMissingColumns=True).withColumn("hour", F.floor(F.unix_seconds("at") / _HOUR))
-    earlier = Window.partitionBy(*_PARTITION).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    by_hour = events.groupBy(*_PARTITION, "hour").agg(F.max("committed_offset").alias("highest"))
-    before = by_hour.select(*_PARTITION, "hour", F.max("highest").over(earlier).alias("before"))
-    # By range: commits of the same instant count.
-    within = Window.partitionBy(*_PARTITION, "hour").orderBy("at")
-    running = events.withColumn("within", F.max("committed_offset").over(within)).where(F.col("offset").isNotNull())
-    position = F.greatest("within", "before")
-    judged = running.join(before, [*_PARTITION, "hour"]).withColumn("unread", F.coalesce(position <= F.col("offset"), F.lit(True)))
+    judged = running_max(due.unionByName(made, allowMissingColumns=True), _PARTITION, "committed_offset").where(F.col("offset").isNotNull())
+    judged = judged.withColumn("unread", F.coalesce(F.col("known") <= F.col("offset"), F.lit(True)))
     unread = F.when(F.col("unread"), F.col("offset"))
     found = judged.groupBy(*_PARTITION).agg(
         F.count("*").alias("n_expired"), F.count(unread).alias("n_unread"), F.min(unread).alias("first_unread"), F.max(unread).alias("last_unread")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candleflow.operators import charts, serving
 from candleflow.operators import polls as poll_ops
+from candleflow.operators import trades as trade_ops
 from candleflow.plans.trades import build_candles
 from candleflow.session import use_utc
 from candleflow.sources import tables
@@ -22,3 +23,16 @@ def candle_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving average with bands, relative strength and average true range of every published candle."""
     use_utc(spark)
     return charts.indicators(serving.current_candles(tables.feed_messages(spark, data_dir)))
+
+
+def backtest_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades and gains of a breakout strategy on every published series."""
+    use_utc(spark)
+    return charts.breakouts(serving.current_candles(tables.feed_messages(spark, data_dir)))
+
+
+def match_trades_to_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trade with the published quote known at that moment, its age and how far the price was off."""
+    use_utc(spark)
+    clean, _ = trade_ops.clean_ticks(tables.ticks(spark, data_dir))
+    return charts.match_quotes(clean, tables.feed_messages(spark, data_dir))

@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB) for the chart jobs, used to test them."""
 
-from candleflow.plans.messages_sql import UPSERT_LATEST_CANDLES_SQL
+from candleflow.plans.messages_sql import NORMALIZED_WITH_TIME_SQL, UPSERT_LATEST_CANDLES_SQL
 from candleflow.plans.polls_sql import LATEST_CANDLE_VERSION_SQL
-from candleflow.plans.trades_sql import BUILD_CANDLES_SQL
+from candleflow.plans.trades_sql import BUILD_CANDLES_SQL, CLEAN_TICKS_SQL
 
 FILL_CANDLE_GAPS_SQL = f"""
 WITH latest AS ({LATEST_CANDLE_VERSION_SQL}), built AS ({BUILD_CANDLES_SQL}),
@@ -56,3 +56,44 @@ SELECT symbol, timeframe, period, candle_from, "close",
        CASE WHEN n >= 14 THEN reach END AS atr_14
 FROM sums
 """
+
+# Positions are followed candle by candle.
+BACKTEST_BREAKOUTS_SQL = f"""
+WITH RECURSIVE {USABLE},
+signals AS (
+  SELECT *, n > 20 AND "close" > max(high) OVER (w ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS buy,
+         n > 10 AND "close" < min(low) OVER (w ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS sell
+  FROM usable WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY n)
+),
+told AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, timeframe ORDER BY n) AS k FROM signals WHERE buy OR sell
+),
+steps AS (
+  SELECT symbol, timeframe, k, buy AS held, CASE WHEN buy THEN 'in' END AS deal FROM told WHERE k = 1
+  UNION ALL
+  SELECT t.symbol, t.timeframe, t.k, CASE WHEN s.held THEN NOT t.sell ELSE t.buy END,
+         CASE WHEN s.held AND t.sell THEN 'out' WHEN NOT s.held AND t.buy THEN 'in' END
+  FROM steps s JOIN told t ON t.symbol = s.symbol AND t.timeframe = s.timeframe AND t.k = s.k + 1
+),
+deals AS (
+  SELECT t.*, s.deal, lead(struct_pack(period := period, at := candle_from, price := "close", n := n)) OVER (PARTITION BY t.symbol, t.timeframe ORDER BY t.n) AS o
+  FROM told t JOIN steps s USING (symbol, timeframe, k) WHERE s.deal IS NOT NULL
+)
+SELECT symbol, timeframe, period AS entry_period, candle_from AS entry_at, "close" AS entry_price,
+       o.period AS exit_period, o.at AS exit_at, o.price AS exit_price, o.n - n AS n_candles,
+       CASE WHEN "close" <> 0 THEN o.price / "close" - 1 END AS gain
+FROM deals WHERE deal = 'in'
+"""
+
+MATCH_TRADES_TO_QUOTES_SQL = f"""
+WITH trades AS ({CLEAN_TICKS_SQL}), normalized AS ({NORMALIZED_WITH_TIME_SQL}),
+quotes AS (SELECT * FROM normalized WHERE active_id IS NOT NULL AND executed_at IS NOT NULL AND ask IS NOT NULL AND bid IS NOT NULL),
+arrivals AS (
+  SELECT active_id, arrived, max((executed_at, CAST(ask AS DOUBLE), CAST(bid AS DOUBLE))) AS q FROM quotes GROUP BY ALL
+),
+known AS (SELECT active_id, arrived, max(q) OVER (PARTITION BY active_id ORDER BY arrived) AS q FROM arrivals),
+matched AS (SELECT t.*, k.q[1] AS quote_at, k.q[2] AS q_ask, k.q[3] AS q_bid FROM trades t ASOF LEFT JOIN known k ON t.active_id = k.active_id AND t.ts >= k.arrived)
+SELECT seq, symbol, ts, price, quote_at, q_ask AS ask, q_bid AS bid, (epoch_us(ts) - epoch_us(quote_at)) / 1e6 AS age_s,
+       CASE WHEN q_ask + q_bid <> 0 THEN price / ((q_ask + q_bid) / 2) - 1 END AS deviation
+FROM matched
+"""

@@ -87,6 +87,12 @@ SELECT replace(topic, 'ingestion', 'processed') AS topic, {_PROCESSED_FIELDS_SQL
 FROM parsed WHERE regexp_full_match(topic, 'ingestion_src_api.*')
 """
 
+NORMALIZED_WITH_TIME_SQL = f"""
+WITH {_PARSED}
+SELECT "timestamp" AS arrived, {_PROCESSED_FIELDS_SQL}
+FROM parsed WHERE regexp_full_match(topic, 'ingestion_src_api.*')
+"""
+
 READ_PROCESSED_MESSAGES_SQL = f"""
 WITH {_PARSED}
 SELECT replace(topic, 'ingestion', 'processed') AS topic, active_id, size AS timeframe,

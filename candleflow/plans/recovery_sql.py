@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the jobs that find lost messages and serve polled candles, used to test them."""
 
-from candleflow.plans.messages_sql import _PARSED
-from candleflow.plans.polls_sql import POLL_NEW_CANDLES_SQL
+from candleflow.plans.messages_sql import _PARSED, UPSERT_LATEST_CANDLES_SQL
+from candleflow.plans.polls_sql import LATEST_CANDLE_VERSION_SQL, POLL_NEW_CANDLES_SQL
 
 REPUBLISH_LOST_CANDLES_SQL = f"""
 WITH detected AS ({POLL_NEW_CANDLES_SQL}), {_PARSED}
@@ -73,3 +73,15 @@ SELECT topic, field, type, count(*) AS n_messages, any_value(n_objects) AS n_obj
        field IN ('active_id', 'size', 'at', 'from', 'to', 'id', 'open', 'close', 'min', 'max', 'ask', 'bid', 'volume', 'phase') AS known
 FROM typed JOIN totals USING (topic) GROUP BY topic, field, type
 """
+
+_CHANGED = " OR ".join(f'l."{c}" IS DISTINCT FROM p."{c}"' for c in ("open", "close", "min", "max", "ask", "bid", "volume"))
+
+CORRECT_PUBLISHED_CANDLES_SQL = f"""
+WITH published AS ({UPSERT_LATEST_CANDLES_SQL}), latest AS ({LATEST_CANDLE_VERSION_SQL})
+SELECT 'ingestion_src_api_iq_' || l.symbol || '_' || CAST(l.size AS VARCHAR) || '_json' AS topic, l.symbol, l.size, l.id,
+       p.executed_at AS published_at, p."close" AS published_close, l.polled_at, l.active_id, l."at", l."from", l."to",
+       l.open, l."close", l.min, l.max, l.ask, l.bid, l.volume, l.phase
+FROM latest l JOIN published p ON p.symbol = l.symbol AND p.timeframe = l.size AND p.period = l.id
+WHERE TRY_CAST(l."from" AS BIGINT) IS NOT NULL AND epoch_us(l.polled_at) >= TRY_CAST(l."to" AS BIGINT) * 1000000
+  AND CASE WHEN regexp_full_match(l."at", '[0-9]+') THEN TRY_CAST(l."at" AS BIGINT) // 1000 END > epoch_us(p.executed_at) AND ({_CHANGED})
+"""

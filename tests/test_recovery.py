@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from candleflow.operators import charts, feed, fields, recovery, serving
-from candleflow.plans.recovery import republish_lost_candles
+from candleflow.plans.recovery import correct_published_candles, republish_lost_candles
 from candleflow.sources.transport import FileTransport
 from candleflow.streaming.normalize import start_console_preview
 from candleflow.streaming.serve import serve_polled_candles
@@ -28,6 +29,11 @@ def test_second_run_republishes_nothing(spark, smallest, tmp_path):
     assert republish_lost_candles(spark, smallest, str(tmp_path)).count() == 0
 
 
+def test_second_run_corrects_nothing(spark, sf001, tmp_path):
+    assert correct_published_candles(spark, sf001, str(tmp_path)).count() > 0
+    assert correct_published_candles(spark, sf001, str(tmp_path)).count() == 0
+
+
 def test_serving_again_adds_nothing(spark, smallest, tmp_path):
     def counts():
         rows = serve_polled_candles(spark, smallest, str(tmp_path)).count()
@@ -82,6 +88,25 @@ def test_indicators_do_not_depend_on_slices(spark):
     assert whole[18].sma_20 is None and whole[13].rsi_14 is None and whole[13].atr_14 is not None and whole[200].atr_14 is None
 
 
+def test_breakouts_follow_one_position(spark):
+    # Made-up candles whose minimum can lie above their maximum, so that some signal both ways.
+    rng = random.Random(3)
+    rows = [("A", 60, i, START + dt.timedelta(minutes=i), *(float(rng.randrange(12)) for _ in range(3))) for i in range(600)]
+    current = spark.createDataFrame(rows, "symbol STRING, timeframe INT, period INT, candle_from TIMESTAMP, close DOUBLE, min DOUBLE, max DOUBLE")
+    want, entry = [], None
+    for i, (*_, close, _, _) in enumerate(rows):
+        buy = i >= 3 and close > max(r[6] for r in rows[i - 3 : i])
+        sell = i >= 2 and close < min(r[5] for r in rows[i - 2 : i])
+        if entry is None and buy:
+            entry = i
+        elif entry is not None and sell:
+            want.append((entry, i))
+            entry = None
+    want += [(entry, None)] if entry is not None else []
+    found = charts.breakouts(current, rise=3, fall=2, width=50).collect()
+    assert sorted((r.entry_period, r.exit_period) for r in found) == want and len(want) > 20
+
+
 def test_preview_prints_whole_values(spark, tmp_path, capfd):
     name = "ingestion_src_api_iq_" + "LONG" * 20 + "_60_json"
     feed_of(spark, ['{"id":7,"open":1.5}'], name).write.parquet(f"{tmp_path}/feed")
