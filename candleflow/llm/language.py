@@ -19,9 +19,10 @@ SIZE = 300
 UNKNOWN = "und"
 #: Characters counted at once.
 STEP = 1 << 20
+_APART = re.compile(r"[\W\d_]+")
 # Signs such as ² and ½ count as word characters but are no letters.
-_NUMERALS = "".join(c for c in map(chr, range(128, 0x20000)) if c.isalnum() and not c.isalpha())
-_APART = re.compile(rf"[\W\d_{_NUMERALS}]+")
+_SIGNS = {c: " " for c in map(chr, range(128, 0x20000)) if c.isalnum() and not c.isalpha()}
+_NO_SIGNS = str.maketrans(_SIGNS)
 
 
 def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -34,7 +35,10 @@ def grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
     Each n-gram is one number, 21 bits for each character.
     """
-    letters = f" {_APART.sub(' ', (text or '').lower()).strip()} "
+    text = (text or "").lower()
+    if not _SIGNS.keys().isdisjoint(text):
+        text = text.translate(_NO_SIGNS)
+    letters = f" {_APART.sub(' ', text).strip()} "
     keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for at in range(0, len(letters) - 2, STEP):
         codes = np.frombuffer(letters[at : at + STEP + 2].encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
