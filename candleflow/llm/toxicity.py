@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.llm import language
-from candleflow.llm.joins import small_side
 from candleflow.llm.text import blocks, span_hashes, words
 from candleflow.sources.tables import read_table
 
@@ -22,6 +23,8 @@ STEM = 4
 CUT = 0.3
 #: Steps from 0 to 1 in which scores are counted for the thresholds.
 STEPS = 10_000
+#: Parts of the training sample, each left out by one classifier.
+PARTS = 4
 
 _APART = np.ones(256, bool)
 _APART[np.frombuffer(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", np.uint8)] = False
@@ -132,96 +135,143 @@ def best_threshold(scores: np.ndarray, toxic: np.ndarray, texts: np.ndarray) ->
     return float(np.clip((scores[order[at]] + after) / 2, 0.02, 0.98))
 
 
-class Model:
-    """A trained classifier with the profiles and thresholds of the languages it met."""
+class Model(NamedTuple):
+    """A trained classifier with the profiles and thresholds of the languages it met.
 
-    def __init__(self, classifier: Classifier, profiles: language.Profiles, thresholds: dict[str, float]):
-        self.classifier, self.profiles, self.thresholds = classifier, profiles, thresholds
+    ``parts[i]`` was trained without the texts of part i, so its scores of
+    these texts are as good as those of new texts.
+    """
+
+    classifier: Classifier
+    parts: list[Classifier]
+    profiles: language.Profiles
+    thresholds: dict[str, float]
+
+
+def _part() -> Column:
+    """The part of a text: equal texts are always left out together."""
+    return F.pmod(F.xxhash64(F.col("text").cast("string")), F.lit(PARTS)).alias("part")
+
+
+def _fit_parts(sample: DataFrame) -> list[Classifier]:
+    """Train a classifier without each part of the sample, and at last one on all of it, as tasks of their own."""
+
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            ids, rows = features(block.column("text"))
+            raw = [ids[a:b].tobytes() for a, b in zip(rows, rows[1:])]
+            columns = [block.column("doc_id"), block.column("toxic"), block.column("part"), pa.array(raw, pa.binary())]
+            yield pa.record_batch(columns, ["doc_id", "toxic", "part", "words"])
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """Scores from 0 to 1 in which every language's threshold lies at ``CUT``."""
-        raw = self.classifier.scores(*features(texts))
-        languages = [self.profiles.nearest(text.as_py())[0] for text in texts]
-        t = np.array([self.thresholds.get(x, self.thresholds[language.UNKNOWN]) for x in languages])
-        return np.where(raw < t, CUT * raw / t, CUT + (1 - CUT) * (raw - t) / (1 - t))
+    ready = sample.select("doc_id", F.col("toxic").cast("int"), _part(), "text").mapInArrow(prepare, "doc_id long, toxic int, part long, words binary")
+    rows = ready.toPandas().sort_values(["doc_id", "toxic", "words"])
+    toxic = rows["toxic"].to_numpy(np.float32)
+    if len(rows) < 8 or not 0 < toxic.sum() < len(rows):
+        return [Classifier() for _ in range(PARTS + 1)]
+    spark = sample.sparkSession
+    shared = spark.sparkContext.broadcast((rows["words"].to_list(), toxic, rows["part"].to_numpy()))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        raw, toxic, parts = shared.value
+        for batch in batches:
+            for left_out in batch.column("id").to_pylist():
+                classifier, used = Classifier(), np.flatnonzero(parts != left_out)
+                if 0 < toxic[used].sum() < len(used):
+                    classifier.fit([np.frombuffer(raw[i], np.int32).reshape(-1, 2) for i in used], toxic[used])
+                yield pa.record_batch([pa.array([left_out]), pa.array([pickle.dumps(classifier)], pa.binary())], ["id", "model"])
+
+    fitted = spark.range(0, PARTS + 1, 1, PARTS + 1).mapInArrow(fit, "id long, model binary").collect()
+    return [pickle.loads(row.model) for row in sorted(fitted, key=lambda row: row.id)]
+
+
+def fit(docs: DataFrame, labels: DataFrame, most_documents: int = 8000, most_chars: int = 50_000) -> Model:
+    """Fit classifier and language profiles on a bounded sample; all thresholds are still ``CUT``.
+
+    The sample is ``most_documents`` labelled rows, those of up to
+    ``most_chars`` characters, chosen by a hash of their id. That bounds the
+    memory of each training task.
+    """
+    known = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
+    chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents).checkpoint())
+    sample = docs.select("doc_id", "text", "lang").join(chosen, "doc_id").where(F.length("text") <= most_chars).checkpoint()
+    *parts, classifier = _fit_parts(sample)
+    return Model(classifier, parts, language.learn_profiles(sample), {language.UNKNOWN: CUT})
 
 
-def learn_thresholds(labelled: DataFrame, classifier: Classifier, profiles: language.Profiles, least_toxic: int) -> dict[str, float]:
-    """Thresholds from the scores of all ``labelled`` texts, counted by language in Spark."""
-    shared = labelled.sparkSession.sparkContext.broadcast((classifier, profiles))
+def raw_scores(docs: DataFrame, model: Model) -> DataFrame:
+    """``doc_id, lang, raw, unseen`` of every document, from its whole text alone.
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classifier, profiles = shared.value
+    ``raw`` is the classifier's score, ``unseen`` that of the one trained
+    without the text. The model's size is fixed, so it is broadcast.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classifier, parts, profiles, _ = shared.value
         for block in blocks(batches):
-            steps = (classifier.scores(*features(block.column("text"))) * STEPS).astype(np.int64)
+            ids, rows = features(block.column("text"))
+            part, unseen = block.column("part").to_numpy(), np.zeros(block.num_rows)
+            for i, other in enumerate(parts):
+                mine = np.flatnonzero(part == i)
+                if len(mine):
+                    sizes = np.diff(rows)[mine]
+                    bounds = np.r_[0, np.cumsum(sizes)]
+                    unseen[mine] = other.scores(ids[np.repeat(rows[mine] - bounds[:-1], sizes) + np.arange(bounds[-1])], bounds)
             languages = [profiles.nearest(text.as_py())[0] for text in block.column("text")]
-            yield pa.record_batch([pa.array(languages, pa.string()), pa.array(steps), block.column("toxic")], ["lang", "step", "toxic"])
+            columns = [block.column("doc_id"), pa.array(languages, pa.string()), pa.array(classifier.scores(ids, rows).astype(np.float64)), pa.array(unseen)]
+            yield pa.record_batch(columns, ["doc_id", "lang", "raw", "unseen"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _part())
+    return texts.mapInArrow(run, "doc_id long, lang string, raw double, unseen double")
+
 
-    scored = labelled.select(F.col("toxic").cast("int"), F.col("text").cast("string")).mapInArrow(score, "lang string, step long, toxic int")
-    counts = scored.groupBy("lang", "step").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts")).toPandas()
+def learn_thresholds(scored: DataFrame, labels: DataFrame, least_toxic: int = 20) -> dict[str, float]:
+    """Thresholds from all labelled texts, each scored by a classifier that was trained without it.
+
+    Each language with ``least_toxic`` toxic texts gets a threshold of its own;
+    the rest share one over all. Only counts by language and step of the score
+    come to the driver.
+    """
+    known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int"))
+    steps = scored.join(known, "doc_id").groupBy("lang", F.floor(F.col("unseen") * STEPS).alias("step"))
+    counts = steps.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts")).toPandas()
     best = lambda x: best_threshold((x.index.to_numpy() + 0.5) / STEPS, x["toxic"].to_numpy(), x["texts"].to_numpy())
     thresholds = {language.UNKNOWN: CUT}
     if counts["toxic"].sum():
         thresholds[language.UNKNOWN] = best(counts.groupby("step")[["toxic", "texts"]].sum())
     for name, part in counts.groupby("lang"):
-        if name in profiles.languages and part["toxic"].sum() >= least_toxic:
+        if name != language.UNKNOWN and part["toxic"].sum() >= least_toxic:
             thresholds[name] = best(part.set_index("step"))
     return thresholds
 
 
 def train(docs: DataFrame, labels: DataFrame, most_documents: int = 8000, most_chars: int = 50_000, least_toxic: int = 20) -> Model:
-    """Fit the classifier on a bounded sample, and set its thresholds on all other labelled texts.
+    """Fit a model on a bounded sample and set its thresholds on all labelled texts."""
+    model = fit(docs, labels, most_documents, most_chars)
+    return model._replace(thresholds=learn_thresholds(raw_scores(docs, model), labels, least_toxic))
 
-    The sample is ``most_documents`` labelled rows of up to ``most_chars``
-    characters, chosen by a hash of their id, which bounds the driver's
-    memory. A fifth of the labelled rows is never in it. Each language with
-    ``least_toxic`` toxic texts outside the sample gets a threshold of its
-    own; the rest share one over all.
-    """
-    known = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
-    usable = known.where(F.pmod(F.xxhash64("doc_id", F.lit("threshold")), F.lit(5)) > 0)
-    chosen = F.broadcast(usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents).checkpoint())
-    short = F.coalesce(F.length("text") <= most_chars, F.lit(False))
-    sample = docs.select("doc_id", "text", "lang").join(chosen, "doc_id").where(short).checkpoint()
-    profiles = language.learn_profiles(sample)
-
-    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            ids, rows = features(block.column("text"))
-            raw = [ids[a:b].tobytes() for a, b in zip(rows, rows[1:])]
-            yield pa.record_batch([block.column("doc_id"), block.column("toxic"), pa.array(raw, pa.binary())], ["doc_id", "toxic", "words"])
 
-    rows = sample.select("doc_id", F.col("toxic").cast("int"), "text").mapInArrow(prepare, "doc_id long, toxic int, words binary").toPandas().sort_values("doc_id")
-    texts = [np.frombuffer(x, np.int32).reshape(-1, 2) for x in rows["words"]]
-    toxic = rows["toxic"].to_numpy(np.float32)
-    classifier, thresholds = Classifier(), {language.UNKNOWN: CUT}
-    if len(texts) >= 8 and 0 < toxic.sum() < len(texts):
-        classifier.fit(texts, toxic)
-        fitted = F.broadcast(chosen.select("doc_id").distinct().withColumn("fitted", F.lit(True)))
-        others = docs.select("doc_id", "text").join(small_side(known), "doc_id").join(fitted, "doc_id", "left").where(F.col("fitted").isNull() | ~short)
-        thresholds = learn_thresholds(others, classifier, profiles, least_toxic)
-    return Model(classifier, profiles, thresholds)
+def _at_thresholds(scored: DataFrame, thresholds: dict[str, float]) -> DataFrame:
+    """Scores from 0 to 1 in which every language's threshold lies at ``CUT``."""
+    own = F.create_map(*(F.lit(x) for pair in thresholds.items() for x in pair))[F.col("lang")]
+    raw, t = F.col("raw"), F.coalesce(own, F.lit(thresholds[language.UNKNOWN]))
+    score = F.when(raw < t, CUT * raw / t).otherwise(CUT + (1 - CUT) * (raw - t) / (1 - t))
+    return scored.select("doc_id", score.alias("score"), (raw >= t).cast("int").alias("predicted"))
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id, score, predicted`` of every document, from its whole text alone.
 
-    Null and empty texts have the score of a text without words. The model's
-    size is fixed, so it is broadcast.
+    Null and empty texts have the score of a text without words.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            scores = shared.value.scores(block.column("text")).astype(np.float64)
-            yield pa.record_batch([block.column("doc_id"), pa.array(scores), pa.array((scores >= CUT).astype(np.int32))], ["doc_id", "score", "predicted"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, score double, predicted int")
+    return _at_thresholds(raw_scores(docs, model), model.thresholds)
 
 
 def document_toxicity(spark, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from three quarters of the labels."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    model = train(docs, labels.where(language.fold("doc_id", 4) != 2))
+    labels = labels.where(language.fold("doc_id", 4) != 2)
+    # Every text is scored once; the thresholds and the result both come from these scores.
+    scored = raw_scores(docs, fit(docs, labels)).checkpoint()
     held_out = F.coalesce(language.fold("doc_id", 4) == 2, F.lit(False)).alias("held_out")
-    return score_toxicity(docs, model).select("doc_id", held_out, "score", "predicted")
+    return _at_thresholds(scored, learn_thresholds(scored, labels)).select("doc_id", held_out, "score", "predicted")
