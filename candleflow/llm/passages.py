@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from candleflow.llm.joins import small_side
 from candleflow.llm.text import SpanHashes, blocks, mix, span_hashes, words
 from candleflow.sources.tables import read_table
 
@@ -205,7 +204,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, seed_words: int = 20
     crowded = found.where("key is not null and start_word is not null").select("key", "doc_id", "at", "start_word", "around")
     windows = crowded.mapInArrow(_windows(min_words, seed_words), "key long, doc_id long, start_word long")
     shared = windows.groupBy("key").agg(F.min("doc_id").alias("match_doc_id"), F.max("doc_id").alias("last")).where("match_doc_id < last")
-    rest = windows.join(small_side(shared.drop("last")), "key").where("match_doc_id < doc_id")
+    rest = windows.join(shared.drop("last").hint("merge"), "key").where("match_doc_id < doc_id")
     rest = rest.select("doc_id", "start_word", (F.col("start_word") + min_words).alias("end_word"), "match_doc_id")
     matches = found.union(across).where("key is null").select(*NAMES[:4]).union(rest)
 
