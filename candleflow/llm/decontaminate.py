@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candleflow.llm.joins import small_side
 from candleflow.sources.tables import read_table
 
 
@@ -51,7 +50,7 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, cont
     items = items.where("item_id is not null").select("item_id", _words(F.col("text")).alias("words")).where(F.size("words") > 0)
     items = items.select("item_id", F.xxhash64("words").alias("item_text"), F.array_distinct(_shingles(F.col("words"), shingle_words, _joined)).alias("item"), F.array_sort(F.array_distinct(_shingles(F.col("words"), shingle_words, _hash))).alias("hashes"))
     items = items.withColumn("needed", F.ceil(F.size("item") * F.lit(containment) - 1e-9).cast("int"))
-    signatures = small_side(items.select("item_id", "item_text", "needed", F.explode(F.slice("hashes", 1, F.size("hashes") - F.col("needed") + 1)).alias("hash")))
+    signatures = items.select("item_id", "item_text", "needed", F.explode(F.slice("hashes", 1, F.size("hashes") - F.col("needed") + 1)).alias("hash")).checkpoint()
 
     texts = docs.where("doc_id is not null").select("doc_id", _words(F.col("text")).alias("words"))
     # The array is a column of its own, so that exploding it doesn't copy the words to every row; the
@@ -59,7 +58,8 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, cont
     sized = texts.select("doc_id", (F.size("words") - shingle_words + 1).alias("most"), _shingles(F.col("words"), shingle_words, _hash).alias("hashes"))
     hashed = sized.select("doc_id", "most", F.explode_outer("hashes").alias("hash"))
     found = hashed.join(signatures, "hash").where(F.greatest("most", F.lit(1)) >= F.col("needed"))
-    candidates = small_side(found.select("doc_id", "item_id", "item_text").distinct())
+    # Candidates grow with the documents, so they are met by a shuffle at every size.
+    candidates = found.select("doc_id", "item_id", "item_text").distinct().checkpoint().hint("merge")
 
     pairs = texts.join(candidates, "doc_id").select("doc_id", "item_id", "item_text", _shingles(F.col("words"), shingle_words, _joined).alias("doc"))
     held = pairs.join(items, ["item_id", "item_text"]).select(
@@ -74,8 +74,8 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, cont
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Leave out the documents that hold a benchmark item; columns stay as they are."""
-    found = small_side(contaminated(docs, items).select("doc_id").distinct())
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    found = contaminated(docs, items).select("doc_id").distinct().checkpoint()
+    return docs.join(found.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark, data_dir: str) -> DataFrame:
