@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from candleflow.operators import charts, serving
+from candleflow.operators import charts, forecast, serving
 from candleflow.operators import polls as poll_ops
 from candleflow.operators import trades as trade_ops
 from candleflow.plans.trades import build_candles
-from candleflow.session import use_utc
+from candleflow.session import run_folder, use_utc
 from candleflow.sources import tables
 
 
@@ -36,3 +37,17 @@ def match_trades_to_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     clean, _ = trade_ops.clean_ticks(tables.ticks(spark, data_dir))
     return charts.match_quotes(clean, tables.feed_messages(spark, data_dir))
+
+
+def predict_next_candle(spark: SparkSession, data_dir: str, first_day: str = "2024-06-13", model_dir: str | None = None) -> DataFrame:
+    """Chance that the next candle closes higher, for candles from ``first_day`` on.
+
+    The model learns from the candles before that day and is saved as a table
+    in ``model_dir``, by default a fresh folder under the checkpoint folder.
+    """
+    use_utc(spark)
+    candles = forecast.with_outcomes(serving.current_candles(tables.feed_messages(spark, data_dir))).checkpoint()
+    model_dir = model_dir or run_folder(spark, "rise_model")
+    forecast.learn_rises(candles, first_day).write.parquet(model_dir)
+    scored = candles.where(F.col("candle_from") >= F.lit(first_day).cast("timestamp"))
+    return forecast.predict_rises(scored, spark.read.parquet(model_dir))
