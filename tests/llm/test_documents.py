@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -318,3 +319,14 @@ def test_scores_leave_the_document_out(spark):
     assert all(found[i] == pytest.approx(loss(i, wanted) - loss(i, texts)) for i in texts)
     listed, alike, others = ([found[i] for i in texts if x(i)] for x in (lambda i: i in wanted, lambda i: i % 2 and i >= 20, lambda i: i % 2 == 0))
     assert abs(np.median(listed) - np.median(alike)) < 0.15 < np.median(others) - np.median(alike)
+
+
+def test_toxicity_job_returns_every_document_once(spark, tmp_path):
+    docs, labels = _toxic_words(spark)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    found = toxicity.document_toxicity(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in found) == list(range(400))
+    assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) and r.predicted == (r.score >= 0.3) for r in found)
+    held_out = [r for r in found if r.held_out]
+    assert sum(r.predicted == (r.doc_id % 8 < 2) for r in held_out) >= 0.95 * len(held_out)
