@@ -14,7 +14,7 @@ from candleflow.sources import tables
 from candleflow.streaming import normalize as stream_normalize
 from candleflow.streaming import polls as stream_polls
 from candleflow.streaming import serving as stream_serving
-from candleflow.streaming.sources import stream_folder
+from candleflow.streaming.sources import stream_folder, stream_table
 from candleflow.streaming.state import only_touched
 from tests.frames import assert_same, spark_rows
 
@@ -66,6 +66,17 @@ def test_serving_ingest_stream_is_exactly_once(spark, data_dir):
     _same(streamed, serving.ingest_serving_table(spark, data_dir))
 
 
+def test_streams_read_a_table_of_several_files(spark, tmp_path):
+    # Made-up messages in two files of one folder, and one more table beside them.
+    rows = spark.range(4).selectExpr("id", "'x' AS topic")
+    rows.repartition(2).write.parquet(f"{tmp_path}/feed_messages.parquet")
+    rows.write.parquet(f"{tmp_path}/feed_messages_old.parquet")
+    read = stream_table(spark, str(tmp_path), tables.FEED_MESSAGES)
+    query = read.writeStream.format("memory").queryName("several_files").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sorted(r["id"] for r in spark.table("several_files").collect()) == [0, 1, 2, 3]
+
+
 def test_normalize_stream_resumes_without_repeats(spark, data_dir):
     streamed = _run_in_two_parts(spark, stream_normalize.normalize_route_stream, data_dir, tables.FEED_MESSAGES, "offset")
     _same(streamed, messages.normalize_batch(spark, data_dir))
