@@ -6,6 +6,7 @@ import datetime
 
 from candleflow.operators import feed, ledger
 from candleflow.plans import polls
+from candleflow.sources.transport import FileTransport
 from candleflow.streaming.normalize import normalize_per_topic_streams
 from tests.test_normalize import _messages
 
@@ -52,3 +53,17 @@ def test_per_topic_streams_resume_and_take_new_subscriptions(spark, tmp_path):
     assert run("b", [5, 60], rows) == first
     more = [*rows, (None, b'{"id":9}', topics[1], 0, 9, at, 0)]
     assert run("c", [1, 5, 60], more) == sorted([*first, ("5", 9), *(("1", i) for i in range(4))])
+
+
+def test_a_topics_stream_lists_its_own_folder_alone(spark, tmp_path):
+    # Made-up messages on two topics, one with signs that a folder's name can't hold, and a topic without any.
+    rows = [(b"{}", "a/{b}[c]*", 1), (b"{}", "a", 2)]
+    landing = FileTransport(f"{tmp_path}/landing")
+    landing.write_batch(spark.createDataFrame(rows, "value BINARY, topic STRING, offset BIGINT"))
+    for at, (topic, offsets) in enumerate({"a/{b}[c]*": [1], "a": [2], "none": []}.items()):
+        stream = landing.read_stream(spark, topic=topic).writeStream.format("memory").queryName(f"topic_{at}")
+        query = stream.option("checkpointLocation", f"{tmp_path}/{at}").trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert [(r["topic"], r["offset"]) for r in spark.table(f"topic_{at}").collect()] == [(topic, x) for x in offsets]
+        listed = spark.read.text(f"{tmp_path}/{at}/sources/0").where("value LIKE '%parquet%'").count() if offsets else 0
+        assert listed == len(offsets)
