@@ -33,20 +33,50 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(named, kind), F.lit("number"))
 
 
+TYPE_NAMES = [*JSON_TYPES.values(), "number"]
+
+
+def _known_types(shapes: Column) -> Column:
+    """The types of all fields of the fixed schema as one number, three bits for each field."""
+    places = F.create_map(*[x for at, name in enumerate(RAW_FIELDS) for x in (F.lit(name), F.lit(8**at).cast("bigint"))])
+    types = F.array(*map(F.lit, TYPE_NAMES))
+
+    def add(total: Column, shape: Column) -> Column:
+        place = F.coalesce(F.try_element_at(places, shape["field"]), F.lit(0))
+        return total + place.cast("bigint") * F.array_position(types, shape["type"])
+
+    return F.aggregate(shapes, F.lit(0).cast("bigint"), add)
+
+
+def _read_types(known: Column) -> Column:
+    """The fields and types that ``_known_types`` put into one number."""
+    types = F.array(F.lit(None).cast("string"), *map(F.lit, TYPE_NAMES))
+    numbers = [F.shiftright(known, 3 * at).bitwiseAND(F.lit(7)).cast("int") for at in range(len(RAW_FIELDS))]
+    fields = F.array(*[F.struct(F.lit(name).alias("field"), types[number].alias("type")) for name, number in zip(RAW_FIELDS, numbers)])
+    return F.filter(fields, lambda s: s["type"].isNotNull())
+
+
 def payload_fields(messages: DataFrame) -> DataFrame:
     """How many messages of each raw topic carry a field with a value of a type, and when.
 
-    Each message position counts once. Only names and types cross the shuffle
-    that drops copies, never payloads; the counts combine before theirs.
+    Each message position counts once. Only types and unknown names cross the
+    shuffle that drops copies, never payloads. The known fields' types are one
+    number there, so that a task can hold many messages. Messages with the same
+    fields and types are counted together before their fields are listed.
     """
     read = scan_topic_pattern(messages).select("topic", "partition", "offset", "timestamp", object_fields(decode_payload(F.col("value"))).alias("fields"))
     shapes = F.transform(F.map_entries("fields"), lambda e: F.struct(e["key"].alias("field"), json_type(e["value"]).alias("type")))
-    once = read.select("topic", "partition", "offset", "timestamp", shapes.alias("shapes")).distinct().where(F.col("shapes").isNotNull())
+    shaped = read.select("topic", "partition", "offset", "timestamp", shapes.alias("shapes"))
+    others = F.filter("shapes", lambda s: ~s["field"].isin(RAW_FIELDS))
+    once = shaped.select("topic", "partition", "offset", "timestamp", _known_types(F.col("shapes")).alias("known"), others.alias("others")).distinct()
+    alike = once.where(F.col("known").isNotNull()).groupBy("topic", "known", "others").agg(
+        F.count("*").alias("n"), F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at")
+    )
     # One more entry for each message, without a name, counts the messages.
     whole = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("type")))
-    entries = once.select("topic", "timestamp", F.explode(F.concat("shapes", whole)).alias("entry")).select("topic", "timestamp", "entry.*")
-    counts = entries.groupBy("topic", "field", "type").agg(
-        F.count("*").alias("n_messages"), F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at")
+    entries = alike.select("topic", "n", "first_at", "last_at", F.explode(F.concat(_read_types(F.col("known")), "others", whole)).alias("entry"))
+    counts = entries.groupBy("topic", F.col("entry.field").alias("field"), F.col("entry.type").alias("type")).agg(
+        F.sum("n").alias("n_messages"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
     )
     n_objects = F.max(F.when(F.col("field").isNull(), F.col("n_messages"))).over(Window.partitionBy("topic"))
     return counts.withColumn("n_objects", n_objects).where(F.col("field").isNotNull()).select(

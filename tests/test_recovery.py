@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from candleflow.functions.schemas import RAW_FIELDS
 from candleflow.operators import charts, feed, fields, recovery, serving
 from candleflow.plans.recovery import correct_published_candles, republish_lost_candles
 from candleflow.sources.transport import FileTransport
@@ -112,3 +113,13 @@ def test_preview_prints_whole_values(spark, tmp_path, capfd):
     feed_of(spark, ['{"id":7,"open":1.5}'], name).write.parquet(f"{tmp_path}/feed")
     start_console_preview(spark.readStream.schema(ENVELOPE).parquet(f"{tmp_path}/feed"), available_now=True).awaitTermination()
     assert name in capfd.readouterr().out
+
+
+def test_types_of_known_fields_fit_one_number(spark):
+    # Made-up fields: every known one, of all types in turn, and one that the schema lacks.
+    given = [(name, fields.TYPE_NAMES[at % 6]) for at, name in enumerate(RAW_FIELDS)]
+    rows = spark.createDataFrame([([*given, ("new", "null")],), (given[2:5],), ([],)], "shapes ARRAY<STRUCT<field: STRING, type: STRING>>")
+    packed = rows.select(fields._known_types(F.col("shapes")).alias("known"))
+    assert packed.schema["known"].dataType.simpleString() == "bigint"
+    found = [[tuple(x) for x in r["back"]] for r in packed.select(fields._read_types(F.col("known")).alias("back")).collect()]
+    assert found == [given, given[2:5], []]
