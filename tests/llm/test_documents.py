@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from candleflow.llm import cross_entropy, decontaminate, language, passages, pieces, quality, shards, simhash, toxicity, wrappers
 from candleflow.llm.components import connected_components
 from tests.llm.rows import frame, odd, prose
@@ -330,3 +331,16 @@ def test_toxicity_job_returns_every_document_once(spark, tmp_path):
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) and r.predicted == (r.score >= 0.3) for r in found)
     held_out = [r for r in found if r.held_out]
     assert sum(r.predicted == (r.doc_id % 8 < 2) for r in held_out) >= 0.95 * len(held_out)
+
+
+def test_shuffle_files_are_deleted_while_the_pipeline_runs(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, "a made-up text")], "doc_id LONG, text STRING").write.parquet(f"{tmp_path}/documents.parquet")
+    before, seen = spark.conf.get(corpus_pipeline.SHUFFLE_CLEANUP), []
+
+    def stage(spark, docs, data_dir):
+        seen.append(spark.conf.get(corpus_pipeline.SHUFFLE_CLEANUP))
+        return docs.repartition(2, "doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 1
+    assert seen == ["true", "true"] and spark.conf.get(corpus_pipeline.SHUFFLE_CLEANUP) == before
