@@ -2,131 +2,139 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candleflow.llm.joins import small_side
-from candleflow.llm.text import blocks, mix, span_hashes, words
+from candleflow.llm.text import mix, span_hashes, words
 from candleflow.sources.tables import read_table
 
 #: Weight of the single word's estimate, in observations.
 PRIOR = 5.0
 
+#: Documents are counted and scored in blocks of about this many bytes of text.
+BLOCK_BYTES = 4 << 20
 
-def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of every word pair, of its first and its second word, and the texts' bounds.
-
-    A text's first word follows the hash 0.
-    """
-    found = words(column)
-    after = span_hashes(found.data, found.starts, found.ends)
-    before = np.r_[np.zeros(1, np.uint64), after][: len(after)]
-    before[found.rows[:-1][np.diff(found.rows) > 0]] = 0
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + after).view(np.int64), before.view(np.int64), after.view(np.int64), found.rows
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
-        wanted = block.column("wanted").to_numpy(zero_copy_only=False)
-        grams, before, after, rows = _grams(block.column("text"))
-        keys, first, at, counts = np.unique(grams, return_index=True, return_inverse=True, return_counts=True)
-        target = np.bincount(at, np.repeat(wanted, np.diff(rows)), len(keys)).astype(np.int64)
-        columns = [keys, before[first], after[first], target, counts.astype(np.int64)]
-        yield pa.record_batch([pa.array(x) for x in columns], ["gram", "before", "after", "target", "background"])
-
+#: What a key counts, in its two lowest bits: word pairs, words before another, words.
+PAIR, BEFORE, WORD = range(3)
 
-def _own_counts(text: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """How often each word stands in its own text."""
-    order = np.lexsort((word, text))
-    new = np.r_[True, (np.diff(text[order]) != 0) | (np.diff(word[order]) != 0)][: len(order)]
-    sizes = np.diff(np.r_[np.flatnonzero(new), len(order)])
-    out = np.empty(len(order), np.int64)
-    out[order] = np.repeat(sizes, sizes)
-    return out
+COUNTS = "block long, part long, keys binary, target binary, background binary"
+TOTALS = "block long, part long, target binary, background binary, words long, target_words long, background_words long"
 
 
-def _of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's different word pairs and how often it has them, their first and their second word.
-
-    A text without words gives one row.
-    """
-    for block in blocks(batches):
-        grams, before, after, rows = _grams(block.column("text"))
-        tokens = np.diff(rows)
-        text = np.repeat(np.arange(len(tokens)), tokens)
-        counts = [_own_counts(text, x) for x in (grams, before, after)]
-        order = np.lexsort((grams, text))
-        new = order[np.r_[True, (np.diff(text[order]) != 0) | (np.diff(grams[order]) != 0)][: len(order)]]
-        empty = np.flatnonzero(tokens == 0)
-        ids = block.column("row").to_numpy()
-        columns = [np.r_[grams[new], ids[empty]], *(np.r_[x[new], np.zeros(len(empty), np.int64)] for x in counts)]
-        text = np.r_[text[new], empty]
-        names = ["row", "doc_id", "n_tokens", "gram", "n", "n_before", "n_after"]
-        yield pa.record_batch([pa.array(ids[text]), block.column("doc_id").take(pa.array(text)), pa.array(tokens[text]), *map(pa.array, columns)], names)
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compress numbers of 64 bits, all their first bytes first, as small numbers shrink most that way."""
+    return pa.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
 
-MODELS = ("target", "background")
+def _unpack(packed: pa.Scalar) -> np.ndarray:
+    raw = pa.input_stream(packed.as_buffer(), compression="zstd").read()
+    return np.frombuffer(raw, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
 
 
-def count_models(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, Row]:
-    """Counts of every word pair, of its first and of its second word, in both models; and their sizes.
+def _documents(block: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """A block's documents, and which of them are on the list of wanted ones."""
+    listed = block.column("listed").to_numpy()
+    docs = block.filter(pa.array(~listed)).combine_chunks()
+    wanted = pc.is_in(docs.column("doc_id"), value_set=block.filter(pa.array(listed)).column("doc_id").drop_null())
+    return docs, wanted.to_numpy()
 
-    Both models count all documents and share one vocabulary: ``words`` is its size.
-    """
-    # The list grows with the corpus, so it is joined in the way that holds at every size.
-    marked = docs.join(wanted.hint("merge"), "doc_id", "left").select("text", F.coalesce("wanted", F.lit(0.0)).alias("wanted"))
-    found = marked.mapInArrow(_count, "gram long, before long, after long, target long, background long")
-    pairs = found.groupBy("gram", "before", "after").agg(*(F.sum(m).alias(m) for m in MODELS)).checkpoint()
-    contexts = small_side(pairs.groupBy("before").agg(*(F.sum(m).alias(f"{m}_before") for m in MODELS)))
-    singles = small_side(pairs.groupBy("after").agg(*(F.sum(m).alias(f"{m}_after") for m in MODELS)))
-    size = singles.agg(F.count("*").alias("words"), *(F.coalesce(F.sum(f"{m}_after"), F.lit(0)).alias(m) for m in MODELS)).first()
-    return pairs.join(contexts, "before").join(singles, "after").drop("before", "after"), size
 
+def _keys(docs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The block's different keys in order, each word's place among them by kind, and each text's number of words.
 
-def _loss(model: str, size: Row, own: int) -> Column:
-    """Loss of a word after the one before it, in a model without the document itself.
-
-    ``own`` is 1 if the model counted the document. A pair's estimate leans on
-    its second word's, as if seen ``PRIOR`` times.
+    A text's first word follows the hash 0.
     """
-
-    def count(name: str, mine: str) -> Column:
-        return F.coalesce(F.col(name), F.lit(0)) - own * F.col(mine)
-
-    # For a document that isn't wanted, the sums with ``own`` go unused and may make no sense.
-    single = F.try_divide(count(f"{model}_after", "n_after") + 1, F.lit(float(size[model] + size["words"])) - own * F.col("n_tokens"))
-    return -F.log(F.try_divide(count(model, "n") + PRIOR * single, count(f"{model}_before", "n_before") + PRIOR))
+    found = words(pa.concat_arrays(docs.column("text").chunks) if len(docs) else pa.array([], pa.string()))
+    after = span_hashes(found.data, found.starts, found.ends)
+    before = np.r_[np.zeros(1, np.uint64), after][: len(after)]
+    before[found.rows[:-1][np.diff(found.rows) > 0]] = 0
+    kinds = [mix(before * np.uint64(0x9E3779B97F4A7C15) + after), mix(before + np.uint64(1)), after]
+    keys = np.concatenate([x & ~np.uint64(3) | np.uint64(kind) for kind, x in enumerate(kinds)])
+    keys, at = np.unique(keys, return_inverse=True)
+    return keys, at.reshape(3, -1), np.diff(found.rows)
+
+
+def _count(parts: int):
+    """Count a block's keys in both models, dealt to ``parts`` ranges of keys."""
+    bounds = np.array([(part << 64) // parts for part in range(1, parts)], np.uint64)
+
+    def run(block: pa.Table) -> pa.Table:
+        docs, wanted = _documents(block)
+        keys, at, tokens = _keys(docs)
+        target = np.bincount(at.ravel(), np.tile(np.repeat(wanted, tokens), 3), len(keys))
+        found = (np.diff(keys, prepend=np.uint64(0)), target, np.bincount(at.ravel(), minlength=len(keys)))
+        columns = [[_pack(x) for x in np.split(numbers, np.searchsorted(keys, bounds))] for numbers in found]
+        return pa.table([pa.repeat(block.column("block")[0], parts), pa.array(range(parts), pa.int64()), *columns], ["block", "part", "keys", "target", "background"])
+
+    return run
+
+
+def _total(counts: pa.Table) -> pa.Table:
+    """Answer each block with its keys' counts in all blocks, and with the range's share of the models' sizes."""
+    held = [_unpack(x) for x in counts.column("keys")]
+    keys, at = np.unique(np.concatenate(held), return_inverse=True)
+    cuts, is_word = np.cumsum([len(x) for x in held])[:-1], keys & np.uint64(3) == WORD
+    answers, sizes = [], [is_word.sum()]
+    for model in ("target", "background"):
+        total = np.bincount(at, np.concatenate([_unpack(x) for x in counts.column(model)]), len(keys))
+        answers.append([_pack(x) for x in np.split(total[at], cuts)])
+        sizes.append(total[is_word].sum())
+    sizes = [pa.repeat(pa.scalar(int(x)), len(held)) for x in sizes]
+    return pa.table([counts.column("block"), counts.column("part"), *answers, *sizes], ["block", "part", "target", "background", "words", "target_words", "background_words"])
+
+
+def _score(block: pa.Table, totals: pa.Table) -> pa.Table:
+    """Score a block's documents by the counts of all others."""
+    docs, wanted = _documents(block)
+    keys, at, tokens = _keys(docs)
+    totals = totals.sort_by("part")
+    text = np.repeat(np.arange(len(docs)), tokens)
+    _, same, sizes = np.unique(text * len(keys) + at, return_inverse=True, return_counts=True)
+    own = sizes[same].reshape(at.shape)
+    vocabulary = sum(totals.column("words").to_pylist())
+
+    def loss(model: str, counted: np.ndarray) -> np.ndarray:
+        """Loss of each word after the one before it, in a model without the document itself.
+
+        A pair's estimate leans on its second word's, as if seen ``PRIOR`` times.
+        """
+        held = np.concatenate([_unpack(x) for x in totals.column(model)]).astype(np.int64)[at] - own * counted[text]
+        single = (held[WORD] + 1) / (sum(totals.column(f"{model}_words").to_pylist()) + vocabulary - (tokens * counted)[text])
+        return -np.log((held[PAIR] + PRIOR * single) / (held[BEFORE] + PRIOR))
+
+    total = np.bincount(text, loss("target", wanted) - loss("background", np.ones(len(docs), bool)), len(docs)) if len(text) else np.zeros(len(docs))
+    score = pa.array(total / np.maximum(tokens, 1), mask=tokens == 0)
+    return pa.table([docs.column("doc_id"), pa.array(tokens), score], ["doc_id", "n_tokens", "score"])
 
 
 def cross_entropy_difference(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Score every document against a model of the ``wanted`` documents.
 
-    Two word-pair models of the same smoothing are counted over the whole
-    corpus: the target on documents whose ``doc_id`` is in ``wanted``, the
-    background on all. A document is scored by both without its own counts, so
-    that one on the list is judged by its likeness to the others and not by
-    being there. The models grow with the corpus, so they stay a table that
-    each document's pairs are joined with; Spark splits the pairs that very
-    many documents have. Returns ``doc_id, n_tokens, score``: the mean over the
-    text's words of target loss minus background loss, in nats; lower means
-    closer to the wanted text. Texts without words have a null score. With
-    nothing wanted, the target is uniform.
+    Two word-pair models of the same smoothing and vocabulary are counted over
+    the whole corpus: the target on documents whose ``doc_id`` is in ``wanted``,
+    the background on all. A document is scored by both without its own counts,
+    so that one on the list is judged by its likeness to the others and not by
+    being there. Returns ``doc_id, n_tokens, score``: the mean over the text's
+    words of target loss minus background loss, in nats; lower means closer to
+    the wanted text. Texts without words have a null score. With nothing
+    wanted, the target is uniform.
+
+    The models grow with the corpus, so no task holds them whole. Documents are
+    dealt into blocks. Each block sends its different word pairs and words,
+    with their counts, to the ranges of hashes they fall in; each range adds
+    them up over all blocks and answers every block with the totals it needs.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    wanted = wanted.select(F.col("doc_id").cast("long")).distinct().withColumn("wanted", F.lit(1.0))
-    model, size = count_models(docs, wanted)
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    held = rows.mapInArrow(_of_texts, "row long, doc_id long, n_tokens long, gram long, n long, n_before long, n_after long")
-    # Whether a document is wanted is joined to its sums, so both are taken.
-    totals = [F.sum(F.col("n") * (_loss("target", size, own) - _loss("background", size, 1))).alias(f"total_{own}") for own in (0, 1)]
-    sums = held.join(model.hint("merge"), "gram", "left").groupBy("row", "doc_id", "n_tokens").agg(*totals)
-    total = F.when(F.col("wanted").isNull(), F.col("total_0")).otherwise(F.col("total_1"))
-    score = F.when(F.col("n_tokens") > 0, total / F.col("n_tokens"))
-    return sums.join(wanted, "doc_id", "left").select("doc_id", "n_tokens", score.alias("score"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.lit(False).alias("listed"))
+    n_blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+    listed = wanted.select(F.col("doc_id").cast("long"), F.lit(None).cast("string").alias("text"), F.lit(True).alias("listed"))
+    block = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(n_blocks))
+    blocks = docs.union(listed.where("doc_id is not null").distinct()).withColumn("block", block)
+    counts = blocks.groupBy("block").applyInArrow(_count(n_blocks // 4 + 1), COUNTS)
+    totals = counts.groupBy("part").applyInArrow(_total, TOTALS)
+    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(_score, "doc_id long, n_tokens long, score double")
 
 
 def likeness_to_good_documents(spark, data_dir: str) -> DataFrame:

@@ -322,6 +322,22 @@ def test_scores_leave_the_document_out(spark):
     assert abs(np.median(listed) - np.median(alike)) < 0.15 < np.median(others) - np.median(alike)
 
 
+def _shuffle_files(spark) -> dict:
+    """Size of every shuffle file on disk."""
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    files = [files.apply(i) for i in range(files.size())]
+    return {f.getName(): f.length() for f in files if f.getName().startswith("shuffle")}
+
+
+def test_scores_shuffle_under_four_times_the_texts(spark):
+    texts = {i: prose(i, 400, 20_000) for i in range(1000)}
+    docs, before = frame(spark, texts), _shuffle_files(spark)
+    scores = cross_entropy.cross_entropy_difference(docs, docs.where("doc_id % 2 = 1"))
+    assert scores.count() == len(texts)
+    written = sum(size for name, size in _shuffle_files(spark).items() if name not in before)
+    assert written < 4 * sum(map(len, texts.values()))
+
+
 def test_toxicity_job_returns_every_document_once(spark, tmp_path):
     docs, labels = _toxic_words(spark)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
