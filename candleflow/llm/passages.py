@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from candleflow.llm.text import SpanHashes, blocks, mix, span_hashes, words
+from candleflow.session import checkpoint_and_tidy
 from candleflow.sources.tables import read_table
 
 #: Earlier suffixes that each suffix is compared with, besides the first one of its run.
@@ -197,7 +198,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, seed_words: int = 20
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     suffixes = docs.mapInArrow(_suffixes(min_words, seed_words), SUFFIX)
     compare = _compare(min_words, seed_words)
-    found = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, MATCH).checkpoint()
+    found = checkpoint_and_tidy(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, MATCH))
     # A few rows from both ends of each partition: as many as there are partitions, times a constant.
     edges = found.where("key is not null and start_word is null").select("key", "doc_id", "at", "around").distinct()
     across = edges.coalesce(1).sortWithinPartitions(*order).mapInArrow(compare, MATCH)

@@ -338,6 +338,13 @@ def test_scores_shuffle_under_four_times_the_texts(spark):
     assert written < 4 * sum(map(len, texts.values()))
 
 
+def test_passages_leave_no_shuffle_files_of_suffixes(spark):
+    docs, before = frame(spark, {i: prose(i % 30, 200) for i in range(60)}), _shuffle_files(spark)
+    found = passages.repeated_passages(docs)
+    assert not _shuffle_files(spark).keys() - before.keys()
+    assert found.count() == 30
+
+
 def test_toxicity_job_returns_every_document_once(spark, tmp_path):
     docs, labels = _toxic_words(spark)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
