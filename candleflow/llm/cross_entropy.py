@@ -20,7 +20,7 @@ BLOCK_BYTES = 4 << 20
 #: What a key counts, in its two lowest bits: word pairs, words before another, words.
 PAIR, BEFORE, WORD = range(3)
 
-COUNTS = "block long, part long, keys binary, target binary, background binary"
+COUNTS = "block long, part long, steps binary, target binary, background binary"
 TOTALS = "block long, part long, target binary, background binary, words long, target_words long, background_words long"
 
 
@@ -65,16 +65,17 @@ def _count(parts: int):
         docs, wanted = _documents(block)
         keys, at, tokens = _keys(docs)
         target = np.bincount(at.ravel(), np.tile(np.repeat(wanted, tokens), 3), len(keys))
-        found = (np.diff(keys, prepend=np.uint64(0)), target, np.bincount(at.ravel(), minlength=len(keys)))
-        columns = [[_pack(x) for x in np.split(numbers, np.searchsorted(keys, bounds))] for numbers in found]
-        return pa.table([pa.repeat(block.column("block")[0], parts), pa.array(range(parts), pa.int64()), *columns], ["block", "part", "keys", "target", "background"])
+        cuts = np.searchsorted(keys, bounds)
+        steps = [_pack(np.diff(x, prepend=np.uint64(0))) for x in np.split(keys, cuts)]
+        counts = [[_pack(x) for x in np.split(model, cuts)] for model in (target, np.bincount(at.ravel(), minlength=len(keys)))]
+        return pa.table([pa.repeat(block.column("block")[0], parts), pa.array(range(parts), pa.int64()), steps, *counts], ["block", "part", "steps", "target", "background"])
 
     return run
 
 
 def _total(counts: pa.Table) -> pa.Table:
     """Answer each block with its keys' counts in all blocks, and with the range's share of the models' sizes."""
-    held = [_unpack(x) for x in counts.column("keys")]
+    held = [np.cumsum(_unpack(x), dtype=np.uint64) for x in counts.column("steps")]
     keys, at = np.unique(np.concatenate(held), return_inverse=True)
     cuts, is_word = np.cumsum([len(x) for x in held])[:-1], keys & np.uint64(3) == WORD
     answers, sizes = [], [is_word.sum()]

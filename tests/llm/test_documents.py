@@ -322,6 +322,17 @@ def test_scores_leave_the_document_out(spark):
     assert abs(np.median(listed) - np.median(alike)) < 0.15 < np.median(others) - np.median(alike)
 
 
+def test_scores_are_the_same_in_many_blocks(spark, monkeypatch):
+    docs = frame(spark, {i: prose(i, 20 + i) for i in range(100)})
+
+    def scores():
+        return {r.doc_id: r.score for r in cross_entropy.cross_entropy_difference(docs, docs.where("doc_id % 3 = 1")).collect()}
+
+    whole = scores()
+    monkeypatch.setattr(cross_entropy, "BLOCK_BYTES", 2000)
+    assert scores() == pytest.approx(whole)
+
+
 def _shuffle_files(spark) -> dict:
     """Size of every shuffle file on disk."""
     files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
