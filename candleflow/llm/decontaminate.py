@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candleflow.session import checkpoint_and_tidy
 from candleflow.sources.tables import read_table
 
 
@@ -61,7 +62,8 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, cont
     # Candidates grow with the documents, so they are met by a shuffle at every size.
     candidates = found.select("doc_id", "item_id", "item_text").distinct().checkpoint().hint("merge")
 
-    pairs = texts.join(candidates, "doc_id").select("doc_id", "item_id", "item_text", _shingles(F.col("words"), shingle_words, _joined).alias("doc"))
+    # Whole texts meet the candidates and are split afterwards: their word arrays would take twice the shuffle.
+    pairs = docs.select("doc_id", "text").join(candidates, "doc_id").select("doc_id", "item_id", "item_text", _words(F.col("text")).alias("words")).select("doc_id", "item_id", "item_text", _shingles(F.col("words"), shingle_words, _joined).alias("doc"))
     held = pairs.join(items, ["item_id", "item_text"]).select(
         "doc_id", "item_id", "item_text", "needed", F.size("item").alias("n_shingles"), F.size(F.array_intersect("item", "doc")).alias("n_found")
     )
@@ -74,7 +76,7 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, cont
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Leave out the documents that hold a benchmark item; columns stay as they are."""
-    found = contaminated(docs, items).select("doc_id").distinct().checkpoint()
+    found = checkpoint_and_tidy(contaminated(docs, items).select("doc_id").distinct())
     return docs.join(found.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 import zlib
@@ -270,6 +271,17 @@ def test_benchmark_items_that_share_an_id(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 7), (2, 7)]
 
 
+def test_benchmark_search_shuffles_texts_not_word_arrays(spark):
+    """The join of documents with their candidates splits texts only after the shuffle."""
+    docs = frame(spark, {k: prose(k, 80) for k in range(5)})
+    found = decontaminate.contaminated(docs, docs.select(F.col("doc_id").alias("item_id"), "text"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    at = max(k for k, line in enumerate(plan) if "Join Inner, (doc_id" in line)
+    depth = plan[at].index("Join")
+    below = list(itertools.takewhile(lambda line: re.search(r"\w", line).start() > depth, plan[at + 1 :]))
+    assert below and not any("split(" in line for line in below)
+
+
 def test_texts_that_share_an_id_stay_whole(spark):
     shared = prose(77, 80, 5000)
     rows = [(1, prose(1, 30) + " " + shared), (2, prose(2, 30) + " " + shared), (3, prose(3, 200) + " " + shared), (3, "short one")]
