@@ -137,11 +137,12 @@ def batch_versions(rows: DataFrame) -> DataFrame:
     message appears once. The winner has the latest ``executed_at``, then
     the larger (partition, offset). Rows without ``executed_at`` or period
     are skipped. Both aggregates combine map-side, so a candle with very many
-    versions sends one row per task across the shuffle.
+    versions sends one row per task across the shuffle. They sort by the keys
+    in turn, so the period, which tells most rows apart, comes first.
     """
     usable = rows.where(F.col("executed_at").isNotNull() & F.col("period").isNotNull())
     newest = F.max(F.struct(F.col("executed_at").alias("_at"), "partition", "offset", *UPSERT_VALUES))
-    agg = usable.groupBy(*UPSERT_KEY).agg(newest.alias("v"), F.count("*").alias("n_versions"))
+    agg = usable.groupBy(*reversed(UPSERT_KEY)).agg(newest.alias("v"), F.count("*").alias("n_versions"))
     return agg.select(*UPSERT_KEY, *[F.col("v")[c].alias(c) for c in UPSERT_VALUES], "n_versions")
 
 

@@ -9,7 +9,7 @@ from candleflow.functions.schemas import SERVING_FIELDS
 from candleflow.operators import serving
 from candleflow.session import run_folder, use_utc
 from candleflow.sources import tables, topics
-from candleflow.streaming.state import existing, replace_partitions, series_bucket, values_of
+from candleflow.streaming.state import day_bucket, existing, replace_partitions, values_of
 
 SERVING_GROUP = "serving-indexer"
 DEFAULT_CATALOG_TABLE = "serving_candles"
@@ -58,29 +58,32 @@ def serving_partition_scan(
     return serving.partition_scan(serving.read_serving_table(spark, path, None), timeframe, day_from, day_to)
 
 
-_PARTS = ["timeframe", "part"]
-_POSITION = ["topic", "partition", "offset"]
+_PARTS = ["timeframe", "candle_day"]
+# Joins sort by these in turn; offsets tell most rows apart at once.
+_POSITION = ["offset", "partition", "topic"]
 
 
 def merge_candles(rows: DataFrame, path: str) -> None:
     """Merge serving rows with positions into the table of current candles at ``path``.
 
     ``versions`` holds every merged message once, ``current`` one row per
-    (symbol, timeframe, period). Both are partitioned by timeframe and by
-    ranges of a symbol's periods. A merge appends the messages that are new,
-    then rebuilds the partitions it touches from their versions and replaces
-    them. So merging rows again, whole or after a failure, changes nothing.
+    (symbol, timeframe, period). Both are partitioned by timeframe and by the
+    day that the period falls on, so rows that arrived together touch few
+    partitions, however long the table has grown. A merge appends the messages
+    that are new, then rebuilds the partitions it touches from their versions
+    and replaces them. So merging rows again, whole or after a failure, changes
+    nothing.
     """
     spark = rows.sparkSession
-    rows = rows.withColumn("part", series_bucket("symbol", "period"))
+    rows = rows.withColumn("candle_day", day_bucket("timeframe", "period"))
     touched = values_of(rows, *_PARTS)
-    held = existing(spark, f"{path}/versions", rows.schema).where(touched).select(*_PARTS, *_POSITION)
-    new = rows.join(held, [*_PARTS, *_POSITION], "left_anti")
+    held = existing(spark, f"{path}/versions", rows.schema).where(touched).select(*_POSITION, *_PARTS)
+    new = rows.join(held, [*_POSITION, *_PARTS], "left_anti").select(*rows.columns)
     new.hint("rebalance", *_PARTS).write.mode("append").partitionBy(*_PARTS).parquet(f"{path}/versions")
 
     versions = existing(spark, f"{path}/versions", rows.schema).where(touched)
-    versions = versions.join(rows.select(*_PARTS).distinct(), _PARTS, "left_semi")
-    current = serving.batch_versions(versions).select(*serving.UPSERT_COLUMNS, series_bucket("symbol", "period").alias("part"))
+    versions = versions.join(F.broadcast(rows.select(*_PARTS).distinct()), _PARTS, "left_semi")
+    current = serving.batch_versions(versions).select(*serving.UPSERT_COLUMNS, day_bucket("timeframe", "period").alias("candle_day"))
     replace_partitions(current, f"{path}/current", _PARTS)
 
 
@@ -92,15 +95,17 @@ def current_table(spark: SparkSession, path: str) -> DataFrame:
 def upsert_latest_candles(spark: SparkSession, data_dir: str, n_batches: int = 3, path: str | None = None) -> DataFrame:
     """Merge candle versions batch by batch into a table of current candles.
 
-    The feed is cut into ``n_batches`` runs of offsets, close to the order in
-    which messages arrived.
+    The feed is cut into ``n_batches`` runs of update times, close to the order
+    in which messages arrived. Offsets don't tell it, as each partition of a
+    topic has its own.
     """
     use_utc(spark)
     folder = run_folder(spark, "current")
     path = path or f"{folder}/candles"
     rows = staged_serving_rows(spark, data_dir, f"{folder}/staged")
-    cuts = rows.agg(F.percentile_approx("offset", [k / n_batches for k in range(1, n_batches)])).first()[0] if n_batches > 1 else []
-    batch = sum((F.when(F.col("offset") > F.lit(cut), 1).otherwise(0) for cut in cuts or []), F.lit(0))
+    updated = F.unix_micros("executed_at")
+    cuts = rows.agg(F.percentile_approx(updated, [k / n_batches for k in range(1, n_batches)])).first()[0] if n_batches > 1 else []
+    batch = sum((F.when(updated > F.lit(cut), 1).otherwise(0) for cut in cuts or []), F.lit(0))
     for b in range(n_batches):
         merge_candles(rows.where(batch == b), path)
     return current_table(spark, path)

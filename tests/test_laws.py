@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from candleflow.functions.schemas import ENVELOPE_DDL
 from candleflow.operators import polls as poll_ops
+from candleflow.operators import serving as serving_ops
 from candleflow.operators import trades as trade_ops
 from candleflow.plans import audit, messages_sql, polls, serving, trades
 from candleflow.sources import tables
@@ -115,6 +118,23 @@ def test_upsert_ignores_how_messages_are_batched(spark, data_dir, tmp_path):
     assert once.exceptAll(merged).count() == 0 and merged.exceptAll(once).count() == 0
 
 
+def test_merging_a_later_day_leaves_earlier_candles_alone(spark, tmp_path):
+    def merge(numbers, offset):
+        texts = [json.dumps({"at": str(n * 60 * 10**9), "from": n * 60, "to": n * 60 + 60, "id": n}) for n in numbers]
+        topic = "ingestion_src_api_iq_ABC_60_json"
+        feed = spark.createDataFrame([(None, t.encode(), topic, 0, offset + k, None, 0) for k, t in enumerate(texts)], ENVELOPE_DDL)
+        serving.merge_candles(serving_ops.serving_candles(feed, keep_position=True), path)
+        return {str(f) for f in (tmp_path / "candles" / "current").rglob("*.parquet")}
+
+    path = str(tmp_path / "candles")
+    first = merge(range(1440, 1500), 0)
+    both = merge(range(2880, 2940), 100)
+    assert first < both
+    merge(range(0, 1440 * 300, 1440), 200)  # made-up numbers that are far apart, as of another candle size
+    assert len(list((tmp_path / "candles" / "current").glob("*/*"))) <= 64
+    assert serving.current_table(spark, path).agg(F.sum("n_versions"), F.count("*")).first()[:] == (420, 418)
+
+
 def test_backfill_leaves_other_partitions(spark, data_dir, tmp_path):
     data_dir, path = f"{os.environ['TEST_DATA_DIR']}/sf0.1", str(tmp_path / "candles")
     before = serving.ingest_serving_table(spark, data_dir, path=path).groupBy("timeframe", "day").count().collect()
