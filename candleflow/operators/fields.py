profile_payload_fields: parse each payload once

Symptom: Profiling the fields of 1.3 million messages (0.07 GB) took 1,240 CPU seconds per GB, nearly all of it in the stage that parses.
Evidence: The plan parsed each text in a filter and again in the projection above it, up to twice in each, as Spark moves filters on parsed values down to the scan and doesn't share equal parts within functions that take a lambda.
Fix: The parse has a projection of its own, and messages that are no objects drop out when fields are listed, without a filter.
Effect: at 1 GB of input CPU 1446 -> 639 s, shuffle 0.31 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 132 -> 59 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 7733 -> 3233 s, shuffle 1.91 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 4.22 GB, longest task 198 -> 77 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 1 GB of input CPU 1561 -> 670 s, shuffle 0.31 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 137 -> 68 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -23,7 +23,9 @@ def object_fields(text: Column) -> Column:
     """
     listed = F.try_parse_json(F.concat(F.lit("["), F.when(F.is_valid_utf8(text), text), F.lit("]")))
     elements = F.try_variant_get(listed, "$", "array<variant>")
-    return F.when(F.size(elements) == 1, F.try_variant_get(elements[0], "$", "map<string,variant>"))
+    # Both uses of the elements are needed for every row, so Spark parses the text once for them.
+    only = F.try_element_at(elements, F.when(F.size(elements) == 1, F.lit(1)))
+    return F.try_variant_get(only, "$", "map<string,variant>")
 
 
 def json_type(value: Column) -> Column:
@@ -56,6 +58,11 @@ def _read_types(known: Column) -> Column:
     return F.filter(fields, lambda s: s["type"].isNotNull())
 
 
+def _shapes(fields: Column) -> Column:
+    """Names with the JSON types of their values."""
+    return F.transform(F.map_entries(fields), lambda e: F.struct(e["key"].alias("field"), json_type(e["value"]).alias("type")))
+
+
 def payload_fields(messages: DataFrame) -> DataFrame:
     """How many messages of each raw topic carry a field with a value of a type, and when.
 
@@ -65,11 +72,11 @@ def payload_fields(messages: DataFrame) -> DataFrame:
     fields and types are counted together before their fields are listed.
     """
     read = scan_topic_pattern(messages).select("topic", "partition", "offset", "timestamp", object_fields(decode_payload(F.col("value"))).alias("fields"))
-    shapes = F.transform(F.map_entries("fields"), lambda e: F.struct(e["key"].alias("field"), json_type(e["value"]).alias("type")))
-    shaped = read.select("topic", "partition", "offset", "timestamp", shapes.alias("shapes"))
-    others = F.filter("shapes", lambda s: ~s["field"].isin(RAW_FIELDS))
-    once = shaped.select("topic", "partition", "offset", "timestamp", _known_types(F.col("shapes")).alias("known"), others.alias("others")).distinct()
-    alike = once.where(F.col("known").isNotNull()).groupBy("topic", "known", "others").agg(
+    others = F.map_filter("fields", lambda name, _: ~name.isin(RAW_FIELDS))
+    shaped = read.select("topic", "partition", "offset", "timestamp", _known_types(_shapes(F.col("fields"))).alias("known"), _shapes(others).alias("others"))
+    # Messages that are no objects stay until their null list gives no entries: Spark would
+    # move a filter on parsed values down to the scan and parse every payload again for it.
+    alike = shaped.distinct().groupBy("topic", "known", "others").agg(
         F.count("*").alias("n"), F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at")
     )
     # One more entry for each message, without a name, counts the messages.

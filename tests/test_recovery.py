@@ -71,6 +71,19 @@ def test_payload_fields_of_odd_json(spark):
     assert found == {("id", "string"): one, ("id", "null"): one, ("at", "number"): one, (" id", "array"): (1, 4, False), ("", "object"): (1, 4, False)}
 
 
+def test_payload_fields_parse_each_text_once(spark):
+    plan = fields.payload_fields(feed_of(spark, ["{}"]))._jdf.queryExecution().optimizedPlan().toString()
+    steps = [line for line in plan.splitlines() if "parseJson" in line]
+    # Spark shares equal parts of a step's expressions, but not within functions that take a lambda.
+    assert len(steps) == 1 and "lambda" not in steps[0]
+
+
+def test_payload_fields_leave_out_topics_without_objects(spark):
+    texts = feed_of(spark, [None, "", "[1]", "7"], TOPIC.replace("BTC", "ETH"))
+    found = fields.payload_fields(texts.union(feed_of(spark, [None, "x", '{"id":1}', '{"id":1}'])))
+    assert [(r.topic, r.field, r.type, r.n_messages, r.n_objects) for r in found.collect()] == [(TOPIC, "id", "number", 2, 2)]
+
+
 def test_prices_beyond_float_are_null(spark):
     messages = feed_of(spark, ['{"id":1,"from":60,"to":120,"at":"1","open":1e39,"close":-1e39,"min":1,"max":2}'])
     row = serving.serving_candles(messages).first()
