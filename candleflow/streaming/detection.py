stream_new_candles: handle polled candles with less Python work

Symptom: Detecting new candles in a stream of 45,000 polls (0.02 GB) took 3,452 CPU seconds per GB, most of it in the Python workers of the keyed state.
Evidence: The state's step took 47 task seconds, the next longest 9. It read 1.24 million rows, 0.36 million of them polls without a candle, one for each key of a series; pandas also converted all 17 columns of each group, 15 ms even for a group of six rows.
Fix: A key gets a poll without a candle only if it has none of that poll's candles, and rows are read as plain lists, with missing values converted only for first sightings.
Effect: at 1 GB of input CPU 1716 -> 1085 s, shuffle 0.61 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 37 -> 18 s, peak JVM execution memory of a task 38 -> 36 MB; at 6 GB of input CPU 6164 -> 3538 s, shuffle 3.63 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 128 -> 82 s, peak JVM execution memory of a task 218 -> 151 MB; with hot keys, at 1 GB of input CPU 1598 -> 1052 s, shuffle 0.61 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 38 -> 36 MB.

@@ -48,6 +48,11 @@ def emitted(day: tuple | None, before: tuple | None) -> Sightings:
     return {i: s for i, s in sightings.items() if i not in seen and (before or s[:2] != first)}
 
 
+def _without_missing(sighting: list) -> tuple:
+    """A sighting from pandas with None for missing values, for which its columns hold integers as floats."""
+    return tuple(None if pd.isna(v) else int(v) if c == "active_id" else v for c, v in zip(_COLUMNS, sighting))
+
+
 class DetectNewCandles(StatefulProcessor):
     """Keeps each day's first poll and first sightings; yields what a batch adds and takes back."""
 
@@ -66,13 +71,12 @@ class DetectNewCandles(StatefulProcessor):
     def handleInputRows(self, key: Any, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
         new: dict[int, tuple] = {}
         for frame in rows:
-            frame = frame.astype({"id": "Int64", "active_id": "Int64"})  # columns with nulls come as floats
-            columns = [frame[c].astype(object).where(frame[c].notna(), None) for c in ("id", *_COLUMNS)]
-            for i, *sighting in zip(*columns):
+            for i, *sighting in zip(*[frame[c].tolist() for c in ("id", *_COLUMNS)]):
                 first, sightings = new.setdefault(sighting[0] // _DAY_US, ((_LAST, _LAST), {}))
-                new[sighting[0] // _DAY_US] = min(first, tuple(sighting[:2])), sightings
-                if i is not None and (i not in sightings or tuple(sighting[:4]) < sightings[i][:4]):
-                    sightings[i] = tuple(sighting)
+                if tuple(sighting[:2]) < first:
+                    new[sighting[0] // _DAY_US] = tuple(sighting[:2]), sightings
+                if not pd.isna(i) and (i not in sightings or tuple(sighting[:4]) < sightings[i][:4]):
+                    sightings[int(i)] = _without_missing(sighting)
         around = {d + k for d in new for k in (-1, 0, 1)}
         before = {d: self._load(d) for d in around}
         after = dict(before)
@@ -99,12 +103,11 @@ class DetectNewCandles(StatefulProcessor):
         return iter([])
 
 
-def detection_changes(polls: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Candles that streamed polls newly publish (``change`` 1) or take back (-1).
+def polled_candles(polls: DataFrame) -> DataFrame:
+    """Candles of polls, dealt over ``PARTS`` keys of their series by id.
 
-    Only a poll that lands after a later one can take something back. The
-    candles of a series are dealt over ``PARTS`` keys by id; each key sees the
-    times of all polls of the series.
+    Each key sees the times of all polls of the series: where a poll has no
+    candle for a key, it gets a row without a candle.
     """
     values = polls.schema["candles"].dataType.elementType
     seen = F.transform(
@@ -113,12 +116,20 @@ def detection_changes(polls: DataFrame, lateness: str = LATENESS) -> DataFrame:
     )
     nothing = [F.lit(None).cast(values[f].dataType).alias(_RENAMED.get(f, f)) for f in CANDLE_VALUE_FIELDS]
     times = F.transform(
-        F.sequence(F.lit(0), F.lit(PARTS - 1)),
+        F.array_except(F.sequence(F.lit(0), F.lit(PARTS - 1)), F.col("seen")["part"]),
         lambda part: F.struct(part.alias("part"), F.lit(None).cast("int").alias("id"), F.lit(_LAST).alias("at_num"), F.lit(0).alias("pos"), *nothing),
     )
-    rows = polls.withWatermark("polled_at", lateness).withColumn("seen", seen).where(F.size("seen") > 0)
+    rows = polls.withColumn("seen", seen).where(F.size("seen") > 0)
     rows = rows.select("symbol", "size", "polled_at", "poll_id", F.explode(F.concat("seen", times)).alias("c"))
-    keyed = rows.select(*_KEY[:2], "c.part", F.col("polled_at").alias("time"), F.unix_micros("polled_at").alias("polled_at"), "poll_id", *[F.col("c")[f].alias(f) for f in ("id", *_COLUMNS[2:])])
+    return rows.select(*_KEY[:2], "c.part", F.col("polled_at").alias("time"), F.unix_micros("polled_at").alias("polled_at"), "poll_id", *[F.col("c")[f].alias(f) for f in ("id", *_COLUMNS[2:])])
+
+
+def detection_changes(polls: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Candles that streamed polls newly publish (``change`` 1) or take back (-1).
+
+    Only a poll that lands after a later one can take something back.
+    """
+    keyed = polled_candles(polls.withWatermark("polled_at", lateness))
     return keyed.groupBy(*_KEY).transformWithStateInPandas(DetectNewCandles(), CHANGES, "Append", "EventTime")
 
 

@@ -14,9 +14,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from candleflow.operators import polls as poll_ops
+from candleflow.streaming import detection
 from candleflow.streaming import polls as stream_polls
 from candleflow.streaming.sources import stream_folder
 from tests.detection_rows import POLL_DDL, candle
+from tests.frames import assert_same, spark_rows
 
 # (poll_id, day of January 2024, ids); the same ids repeat for a second series.
 TRACE = [
@@ -137,3 +139,32 @@ def test_state_older_than_the_previous_day_goes(spark, tmp_path):
     state = spark.read.format("statestore").option("stateVarName", "days").load(f"{tmp_path}/out/_checkpoint")
     # The last poll is of the 4th, so the 1st and 2nd are gone; nobody polled on the 3rd.
     assert {dt.date(1970, 1, 1) + dt.timedelta(days=r["day"]) for r in state.select("user_map_key.day").collect()} == {dt.date(2024, 1, 4)}
+
+
+def test_only_keys_without_a_candle_get_a_poll_alone(spark):
+    at = dt.datetime(2024, 1, 1)
+    without_id = (*_candle(1, 0)[:5], None, *_candle(1, 0)[6:])
+    lists = [[_candle(i, 0) for i in range(20)], [_candle(8, 0), _candle(16, 0)], [without_id], []]
+    polls = spark.createDataFrame([(n, "BTCUSD", 60, at, at, candles) for n, candles in enumerate(lists)], POLL_DDL)
+    rows = [(r["poll_id"], r["part"], r["id"]) for r in detection.polled_candles(polls).collect()]
+    alone = [(1, part, None) for part in range(1, detection.PARTS)]
+    assert sorted(rows, key=str) == sorted([(0, i % detection.PARTS, i) for i in range(20)] + [(1, 0, 8), (1, 0, 16), *alone], key=str)
+
+
+def test_streamed_detection_keeps_missing_values(spark, tmp_path):
+    """Made-up polls with null ids and values, one of which landed twice."""
+    def odd(i, version):
+        # Id 0 stands for a candle without an id; every third value is missing.
+        return tuple(None if i == 0 and k == 5 or i % 3 == k % 3 and k not in (1, 5) else v for k, v in enumerate(_candle(i, version)))
+
+    ids = {1: [1, 0], 2: [1, 2, 3, 4, 0], 3: [5, 4, 3, 5], 4: []}
+    rows = [(n, "BTCUSD", 60, at := dt.datetime(2024, 1, 1, 12, n), at, [odd(i, n) for i in ids[n]]) for n in (1, 2, 2, 3, 4)]
+    polls = spark.createDataFrame(rows, POLL_DDL)
+    polls.write.parquet(f"{tmp_path}/poll_snapshots.parquet")
+    _subs(spark).write.parquet(f"{tmp_path}/subscriptions.parquet")
+    found = stream_polls.stream_new_candles(spark, str(tmp_path), out_dir=f"{tmp_path}/out")
+    assert _by_poll(found.collect()) == {2: [2, 3, 4], 3: [5]}
+    batch = poll_ops.detect_new_candles(polls, _subs(spark))
+    columns = [c for c in found.columns if c in batch.columns]
+    assert "active_id" in columns and "phase" in columns
+    assert_same(found.select(*columns), spark_rows(batch.select(*columns)))
