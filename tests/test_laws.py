@@ -135,6 +135,26 @@ def test_merging_a_later_day_leaves_earlier_candles_alone(spark, tmp_path):
     assert serving.current_table(spark, path).agg(F.sum("n_versions"), F.count("*")).first()[:] == (420, 418)
 
 
+def test_a_merge_computes_its_rows_twice(spark, tmp_path):
+    """Once for the partitions they touch, once to store them, also when some were merged before."""
+    # Made-up candles, some of them without a time or landed twice.
+    texts = [json.dumps({"at": str(n * 60 * 10**9) if n % 5 else None, "from": n * 60, "to": n * 60 + 60, "id": n}) for n in range(50)]
+    feed = spark.createDataFrame([(None, t.encode(), "ingestion_src_api_iq_ABC_60_json", 0, k, None, 0) for k, t in enumerate(texts)], ENVELOPE_DDL)
+    rows = serving_ops.serving_candles(feed.union(feed), keep_position=True)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    path = str(tmp_path / "candles")
+    for merged in (1, 2):
+        serving.merge_candles(rows.mapInArrow(count, rows.schema), path)
+        assert read.value == merged * 2 * 50
+        assert serving.current_table(spark, path).agg(F.sum("n_versions"), F.count("*")).first()[:] == (40, 40)
+
+
 def test_backfill_leaves_other_partitions(spark, data_dir, tmp_path):
     data_dir, path = f"{os.environ['TEST_DATA_DIR']}/sf0.1", str(tmp_path / "candles")
     before = serving.ingest_serving_table(spark, data_dir, path=path).groupBy("timeframe", "day").count().collect()
